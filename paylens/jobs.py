@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import cohorts, customers, extracts, gaps, kpis, promotions, quality, rfm, trends
 from paylens.sources.star import load_star
+from paylens.streaming import jobs as streaming
 
 
 def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +276,36 @@ def approx_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.approx_rfm_segments(load_star(spark, folder))
 
 
+
+def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job to completion in a fresh folder and return its
+    result table."""
+    return streaming.run_stream_monthly_activity(spark, folder)
+
+
+def stream_distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job to completion in a fresh folder and return its
+    result table."""
+    return streaming.run_stream_distinct_transactions(spark, folder)
+
+
+def stream_weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job to completion in a fresh folder and return its
+    result table."""
+    return streaming.run_stream_weekly_promotion_share(spark, folder)
+
+
+def stream_customer_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job to completion in a fresh folder and return its
+    result table."""
+    return streaming.run_stream_customer_state_upsert(spark, folder)
+
+
+def stream_hourly_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job to completion in a fresh folder and return its
+    result table."""
+    return streaming.run_stream_hourly_failures(spark, folder)
+
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_transactions": load_transactions,
     "table_extract": table_extract,
@@ -341,6 +372,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rfm_segment_counts": rfm_segment_counts,
     "rfm_offer_assignment": rfm_offer_assignment,
     "approx_rfm_segments": approx_rfm_segments,
+    "stream_monthly_activity": stream_monthly_activity,
+    "stream_distinct_transactions": stream_distinct_transactions,
+    "stream_weekly_promotion_share": stream_weekly_promotion_share,
+    "stream_customer_state_upsert": stream_customer_state_upsert,
+    "stream_hourly_failures": stream_hourly_failures,
 }
 
 # Reference SQL (DuckDB, over the stored tables as views) per job that has one.
@@ -406,4 +442,9 @@ REFERENCE_SQL: dict[str, str] = {
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
     "rfm_segment_counts": rfm.RFM_SEGMENT_COUNTS_SQL,
+    "stream_monthly_activity": streaming.STREAM_MONTHLY_ACTIVITY_SQL,
+    "stream_distinct_transactions": streaming.STREAM_DISTINCT_TRANSACTIONS_SQL,
+    "stream_weekly_promotion_share": streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL,
+    "stream_customer_state_upsert": streaming.STREAM_CUSTOMER_STATE_UPSERT_SQL,
+    "stream_hourly_failures": streaming.STREAM_HOURLY_FAILURES_SQL,
 }
