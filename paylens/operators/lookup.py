@@ -14,7 +14,7 @@ label is then the same as grouping by the comparison key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import is_success, label_is, label_key
@@ -37,15 +37,9 @@ def canonical_labels(lookup: DataFrame, key: str, labels: list[str]) -> DataFram
 
     Runs on the lookup only (a few dozen rows). A NULL label stays NULL.
     """
-    out = lookup.select(key, *labels)
-    for label in labels:
-        spellings = (lookup.where(F.col(label).isNotNull())
-                     .groupBy(label_key(label).alias("_k"))
-                     .agg(F.min(label).alias("_least")))
-        out = (out.join(spellings, label_key(label) == F.col("_k"), "left")
-               .withColumn(label, F.col("_least"))
-               .drop("_k", "_least"))
-    return out
+    return lookup.select(key, *[
+        F.min(label).over(Window.partitionBy(label_key(label))).alias(label)
+        for label in labels])
 
 
 def with_labels(facts: DataFrame, lookup: DataFrame, key: str, labels: list[str],

@@ -26,6 +26,7 @@ from paylens.operators.ranking import (
     exact_percent_rank,
     quantile_bounds,
 )
+from paylens.session import shared_folder
 from paylens.sources.star import Star
 
 AS_OF = "2020-12-31"
@@ -100,6 +101,13 @@ def percent_ranks(metrics: DataFrame) -> DataFrame:
     window: recency descending, frequency and monetary ascending, ties
     sharing the lowest rank and a NULL metric lowest."""
     spark = metrics.sparkSession
+    # The metrics are read seven times (quantiles, three histograms, three
+    # joins back). Materialising them once in the shared checkpoint folder
+    # reads the facts once and cuts the lineage, so a lost executor does not
+    # send the rank stages back to the fact scan. One row per customer is
+    # small next to the facts.
+    shared_folder(spark)
+    metrics = metrics.checkpoint(eager=True)
     bounds = quantile_bounds(metrics, [m for m, _, _ in METRICS], bucket_count(spark))
     out = metrics
     for metric, name, descending in METRICS:
@@ -240,7 +248,8 @@ def approx_rfm_segments(star: Star, category: str = "Billing", years: Sequence[i
     that distance of a tier edge can get a different tier than the exact
     job gives.
     """
-    metrics = rfm_metrics(star, category, years, as_of)
+    shared_folder(star.spark)
+    metrics = rfm_metrics(star, category, years, as_of).checkpoint(eager=True)
     probabilities = [i / APPROX_POINTS for i in range(APPROX_POINTS + 1)]
     names = [m for m, _, _ in METRICS]
     quantiles = dict(zip(names, metrics.approxQuantile(names, probabilities, relative_error)))

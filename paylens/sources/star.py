@@ -10,7 +10,6 @@ with another type stops the job instead of silently producing NULLs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,18 +96,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass
 class Star:
     """The fact tables and lookups of one star schema, as lazy DataFrames.
 
     Build it with :func:`load_star` from a folder of Parquet tables, or with
-    :meth:`from_frames` from DataFrames already in hand.
+    :meth:`from_frames` from DataFrames already in hand. A stored table is
+    opened (and its schema checked) the first time a job uses it.
     """
 
-    spark: SparkSession
-    fact_frames: Mapping[int, DataFrame]
-    lookup_frames: Mapping[str, DataFrame]
-    years: tuple[int, ...] = field(default=DEFAULT_YEARS)
+    def __init__(self, spark: SparkSession, fact_frames: Mapping[int, DataFrame] | None = None,
+                 lookup_frames: Mapping[str, DataFrame] | None = None,
+                 years: Iterable[int] = DEFAULT_YEARS, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/") if folder else None
+        self.years = tuple(years)
+        self._facts: dict[int, DataFrame] = dict(fact_frames or {})
+        self._lookups: dict[str, DataFrame] = dict(lookup_frames or {})
 
     @classmethod
     def from_frames(cls, facts: Mapping[int, DataFrame],
@@ -119,15 +122,19 @@ class Star:
             name: lookups[name].select(*LOOKUP_SCHEMAS[name].fieldNames())
             for name in LOOKUP_SCHEMAS
         }
-        return cls(spark, fact_frames, lookup_frames, tuple(sorted(fact_frames)))
+        return cls(spark, fact_frames, lookup_frames, sorted(fact_frames))
 
     # Facts -------------------------------------------------------------
 
     def fact(self, year: int) -> DataFrame:
         """Rows of one yearly fact table, as stored (nine columns)."""
-        if year not in self.fact_frames:
-            raise KeyError(f"no fact table for {year}")
-        return self.fact_frames[year]
+        if year not in self._facts:
+            if self.folder is None or year not in self.years:
+                raise KeyError(f"no fact table for {year}")
+            name = fact_table_name(year)
+            self._facts[year] = read_table(self.spark, f"{self.folder}/{name}.parquet",
+                                           FACT_SCHEMA, name)
+        return self._facts[year]
 
     def facts(self, years: Iterable[int] | None = None,
               columns: Iterable[str] | None = None,
@@ -151,7 +158,12 @@ class Star:
     # Lookups -----------------------------------------------------------
 
     def lookup(self, name: str) -> DataFrame:
-        return self.lookup_frames[name]
+        if name not in self._lookups:
+            if self.folder is None or name not in LOOKUP_SCHEMAS:
+                raise KeyError(f"unknown lookup {name}")
+            self._lookups[name] = read_table(self.spark, f"{self.folder}/{name}.parquet",
+                                             LOOKUP_SCHEMAS[name], name)
+        return self._lookups[name]
 
     @property
     def scenario(self) -> DataFrame:
@@ -171,9 +183,9 @@ class Star:
 
     def table(self, name: str) -> DataFrame:
         """Any star table by its stored name."""
-        if name in self.lookup_frames:
+        if name in LOOKUP_SCHEMAS:
             return self.lookup(name)
-        for year in self.fact_frames:
+        for year in self.years:
             if name == fact_table_name(year):
                 return self.fact(year)
         raise KeyError(f"unknown table {name}")
@@ -181,19 +193,8 @@ class Star:
 
 def load_star(spark: SparkSession, folder: str,
               years: Iterable[int] = DEFAULT_YEARS) -> Star:
-    """Read a star from ``folder``, which holds ``<table>.parquet`` per table."""
-    folder = folder.rstrip("/")
-    years = tuple(years)
-    facts = {
-        year: read_table(spark, f"{folder}/{fact_table_name(year)}.parquet",
-                         FACT_SCHEMA, fact_table_name(year))
-        for year in years
-    }
-    lookups = {
-        name: read_table(spark, f"{folder}/{name}.parquet", schema, name)
-        for name, schema in LOOKUP_SCHEMAS.items()
-    }
-    return Star(spark, facts, lookups, years)
+    """The star stored in ``folder``, which holds ``<table>.parquet`` per table."""
+    return Star(spark, years=years, folder=folder)
 
 
 def write_transactions(transactions: DataFrame, path: str) -> None:
