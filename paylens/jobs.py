@@ -276,6 +276,10 @@ def approx_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.approx_rfm_segments(load_star(spark, folder))
 
 
+def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.customer_segment_migration(load_star(spark, folder))
+
+
 
 def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming job to completion in a fresh folder and return its
@@ -372,6 +376,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rfm_segment_counts": rfm_segment_counts,
     "rfm_offer_assignment": rfm_offer_assignment,
     "approx_rfm_segments": approx_rfm_segments,
+    "customer_segment_migration": customer_segment_migration,
     "stream_monthly_activity": stream_monthly_activity,
     "stream_distinct_transactions": stream_distinct_transactions,
     "stream_weekly_promotion_share": stream_weekly_promotion_share,
@@ -442,6 +447,7 @@ REFERENCE_SQL: dict[str, str] = {
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
     "rfm_segment_counts": rfm.RFM_SEGMENT_COUNTS_SQL,
+    "customer_segment_migration": rfm.CUSTOMER_SEGMENT_MIGRATION_SQL,
     "stream_monthly_activity": streaming.STREAM_MONTHLY_ACTIVITY_SQL,
     "stream_distinct_transactions": streaming.STREAM_DISTINCT_TRANSACTIONS_SQL,
     "stream_weekly_promotion_share": streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL,

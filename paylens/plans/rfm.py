@@ -14,11 +14,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import as_date, is_success
-from paylens.functions.sql_text import key
+from paylens.functions.columns import as_date, is_success, percent_text
+from paylens.functions.sql_text import key, pct
 from paylens.operators.lookup import keys_with_label
 from paylens.operators.ranking import (
     with_approx_percent_rank,
@@ -78,17 +78,20 @@ def rfm_metrics(star: Star, category: str = "Billing", years: Sequence[int] = (2
                  .alias("monetary")))
 
 
-_RFM_METRICS_CTE = f"""f AS (
-  SELECT f.* FROM fact_transaction_2019 f JOIN dim_scenario s ON s.scenario_id = f.scenario_id
-  WHERE f.status_id = 1 AND {key('s.category')} = 'billing'
-  UNION ALL
-  SELECT f.* FROM fact_transaction_2020 f JOIN dim_scenario s ON s.scenario_id = f.scenario_id
-  WHERE f.status_id = 1 AND {key('s.category')} = 'billing'),
+def _metrics_cte(years: Sequence[int] = (2019, 2020), as_of: str = AS_OF) -> str:
+    union = "\n  UNION ALL\n  ".join(
+        f"""SELECT f.* FROM fact_transaction_{year} f JOIN dim_scenario s ON s.scenario_id = f.scenario_id
+  WHERE f.status_id = 1 AND {key('s.category')} = 'billing'""" for year in years)
+    return f"""f AS (
+  {union}),
 m AS (SELECT customer_id,
-             CAST(date_diff('day', CAST(max(transaction_time) AS DATE), DATE '2020-12-31') AS INTEGER) AS recency,
+             CAST(date_diff('day', CAST(max(transaction_time) AS DATE), DATE '{as_of}') AS INTEGER) AS recency,
              count(DISTINCT transaction_id) AS frequency, CAST(sum(charged_amount) AS BIGINT) AS monetary
       FROM f GROUP BY 1)"""
 
+
+_RFM_METRICS_CTE = _metrics_cte()
+
 RFM_METRICS_SQL = f"WITH {_RFM_METRICS_CTE}\nSELECT * FROM m"
 
 METRICS = (("recency", "r_percent_rank", True),
@@ -125,8 +128,9 @@ def rfm_percent_ranks(star: Star, category: str = "Billing", years: Sequence[int
     return ranked.select("customer_id", "r_percent_rank", "f_percent_rank", "m_percent_rank")
 
 
-RFM_PERCENT_RANKS_SQL = f"""
-WITH {_RFM_METRICS_CTE}
+def _percent_ranks_sql(metrics_cte: str) -> str:
+    return f"""
+WITH {metrics_cte}
 SELECT customer_id,
        percent_rank() OVER (ORDER BY recency DESC NULLS LAST) AS r_percent_rank,
        percent_rank() OVER (ORDER BY frequency ASC NULLS FIRST) AS f_percent_rank,
@@ -135,6 +139,9 @@ FROM m
 """
 
 
+RFM_PERCENT_RANKS_SQL = _percent_ranks_sql(_RFM_METRICS_CTE)
+
+
 def tier(rank: Column) -> Column:
     """Tier 4 up to a rank of 0.25, 3 up to 0.5, 2 up to 0.75, else 1."""
     return (F.when(rank <= 0.25, 4).when(rank <= 0.5, 3).when(rank <= 0.75, 2)
@@ -175,12 +182,15 @@ def _tier_sql(c: str) -> str:
     return f"CASE WHEN {c} <= 0.25 THEN 4 WHEN {c} <= 0.5 THEN 3 WHEN {c} <= 0.75 THEN 2 ELSE 1 END"
 
 
-_RFM_SCORES_CTE = f"""p AS ({RFM_PERCENT_RANKS_SQL}),
+def _scores_cte(metrics_cte: str) -> str:
+    return f"""p AS ({_percent_ranks_sql(metrics_cte)}),
 t AS (SELECT customer_id, {_tier_sql('r_percent_rank')} AS r_tier, {_tier_sql('f_percent_rank')} AS f_tier,
              {_tier_sql('m_percent_rank')} AS m_tier FROM p),
 sc AS (SELECT customer_id, CAST(r_tier AS INTEGER) AS r_tier, CAST(f_tier AS INTEGER) AS f_tier,
               CAST(m_tier AS INTEGER) AS m_tier, concat(r_tier, f_tier, m_tier) AS score FROM t)"""
 
+_RFM_SCORES_CTE = _scores_cte(_RFM_METRICS_CTE)
+
 RFM_SCORES_SQL = f"WITH {_RFM_SCORES_CTE}\nSELECT * FROM sc"
 
 _LABEL_SQL = "CASE " + " ".join(
@@ -226,6 +236,57 @@ def rfm_offer_assignment(star: Star, category: str = "Billing",
         "customer_id", "score", "label", "offer_code", "offer_description")
 
 
+NO_ACTIVITY = "No activity"
+
+
+def customer_segment_migration(star: Star, category: str = "Billing",
+                               from_year: int = 2019, to_year: int = 2020) -> DataFrame:
+    """How customers move between RFM segments from one year to the next.
+
+    Each year is segmented on its own table alone, with recency counted to
+    that year's 31 December. A customer with no successful transaction of
+    the category in a year is in ``No activity`` that year, so new and lost
+    customers show up as moves from and to it. Per pair of segments: the
+    customers that made the move and their share of the from-segment.
+
+    The two segment tables meet in one join on customer_id (one row per
+    customer and year), and the count runs map-side over at most a hundred
+    segment pairs.
+    """
+    def labels(year: int, out: str) -> DataFrame:
+        segments = rfm_segments(star, category, (year,), f"{year}-12-31")
+        return segments.select("customer_id", F.col("label").alias(out))
+
+    moves = (labels(from_year, "from_label")
+             .join(labels(to_year, "to_label"), "customer_id", "full")
+             .select(F.coalesce("from_label", F.lit(NO_ACTIVITY)).alias("from_label"),
+                     F.coalesce("to_label", F.lit(NO_ACTIVITY)).alias("to_label"))
+             .groupBy("from_label", "to_label")
+             .agg(F.count(F.lit(1)).alias("number_of_customers")))
+    # A few hundred rows at most: summing per from-segment is cheap.
+    return (moves.withColumn("_from_total", F.sum("number_of_customers").over(
+                Window.partitionBy("from_label")))
+            .select("from_label", "to_label", "number_of_customers",
+                    percent_text("number_of_customers", "_from_total").alias("pct_of_from_segment")))
+
+
+def _segments_sql(year: int) -> str:
+    return (f"WITH {_scores_cte(_metrics_cte((year,), f'{year}-12-31'))}\n"
+            f"SELECT customer_id, {_LABEL_SQL} AS label FROM sc")
+
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
+WITH a AS ({_segments_sql(2019)}),
+b AS ({_segments_sql(2020)}),
+mv AS (SELECT coalesce(a.label, '{NO_ACTIVITY}') AS from_label, coalesce(b.label, '{NO_ACTIVITY}') AS to_label,
+              count(*) AS number_of_customers
+       FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id GROUP BY 1, 2)
+SELECT from_label, to_label, number_of_customers,
+       {pct('number_of_customers', 'sum(number_of_customers) OVER (PARTITION BY from_label)')} AS pct_of_from_segment
+FROM mv
+"""
+
+
 def write_segment_table(segments: DataFrame, path: str) -> None:
     """Write the per-customer segment table, replacing the previous one.
     Rows are clustered by customer_id for lookups by customer."""

@@ -208,6 +208,21 @@ def test_rfm_tiers_share_the_lower_rank(spark):
     assert [r[4] for r in rows(rfm.rfm_scores(frequencies([3])))] == ["444"]
 
 
+def test_segment_migration_counts_absent_years_as_no_activity(spark):
+    star = make_star(spark, rows_2019=[
+        fact(1, 1, "2019-05-01 10:00:00", scenario_id=3),
+        fact(2, 2, "2019-05-01 10:00:00", scenario_id=4),
+        fact(3, 4, "2019-05-01 10:00:00", scenario_id=1),
+        fact(4, 5, "2019-05-01 10:00:00", scenario_id=3, status_id=-1)], rows_2020=[
+        fact(5, 1, "2020-05-01 10:00:00", scenario_id=5),
+        fact(6, 3, "2020-05-01 10:00:00", scenario_id=3)])
+    lost = "Lost Bad Customers"
+    assert sorted(rows(rfm.customer_segment_migration(star))) == [
+        (lost, lost, 1, "50.00%"),
+        (lost, rfm.NO_ACTIVITY, 1, "50.00%"),
+        (rfm.NO_ACTIVITY, lost, 1, "100.00%")]
+
+
 def test_top_failure_months_keep_ties(spark):
     counts = {1: 9, 2: 8, 3: 7, 4: 7, 5: 1}
     facts, tid = [], 0
