@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import percent_text, sunday_week
 from paylens.plans import cohorts, extracts, gaps, kpis, promotions, rfm, trends
+from paylens.sources.star import load_star
 from tests.builders import fact, make_star, rows
 
 
@@ -245,3 +247,14 @@ def test_null_status_is_neither_success_nor_failure(spark):
     star = make_star(spark, rows_2019=[fact(1, 1, "2019-01-03 10:00:00", status_id=None)])
     assert rows(kpis.top_failure_months(star)) == []
     assert rows(kpis.customer_spend(star)) == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_segment_customer_gets_the_offer_of_their_segment(spark, data_root, folder):
+    star = load_star(spark, f"{data_root}/{folder}")
+    segments = {r[0]: (r[1], r[2]) for r in rows(rfm.rfm_segments(star))}
+    offers = rows(rfm.rfm_offer_assignment(star))
+    assert len(offers) == len(segments)
+    for customer, score, label, code, text in offers:
+        assert segments[customer] == (score, label)
+        assert (code, text) == rfm.SEGMENT_OFFERS[label]
