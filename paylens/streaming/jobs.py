@@ -14,7 +14,7 @@ Results are written in one of three exactly-once ways:
 * the de-duplicated rows go to Spark's file sink, whose commit log makes
   appends exactly-once;
 * the per-customer table is merged batch by batch into versioned snapshots
-  ``<out>/version=<id>``: a batch reads the previous version, replaces the
+  ``<out>/version=<id>``: a batch reads the latest committed version, replaces the
   customers it changed, and writes its own version, so replaying a batch
   rewrites the same snapshot.
 """
@@ -211,11 +211,22 @@ CUSTOMER_STATE_SCHEMA = StructType.fromJson({
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        found = spark.read.parquet(table).select("version").distinct().collect()
-    except AnalysisException:
+    """Snapshot versions whose write committed (their folder holds Spark's
+    ``_SUCCESS`` marker), found by listing the table folder. No data file is
+    opened, so the cost does not grow with the table."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(table)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
-    return sorted(r["version"] for r in found)
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith("version=")
+                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
+            found.append(int(name[len("version="):]))
+    return sorted(found)
 
 
 def merge_customer_batch(spark: SparkSession, table: str, changed: DataFrame,
@@ -225,8 +236,8 @@ def merge_customer_batch(spark: SparkSession, table: str, changed: DataFrame,
     earlier = [v for v in _versions(spark, table) if v < epoch_id]
     updated = changed.select(*CUSTOMER_STATE_SCHEMA.fieldNames())
     if earlier:
-        previous = (spark.read.parquet(f"{table}/version={earlier[-1]}")
-                    .select(*CUSTOMER_STATE_SCHEMA.fieldNames()))
+        previous = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(
+            f"{table}/version={earlier[-1]}")
         updated = previous.join(updated, "customer_id", "left_anti").unionByName(updated)
     updated.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
 

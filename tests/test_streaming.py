@@ -3,8 +3,12 @@ the same checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from paylens.plans import promotions
@@ -41,7 +45,8 @@ def test_customer_upsert_rerun_and_replay_leave_table_unchanged(spark, data_root
     assert ok, why
     # Merging the same batch twice under one epoch id gives one snapshot.
     table = f"{out}/customers"
-    last = max(r[0] for r in spark.read.parquet(table).select("version").distinct().collect())
+    last = max(int(name.split("=")[1]) for name in os.listdir(table)
+               if name.startswith("version="))
     batch = (streaming.read_customer_table(spark, table).orderBy("customer_id").limit(3)
              .withColumn("successes", F.col("successes") + 1))
     streaming.merge_customer_batch(spark, table, batch, last + 1)
@@ -51,6 +56,12 @@ def test_customer_upsert_rerun_and_replay_leave_table_unchanged(spark, data_root
     ok, why = same_rows(once, twice)
     assert ok, why
     assert len(once) == len(first)
+    # A later version whose write never committed (no _SUCCESS marker) is not read.
+    os.makedirs(f"{table}/version={last + 5}")
+    pq.write_table(pa.table({"customer_id": pa.array([1], pa.int64())}),
+                   f"{table}/version={last + 5}/part-0.parquet")
+    ok, why = same_rows(once, _rows(streaming.read_customer_table(spark, table)))
+    assert ok, why
 
 
 def test_weekly_stream_equals_batch(spark, data_root):
