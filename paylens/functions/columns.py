@@ -83,6 +83,16 @@ def month_index(c: str | Column = "transaction_time", base_year: int = 2019) ->
     return (12 * (year_of(c) - base_year) + month_of(c) - 1).cast("int")
 
 
+def index_year(index: str | Column, base_year: int = 2019) -> Column:
+    """Calendar year of a month index counted from January of ``base_year``."""
+    return (F.floor(_col(index) / 12) + base_year).cast("int")
+
+
+def index_month(index: str | Column) -> Column:
+    """Calendar month (1-12) of a month index, also before the base year."""
+    return (F.pmod(_col(index), F.lit(12)) + 1).cast("int")
+
+
 def midnights_between(start: str | Column, end: str | Column) -> Column:
     """Calendar days from ``start`` to ``end``: 23:59 to 00:01 next day is 1."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))

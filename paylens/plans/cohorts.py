@@ -12,9 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import is_success, month_index, month_of, percent_text
+from paylens.functions.columns import (
+    index_month,
+    index_year,
+    is_success,
+    month_index,
+    month_of,
+    percent_text,
+)
 from paylens.functions.sql_text import key, pct
-from paylens.operators.cohorts import retention_cells
+from paylens.operators.cohorts import active_periods, retention_cells
 from paylens.operators.lookup import canonical_labels, keys_with_label
 from paylens.sources.star import Star
 
@@ -120,8 +127,8 @@ def cohort_retention_two_years(star: Star, sub_category: str = "Telco Card",
     cells = retention_cells(_sub_category_activity(star, sub_category, years),
                             month_index(base_year=base))
     return cells.select(
-        (F.floor(F.col("cohort") / 12) + base).cast("int").alias("cohort_year"),
-        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        index_year("cohort", base).alias("cohort_year"),
+        index_month("cohort").alias("cohort_month"),
         F.col("offset").alias("subsequent_month"),
         "number_retained_customers", "original_customers", "pct")
 
@@ -135,7 +142,7 @@ _TELCO_CARD_TWO_YEARS_SQL = f"""a AS (
 fm AS (SELECT customer_id, min(m) AS c FROM a GROUP BY 1),
 cells AS (SELECT fm.c, a.m - fm.c AS subsequent_month, count(DISTINCT a.customer_id) AS number_retained_customers
           FROM a JOIN fm USING (customer_id) GROUP BY 1, 2),
-ret AS (SELECT CAST(2019 + x.c // 12 AS INTEGER) AS cohort_year, CAST(x.c % 12 + 1 AS INTEGER) AS cohort_month,
+ret AS (SELECT CAST(2019 + floor(x.c / 12) AS INTEGER) AS cohort_year, CAST((x.c % 12 + 12) % 12 + 1 AS INTEGER) AS cohort_month,
                CAST(x.subsequent_month AS INTEGER) AS subsequent_month, x.number_retained_customers,
                o.number_retained_customers AS original_customers,
                {pct('x.number_retained_customers', 'o.number_retained_customers')} AS pct
@@ -207,8 +214,8 @@ def new_and_returning_customers(star: Star, years: Sequence[int] = (2019, 2020))
                     F.sum(F.when(F.col("offset") == 0, F.col("number_retained_customers"))
                           .otherwise(0)).alias("new_customers")))
     return monthly.select(
-        (F.floor(F.col("_index") / 12) + base).cast("int").alias("year"),
-        (F.col("_index") % 12 + 1).cast("int").alias("month"),
+        index_year("_index", base).alias("year"),
+        index_month("_index").alias("month"),
         F.col("active_customers").cast("bigint").alias("active_customers"),
         F.col("new_customers").cast("bigint").alias("new_customers"),
         (F.col("active_customers") - F.col("new_customers")).cast("bigint")
@@ -226,3 +233,67 @@ SELECT year, month, count(*) AS active_customers,
        count(*) FILTER (WHERE year * 12 + month <> first) AS returning_customers
 FROM a JOIN fm USING (customer_id) GROUP BY 1, 2
 """
+
+
+def monthly_customer_churn(star: Star, years: Sequence[int] = (2019, 2020)) -> DataFrame:
+    """Per month from the first to the last month with a success: customers
+    with a success, those who also had one the month before (retained),
+    those who had one the month before but not this month (churned), and
+    churn as a share of last month's customers (NULL for the first month).
+
+    Each customer's set of active months is gathered in one shuffle by
+    customer (at most one entry per month), and every month of the set
+    yields its own active and retained marks plus a churn mark for the next
+    month when that one is absent. The per-month sums are then map-side
+    aggregates, with no self-join and no sort of a customer's history.
+    """
+    base = min(years)
+    rows = star.facts(years, ["customer_id", "status_id", "transaction_time"]).where(is_success())
+    periods = active_periods(rows, month_index(base_year=base))
+    marks = F.concat(
+        F.transform("periods", lambda p: F.struct(
+            p.alias("_index"), F.lit(1).alias("active"),
+            F.array_contains("periods", p - 1).cast("int").alias("retained"),
+            F.lit(0).alias("churned"))),
+        F.transform(F.filter("periods", lambda p: ~F.array_contains("periods", p + 1)),
+                    lambda p: F.struct((p + 1).alias("_index"), F.lit(0).alias("active"),
+                                       F.lit(0).alias("retained"), F.lit(1).alias("churned"))))
+    monthly = (periods.select(F.explode(marks).alias("_m"))
+               .groupBy("_m._index")
+               .agg(*[F.sum(f"_m.{c}").cast("bigint").alias(c)
+                      for c in ("active", "retained", "churned")]))
+    # One row per month of the span, empty months included; the span is the
+    # first and last month with any success, so it has a few dozen rows.
+    span = (monthly.where(F.col("active") > 0)
+            .agg(F.sequence(F.min("_index"), F.max("_index")).alias("_months"))
+            .select(F.explode("_months").alias("_index")))
+    counts = span.join(monthly, "_index", "left").na.fill(0, ["active", "retained", "churned"])
+    return counts.select(
+        index_year("_index", base).alias("year"),
+        index_month("_index").alias("month"),
+        F.col("active").alias("active_customers"),
+        F.col("retained").alias("retained_customers"),
+        F.col("churned").alias("churned_customers"),
+        percent_text("churned", F.col("retained") + F.col("churned")).alias("churn_rate"))
+
+
+MONTHLY_CUSTOMER_CHURN_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id,
+                  CAST(12 * (year(transaction_time) - 2019) + month(transaction_time) - 1 AS INTEGER) AS i
+           FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020)
+           WHERE status_id = 1),
+r AS (SELECT CAST(range AS INTEGER) AS i FROM range((SELECT min(i) FROM a), (SELECT max(i) FROM a) + 1)),
+j AS (SELECT coalesce(cur.i, prev.i) AS i, cur.customer_id IS NOT NULL AS now, prev.customer_id IS NOT NULL AS before
+      FROM a cur FULL OUTER JOIN (SELECT customer_id, i + 1 AS i FROM a) prev
+        ON cur.customer_id = prev.customer_id AND cur.i = prev.i),
+m AS (SELECT i, count(*) FILTER (WHERE now) AS active, count(*) FILTER (WHERE now AND before) AS retained,
+             count(*) FILTER (WHERE before AND NOT now) AS churned
+      FROM j GROUP BY 1),
+c AS (SELECT r.i, coalesce(m.active, 0) AS active, coalesce(m.retained, 0) AS retained,
+             coalesce(m.churned, 0) AS churned
+      FROM r LEFT JOIN m ON m.i = r.i)
+SELECT CAST(2019 + floor(i / 12) AS INTEGER) AS year, CAST((i % 12 + 12) % 12 + 1 AS INTEGER) AS month,
+       active AS active_customers, retained AS retained_customers, churned AS churned_customers,
+       {pct('churned', 'retained + churned')} AS churn_rate
+FROM c
+"""

@@ -225,6 +225,22 @@ def test_segment_migration_counts_absent_years_as_no_activity(spark):
         (rfm.NO_ACTIVITY, lost, 1, "100.00%")]
 
 
+def test_churn_and_new_customers_before_the_base_year_and_across_empty_months(spark):
+    # Customer 1: Dec 2018 (a late row in the 2019 table), Jan and Mar 2019.
+    # Customer 2: Jan 2019 only. Nobody succeeds in Feb 2019.
+    star = make_star(spark, rows_2019=[
+        fact(1, 1, "2018-12-31 23:00:00"), fact(2, 1, "2019-01-05 10:00:00"),
+        fact(3, 1, "2019-03-05 10:00:00"), fact(4, 2, "2019-01-06 10:00:00"),
+        fact(5, 2, "2019-03-06 10:00:00", status_id=-1)])
+    assert sorted(rows(cohorts.monthly_customer_churn(star))) == [
+        (2018, 12, 1, 0, 0, None),
+        (2019, 1, 2, 1, 0, "0.00%"),
+        (2019, 2, 0, 0, 2, "100.00%"),
+        (2019, 3, 1, 0, 0, None)]
+    assert sorted(rows(cohorts.new_and_returning_customers(star))) == [
+        (2018, 12, 1, 1, 0), (2019, 1, 2, 1, 1), (2019, 3, 1, 0, 1)]
+
+
 def test_top_failure_months_keep_ties(spark):
     counts = {1: 9, 2: 8, 3: 7, 4: 7, 5: 1}
     facts, tid = [], 0
