@@ -91,9 +91,14 @@ def check_schema(stored: StructType, declared: StructType, table: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType,
                table: str) -> DataFrame:
-    """Read one Parquet table, checked against and projected to ``schema``."""
-    check_schema(spark.read.parquet(path).schema, schema, table)
-    return spark.read.schema(schema).parquet(path)
+    """Read one Parquet table, checked against and projected to ``schema``.
+
+    The table's files are listed once: the checked DataFrame is the one
+    returned, projected to the declared columns.
+    """
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, table)
+    return stored.select(*schema.fieldNames())
 
 
 class Star:
