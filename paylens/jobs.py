@@ -240,6 +240,10 @@ def monthly_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.monthly_customer_churn(load_star(spark, folder))
 
 
+def new_customers_by_first_category(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.new_customers_by_first_category(load_star(spark, folder))
+
+
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_profile(load_star(spark, folder))
 
@@ -371,6 +375,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cohort_retention_by_subcategory": cohort_retention_by_subcategory,
     "new_and_returning_customers": new_and_returning_customers,
     "monthly_customer_churn": monthly_customer_churn,
+    "new_customers_by_first_category": new_customers_by_first_category,
     "customer_profile": customer_profile,
     "customer_yoy_spend": customer_yoy_spend,
     "customer_monthly_summary": customer_monthly_summary,
@@ -445,6 +450,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_retention_by_subcategory": cohorts.COHORT_RETENTION_BY_SUBCATEGORY_SQL,
     "new_and_returning_customers": cohorts.NEW_AND_RETURNING_CUSTOMERS_SQL,
     "monthly_customer_churn": cohorts.MONTHLY_CUSTOMER_CHURN_SQL,
+    "new_customers_by_first_category": cohorts.NEW_CUSTOMERS_BY_FIRST_CATEGORY_SQL,
     "customer_profile": customers.CUSTOMER_PROFILE_SQL,
     "customer_yoy_spend": customers.CUSTOMER_YOY_SPEND_SQL,
     "customer_monthly_summary": customers.CUSTOMER_MONTHLY_SUMMARY_SQL,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import (
@@ -19,6 +19,7 @@ from paylens.functions.columns import (
     month_index,
     month_of,
     percent_text,
+    year_of,
 )
 from paylens.functions.sql_text import key, pct
 from paylens.operators.cohorts import active_periods, retention_cells
@@ -297,3 +298,48 @@ SELECT CAST(2019 + floor(i / 12) AS INTEGER) AS year, CAST((i % 12 + 12) % 12 +
        {pct('churned', 'retained + churned')} AS churn_rate
 FROM c
 """
+
+
+def new_customers_by_first_category(star: Star, years: Sequence[int] = (2019, 2020)) -> DataFrame:
+    """Per month, customers whose first success ever falls in it, split by
+    the category of that first successful transaction, with each category's
+    share of the month's new customers.
+
+    The first transaction is the earliest by time, then by id; among rows
+    still tied (repeated ids, a lookup key listed twice) the least category
+    wins, a NULL category (unknown scenario) first. One aggregate per
+    customer (a minimum, combined map-side) finds it, so no customer's
+    history is sorted.
+    """
+    categories = canonical_labels(star.scenario, "scenario_id", ["category"])
+    rows = (star.facts(years, ["customer_id", "transaction_id", "scenario_id", "status_id",
+                               "transaction_time"])
+            .where(is_success())
+            .join(categories, "scenario_id", "left"))
+    first = (rows.groupBy("customer_id")
+             .agg(F.min(F.struct("transaction_time", "transaction_id", "category")).alias("_f")))
+    counts = (first.groupBy(year_of("_f.transaction_time").alias("year"),
+                            month_of("_f.transaction_time").alias("month"),
+                            F.col("_f.category").alias("category"))
+              .agg(F.count(F.lit(1)).alias("new_customers")))
+    # At most a few hundred (month, category) rows.
+    month_total = F.sum("new_customers").over(Window.partitionBy("year", "month"))
+    return counts.select("year", "month", "category", "new_customers",
+                         percent_text("new_customers", month_total).alias("pct_of_new_customers"))
+
+
+NEW_CUSTOMERS_BY_FIRST_CATEGORY_SQL = f"""
+WITH c AS (SELECT scenario_id, min(category) OVER (PARTITION BY {key('category')}) AS category FROM dim_scenario),
+t AS (SELECT f.customer_id, f.transaction_id, f.transaction_time, c.category
+      FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020) f
+      LEFT JOIN c ON c.scenario_id = f.scenario_id
+      WHERE f.status_id = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+                 ORDER BY transaction_time, transaction_id, category NULLS FIRST) AS n FROM t),
+m AS (SELECT CAST(year(transaction_time) AS INTEGER) AS year, CAST(month(transaction_time) AS INTEGER) AS month,
+             category, count(*) AS new_customers
+      FROM r WHERE n = 1 GROUP BY 1, 2, 3)
+SELECT year, month, category, new_customers,
+       {pct('new_customers', 'sum(new_customers) OVER (PARTITION BY year, month)')} AS pct_of_new_customers
+FROM m
+"""

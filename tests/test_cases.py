@@ -241,6 +241,21 @@ def test_churn_and_new_customers_before_the_base_year_and_across_empty_months(sp
         (2018, 12, 1, 1, 0), (2019, 1, 2, 1, 1), (2019, 3, 1, 0, 1)]
 
 
+def test_first_category_breaks_ties_by_id_then_least_category(spark):
+    star = make_star(spark, rows_2019=[
+        # Customer 1: same time, the lower id is Billing.
+        fact(7, 1, "2019-02-01 10:00:00", scenario_id=1), fact(3, 1, "2019-02-01 10:00:00", scenario_id=3),
+        # Customer 2: one id twice, once with an unknown scenario: NULL comes first.
+        fact(5, 2, "2019-02-03 10:00:00", scenario_id=1), fact(5, 2, "2019-02-03 10:00:00", scenario_id=99),
+        # Customer 3: a failed earlier row does not count.
+        fact(8, 3, "2019-01-01 10:00:00", scenario_id=7, status_id=-1),
+        fact(9, 3, "2019-03-01 10:00:00", scenario_id=2)])
+    assert sorted(rows(cohorts.new_customers_by_first_category(star)),
+                  key=lambda r: (r[0], r[1], r[2] or "")) == [
+        (2019, 2, None, 1, "50.00%"), (2019, 2, "Billing", 1, "50.00%"),
+        (2019, 3, "Telco", 1, "100.00%")]
+
+
 def test_top_failure_months_keep_ties(spark):
     counts = {1: 9, 2: 8, 3: 7, 4: 7, 5: 1}
     facts, tid = [], 0
