@@ -120,6 +120,10 @@ def monthly_failure_rate_by_platform(spark: SparkSession, folder: str) -> DataFr
     return kpis.monthly_failure_rate_by_platform(load_star(spark, folder))
 
 
+def failed_payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.failed_payment_recovery(load_star(spark, folder))
+
+
 def status_breakdown_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.status_breakdown_by_month(load_star(spark, folder))
 
@@ -346,6 +350,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "platform_monthly_share": platform_monthly_share,
     "monthly_failure_rate_by_platform": monthly_failure_rate_by_platform,
     "status_breakdown_by_month": status_breakdown_by_month,
+    "failed_payment_recovery": failed_payment_recovery,
     "daily_transaction_counts": daily_transaction_counts,
     "top_customers_overall": top_customers_overall,
     "top_failure_reasons_by_category": top_failure_reasons_by_category,
@@ -423,6 +428,7 @@ REFERENCE_SQL: dict[str, str] = {
     "platform_monthly_share": kpis.PLATFORM_MONTHLY_SHARE_SQL,
     "monthly_failure_rate_by_platform": kpis.MONTHLY_FAILURE_RATE_BY_PLATFORM_SQL,
     "status_breakdown_by_month": kpis.STATUS_BREAKDOWN_BY_MONTH_SQL,
+    "failed_payment_recovery": kpis.FAILED_PAYMENT_RECOVERY_SQL,
     "daily_transaction_counts": kpis.DAILY_TRANSACTION_COUNTS_SQL,
     "top_customers_overall": kpis.TOP_CUSTOMERS_OVERALL_SQL,
     "top_failure_reasons_by_category": kpis.TOP_FAILURE_REASONS_BY_CATEGORY_SQL,

@@ -413,6 +413,50 @@ SELECT *, {pct('failed', 'attempts')} AS failure_pct FROM g
 """
 
 
+RECOVERY_KEY = ["customer_id", "scenario_id", "_day"]
+
+
+def failed_payment_recovery(star: Star, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
+    """Per month, failed attempts and those recovered: followed later on the
+    same calendar day by a success of the same customer in the same
+    scenario, with the recovery rate. Rows equal on customer, scenario, id,
+    time and status count once.
+
+    The latest success per (customer, scenario, day) is an aggregate that
+    Spark combines map-side; each distinct failure is then joined to that
+    one row of its key, so no customer's history is sorted and a busy key
+    meets a single row (adaptive execution splits it if it is skewed).
+    """
+    cols = ["customer_id", "scenario_id", "transaction_id", "transaction_time", "status_id"]
+    rows = star.facts(years, cols).withColumn("_day", F.to_date("transaction_time"))
+    last_success = (rows.where(is_success()).groupBy(*RECOVERY_KEY)
+                    .agg(F.max("transaction_time").alias("_last_success")))
+    failures = rows.where(is_failure()).distinct()
+    recovered = F.col("_last_success") > F.col("transaction_time")
+    counts = (failures.join(last_success, RECOVERY_KEY, "left")
+              .groupBy(year_of().alias("year"), month_of().alias("month"))
+              .agg(F.count(F.lit(1)).alias("failed_attempts"),
+                   F.count(F.when(recovered, F.lit(1))).alias("recovered_attempts")))
+    return counts.withColumn("recovery_pct",
+                             percent_text("recovered_attempts", "failed_attempts"))
+
+
+FAILED_PAYMENT_RECOVERY_SQL = f"""
+WITH f AS (SELECT customer_id, scenario_id, transaction_id, transaction_time, status_id FROM fact_transaction_2019
+           UNION
+           SELECT customer_id, scenario_id, transaction_id, transaction_time, status_id FROM fact_transaction_2020),
+s AS (SELECT customer_id, scenario_id, CAST(transaction_time AS DATE) AS d, max(transaction_time) AS last_success
+      FROM f WHERE status_id = 1 GROUP BY 1, 2, 3),
+g AS (SELECT CAST(year(f.transaction_time) AS INTEGER) AS year, CAST(month(f.transaction_time) AS INTEGER) AS month,
+             count(*) AS failed_attempts,
+             count(*) FILTER (WHERE s.last_success > f.transaction_time) AS recovered_attempts
+      FROM f LEFT JOIN s ON s.customer_id = f.customer_id AND s.scenario_id = f.scenario_id
+                        AND s.d = CAST(f.transaction_time AS DATE)
+      WHERE f.status_id <> 1 GROUP BY 1, 2)
+SELECT *, {pct('recovered_attempts', 'failed_attempts')} AS recovery_pct FROM g
+"""
+
+
 def status_breakdown_by_month(star: Star, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Transactions per month and outcome, with each outcome's share of the
     month; rows de-duplicated on id, time, scenario and status."""

@@ -256,6 +256,18 @@ def test_first_category_breaks_ties_by_id_then_least_category(spark):
         (2019, 3, "Telco", 1, "100.00%")]
 
 
+def test_recovery_needs_a_later_success_same_day_customer_and_scenario(spark):
+    star = make_star(spark, rows_2019=[
+        # Recovered: success later that day, same customer and scenario.
+        fact(1, 1, "2019-04-01 10:00:00", status_id=-1), fact(2, 1, "2019-04-01 10:05:00"),
+        # Not recovered: the success comes first, another scenario, or the next day.
+        fact(3, 2, "2019-04-02 10:00:00"), fact(4, 2, "2019-04-02 11:00:00", status_id=-2),
+        fact(5, 3, "2019-04-03 10:00:00", status_id=-1), fact(6, 3, "2019-04-03 12:00:00", scenario_id=3),
+        fact(7, 4, "2019-04-30 23:00:00", status_id=-1), fact(8, 4, "2019-05-01 01:00:00")],
+        rows_2020=[fact(1, 1, "2019-04-01 10:00:00", status_id=-1)])  # a repeat across tables
+    assert rows(kpis.failed_payment_recovery(star)) == [(2019, 4, 4, 1, "25.00%")]
+
+
 def test_top_failure_months_keep_ties(spark):
     counts = {1: 9, 2: 8, 3: 7, 4: 7, 5: 1}
     facts, tid = [], 0
