@@ -124,9 +124,19 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: Sequence[str
     writer.parquet(path)
 
 
-def write_customer_monthly_summary(summary: DataFrame, path: str) -> None:
-    """Write the summary partitioned by year and month."""
-    write_partitioned_table(summary, path, ["year", "month"])
+def write_customer_monthly_summary(summary: DataFrame, path: str, files: int | None = None) -> None:
+    """Write the summary partitioned by year and month.
+
+    Rows are range-partitioned on (year, month, customer_id) first, so each
+    task holds one contiguous slice and writes into one or two month folders:
+    about ``files`` files in all (default: the shuffle parallelism) instead
+    of one per task and month, each sorted by customer. A busy month still
+    spreads over many tasks, because customer_id is part of the range.
+    """
+    n = files or int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    clustered = (summary.repartitionByRange(n, "year", "month", "customer_id")
+                 .sortWithinPartitions("year", "month", "customer_id"))
+    write_partitioned_table(clustered, path, ["year", "month"])
 
 
 def write_customer_table(table: DataFrame, path: str, buckets: int | None = None) -> None:
