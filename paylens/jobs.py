@@ -248,6 +248,10 @@ def new_customers_by_first_category(spark: SparkSession, folder: str) -> DataFra
     return cohorts.new_customers_by_first_category(load_star(spark, folder))
 
 
+def cohort_revenue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_revenue_curve(load_star(spark, folder))
+
+
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_profile(load_star(spark, folder))
 
@@ -381,6 +385,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "new_and_returning_customers": new_and_returning_customers,
     "monthly_customer_churn": monthly_customer_churn,
     "new_customers_by_first_category": new_customers_by_first_category,
+    "cohort_revenue_curve": cohort_revenue_curve,
     "customer_profile": customer_profile,
     "customer_yoy_spend": customer_yoy_spend,
     "customer_monthly_summary": customer_monthly_summary,
@@ -457,6 +462,7 @@ REFERENCE_SQL: dict[str, str] = {
     "new_and_returning_customers": cohorts.NEW_AND_RETURNING_CUSTOMERS_SQL,
     "monthly_customer_churn": cohorts.MONTHLY_CUSTOMER_CHURN_SQL,
     "new_customers_by_first_category": cohorts.NEW_CUSTOMERS_BY_FIRST_CATEGORY_SQL,
+    "cohort_revenue_curve": cohorts.COHORT_REVENUE_CURVE_SQL,
     "customer_profile": customers.CUSTOMER_PROFILE_SQL,
     "customer_yoy_spend": customers.CUSTOMER_YOY_SPEND_SQL,
     "customer_monthly_summary": customers.CUSTOMER_MONTHLY_SUMMARY_SQL,

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import (
+    AMOUNT_TYPE,
+    exact_sum,
     index_month,
     index_year,
     is_success,
@@ -24,7 +26,7 @@ from paylens.functions.columns import (
 from paylens.functions.sql_text import key, pct
 from paylens.operators.cohorts import active_periods, retention_cells
 from paylens.operators.lookup import canonical_labels, keys_with_label
-from paylens.sources.star import Star
+from paylens.sources.star import FACT_COLUMNS, Star
 
 ACTIVITY_COLUMNS = ["customer_id", "scenario_id", "status_id", "transaction_time"]
 
@@ -343,3 +345,53 @@ SELECT year, month, category, new_customers,
        {pct('new_customers', 'sum(new_customers) OVER (PARTITION BY year, month)')} AS pct_of_new_customers
 FROM m
 """
+
+
+def cohort_revenue_curve(star: Star, years: Sequence[int] = (2019, 2020)) -> DataFrame:
+    """Successful spend of each monthly cohort (customers by the month of
+    their first success) at every later month, with the running total and
+    the cohort's size. Rows repeated in all nine columns count once; rows
+    without a customer id belong to no cohort.
+
+    Spend is summed per (customer, month) first, map-side; the cohort is
+    then the least month of each customer, a window over at most one row per
+    month of that customer, so a very busy customer is never one long sort.
+    """
+    base = min(years)
+    rows = (star.facts(years).where(is_success() & F.col("customer_id").isNotNull())
+            .dropDuplicates(FACT_COLUMNS))
+    monthly = (rows.groupBy("customer_id", month_index(base_year=base).alias("_m"))
+               .agg(exact_sum().alias("_spent")))
+    with_cohort = monthly.withColumn("_cohort", F.min("_m").over(Window.partitionBy("customer_id")))
+    cells = (with_cohort.groupBy("_cohort", (F.col("_m") - F.col("_cohort")).alias("months_since_first"))
+             .agg(F.count(F.lit(1)).alias("active_customers"),
+                  F.sum("_spent").cast(AMOUNT_TYPE).alias("revenue")))
+    # A few hundred (cohort, offset) cells: windows per cohort are cheap.
+    cohort = Window.partitionBy("_cohort")
+    running = cohort.orderBy("months_since_first").rowsBetween(Window.unboundedPreceding, 0)
+    return cells.select(
+        index_year("_cohort", base).alias("cohort_year"),
+        index_month("_cohort").alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        "active_customers", "revenue",
+        F.sum("revenue").over(running).cast(AMOUNT_TYPE).alias("cumulative_revenue"),
+        F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers")))
+        .over(cohort).alias("cohort_customers"))
+
+
+COHORT_REVENUE_CURVE_SQL = """
+WITH f AS (SELECT * FROM fact_transaction_2019 UNION SELECT * FROM fact_transaction_2020),
+cm AS (SELECT customer_id, CAST(12 * (year(transaction_time) - 2019) + month(transaction_time) - 1 AS INTEGER) AS m,
+              sum(charged_amount) AS spent
+       FROM f WHERE status_id = 1 AND customer_id IS NOT NULL GROUP BY 1, 2),
+fc AS (SELECT customer_id, min(m) AS c FROM cm GROUP BY 1),
+cells AS (SELECT fc.c, cm.m - fc.c AS o, count(*) AS active_customers,
+                 CAST(sum(cm.spent) AS DECIMAL(38,2)) AS revenue
+          FROM cm JOIN fc USING (customer_id) GROUP BY 1, 2)
+SELECT CAST(2019 + floor(c / 12) AS INTEGER) AS cohort_year, CAST((c % 12 + 12) % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(o AS INTEGER) AS months_since_first, active_customers, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY c ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(38,2)) AS cumulative_revenue,
+       max(CASE WHEN o = 0 THEN active_customers END) OVER (PARTITION BY c) AS cohort_customers
+FROM cells
+"""

@@ -268,6 +268,19 @@ def test_recovery_needs_a_later_success_same_day_customer_and_scenario(spark):
     assert rows(kpis.failed_payment_recovery(star)) == [(2019, 4, 4, 1, "25.00%")]
 
 
+def test_cohort_revenue_counts_repeats_once_and_skips_missing_customers(spark):
+    repeat = fact(3, 1, "2019-03-02 10:00:00", charged_amount=15)
+    star = make_star(spark, rows_2019=[
+        fact(1, 1, "2019-01-05 10:00:00", charged_amount=10),
+        fact(2, 1, "2019-03-01 10:00:00", charged_amount=15), repeat,
+        fact(4, 2, "2019-01-09 10:00:00", charged_amount=5),
+        fact(5, 2, "2019-02-09 10:00:00", charged_amount=7, status_id=-1),
+        fact(6, None, "2019-02-01 10:00:00", charged_amount=99)], rows_2020=[repeat])
+    assert sorted(rows(cohorts.cohort_revenue_curve(star))) == [
+        (2019, 1, 0, 2, Decimal("15.00"), Decimal("15.00"), 2),
+        (2019, 1, 2, 1, Decimal("30.00"), Decimal("45.00"), 2)]
+
+
 def test_top_failure_months_keep_ties(spark):
     counts = {1: 9, 2: 8, 3: 7, 4: 7, 5: 1}
     facts, tid = [], 0
