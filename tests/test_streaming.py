@@ -8,7 +8,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paylens.plans import promotions
@@ -82,3 +83,36 @@ def test_monthly_stream_counts_late_rows(spark, data_root):
     assert ok, why
     assert streamed.where((F.col("year") == 2019) & (F.col("month") == 12)).count() == 1
     assert len(FACT_COLUMNS) == 9
+
+
+def _fail_second_batch(monkeypatch, marker: str):
+    """Make the write of the second micro-batch raise, as a crash would."""
+    real = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if marker in path:
+            raise RuntimeError("made-up failure for the test")
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    return real
+
+
+@pytest.mark.parametrize("job,marker,folder", [
+    ("stream_monthly_activity", "epoch=1", "odd"),
+    ("stream_customer_state_upsert", "version=1", "sf0.001"),
+])
+def test_stream_restart_after_a_failed_batch_equals_batch(spark, data_root, monkeypatch,
+                                                          job, marker, folder):
+    path = f"{data_root}/{folder}"
+    out = tempfile.mkdtemp(prefix="paylens-stream-")
+    run = getattr(streaming, job)
+    real = _fail_second_batch(monkeypatch, marker)
+    with pytest.raises(Exception, match="made-up failure"):
+        run(spark, path, out)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    recovered = _rows(run(spark, path, out))
+    sql = getattr(streaming, job.upper() + "_SQL")
+    _, expected = duckdb_rows(path, sql)
+    ok, why = same_rows(recovered, expected)
+    assert ok, why
