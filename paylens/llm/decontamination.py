@@ -25,6 +25,7 @@ from paylens.llm.storage import pinned, read_table
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 TO_WORDS = bytes((b | 32 if 65 <= b <= 90 else b) if WORD.match(bytes([b])) else 32 for b in range(256))
 FOUND = "n_words long, n_hit long, spans array<long>, items array<string>"
+SHARD_ROWS = 500
 SEPARATOR = 1
 
 
@@ -125,27 +126,36 @@ def search_shard(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | Non
         "items": [sorted(i) for i in items]})
 
 
-def first_search(windows: Windows) -> Callable[..., Column]:
-    @F.pandas_udf(FOUND)
+def search_batch(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | None, cut: bool) -> pd.DataFrame:
+    """Search a batch shard by shard; with ``cut``, add the texts without what was found."""
+    found = pd.concat([search_shard(texts[i:i + SHARD_ROWS], windows,
+                                    None if earlier is None else earlier[i:i + SHARD_ROWS])
+                       for i in range(0, max(1, len(texts)), SHARD_ROWS)], ignore_index=True)
+    if cut:
+        found["rest"] = [cut_words(t, s) if len(s) else t for t, s in zip(texts, found["spans"])]
+    return found
+
+
+def first_search(windows: Windows, cut: bool) -> Callable[..., Column]:
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield search_shard(texts, windows)
+            yield search_batch(texts, windows, None, cut)
 
-    return search
+    return F.pandas_udf(search, FOUND + ", rest string" * cut)
 
 
-def next_search(windows: Windows) -> Callable[..., Column]:
+def next_search(windows: Windows, cut: bool) -> Callable[..., Column]:
     """The same for a further part of a benchmark, given what earlier parts found."""
-    @F.pandas_udf(FOUND)
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         for texts, earlier in batches:
-            yield search_shard(texts, windows, earlier)
+            yield search_batch(texts, windows, earlier, cut)
 
-    return search
+    return F.pandas_udf(search, FOUND + ", rest string" * cut)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int, text: str = "text",
-                  item: str = "item_id", item_text: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+                  item: str = "item_id", item_text: str = "text", block_bytes: int = 32 << 20,
+                  cut: bool = False) -> DataFrame:
     """``docs`` with the struct ``found``: words, hit words, spans and items.
 
     A word is hit when it lies in an occurrence of a window, ``window``
@@ -153,7 +163,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int, text: str
     the first word of each run of hit words and the word after it, in turn.
     Null and empty texts have no words. A benchmark of more than
     ``block_bytes`` is searched block by block, so that tasks never hold more
-    of it at once. An existing column ``found`` is replaced.
+    of it at once. With ``cut``, ``found.rest`` is the text without the passages
+    hit. An existing column ``found`` is replaced.
     """
     known = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("words")).dropna()
     size = known.agg(F.sum(F.octet_length("words"))).first()[0] or 0
@@ -162,10 +173,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int, text: str
         part = known.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
         windows = Windows([tuple(row) for row in part.collect()], window)
         if block == 0:
-            docs = docs.withColumn("found", first_search(windows)(text))
+            docs = docs.withColumn("found", first_search(windows, cut)(text))
         else:
             docs = pinned(docs)
-            docs = docs.withColumn("found", next_search(windows)(text, "found"))
+            docs = docs.withColumn("found", next_search(windows, cut)(text, "found"))
     return docs
 
 
@@ -186,13 +197,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int, text: st
     Documents without a hit stay as they are; one of which no word is left is
     dropped.
     """
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, s) if len(s) else t for t, s in zip(texts, spans)], dtype=object)
-
-    found = find_passages(docs, benchmark, window, text)
+    found = find_passages(docs, benchmark, window, text, cut=True)
     left = found.where("found.n_hit = 0 OR found.n_hit < found.n_words")
-    return left.withColumn(text, cut(text, "found.spans")).select(docs.columns)
+    return left.withColumn(text, F.col("found.rest")).select(docs.columns)
 
 
 def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,16 @@ class QualityModel:
 
         return scores(features)
 
+    def score_text(self, text: Column | str) -> Column:
+        """The same for a column of texts, in one pass through Python."""
+        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            seen = np.zeros(FEATURES, dtype=bool)
+            for texts in batches:
+                margins = np.array([self.margin(ngrams(t, seen)) for t in texts], dtype=float)
+                yield pd.Series(1 / (1 + np.exp(-4 * margins)))
+
+        return F.pandas_udf(scores, "double")(text)
+
 
 def _length(ratios: np.ndarray) -> float:
     return float(np.sqrt(1 + ratios @ ratios))
@@ -140,7 +150,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     known = labels.select(F.col(id).alias("id"), F.col(label).alias("good"))
     sets = docs.select(F.col(id).alias("id"), ngram_sets(text).alias("features"))
     model = fit_quality(pinned(sets.join(known, "id")))
-    return docs.where(model.score(ngram_sets(text)) >= 0.5)
+    return docs.where(model.score_text(text) >= 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
