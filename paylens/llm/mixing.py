@@ -58,7 +58,7 @@ def rake(tokens: np.ndarray, labels: list[np.ndarray], shares: list[np.ndarray],
     for _ in range(rounds):
         before = weights.copy()
         for label, share in zip(labels, shares):
-            now = np.bincount(label, weights, len(share))
+            now = np.bincount(label, weights, len(share)).astype(float)
             weights = weights * np.divide(share * total, now, out=np.ones_like(now), where=now > 0)[label]
         if np.abs(weights - before).max(initial=0) <= tolerance * total:
             break
