@@ -20,6 +20,7 @@ from paylens import jobs
 from paylens.plans import customers, quality, rfm
 from paylens.session import build_session
 from paylens.sources.star import write_transactions
+from paylens.streaming import jobs as streaming
 
 WRITERS = {
     "load_transactions": write_transactions,
@@ -39,15 +40,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--input", required=True, help="folder with <table>.parquet files")
     run.add_argument("--output", required=True, help="where to write the result")
     run.add_argument("--master", default=None, help="Spark master; leave unset on a cluster")
+    run.add_argument("--state", default=None,
+                     help="folder of a streaming job's progress; the next run with it goes on from there")
     args = parser.parse_args(argv)
 
+    if args.command == "run" and args.state and args.job not in streaming.RUNNERS:
+        parser.error("--state is for streaming jobs only")
     if args.command == "list":
         for name in jobs.JOBS:
             print(name)
         return 0
 
     spark = build_session(args.master, app_name=f"paylens-{args.job}")
-    result = jobs.JOBS[args.job](spark, args.input)
+    if args.state:
+        result = streaming.RUNNERS[args.job](spark, args.input, args.state)
+    else:
+        result = jobs.JOBS[args.job](spark, args.input)
     if args.job == "dimension_key_check":
         result.write.mode("overwrite").parquet(args.output)
         for row in result.collect():

@@ -4,9 +4,9 @@ A customer's cohort is the first period in which they were active; a cell
 (cohort, offset) counts the customers of that cohort active ``offset``
 periods later, whether or not they were active in between.
 
-Each customer's active periods are gathered in one shuffle by customer with
-map-side combining, so a very busy customer adds at most one small set (one
-entry per active period) rather than all of their rows. The cells are then
+Rows are first reduced to one per customer and active period by a hash
+aggregate, so a very busy customer adds no more rows than others before the
+periods of each customer are gathered. The cells are then
 counted from the exploded sets, and cohort sizes are read from offset 0.
 """
 
@@ -23,9 +23,9 @@ from paylens.functions.columns import percent_text
 def active_periods(activity: DataFrame, period: Column, groups: Sequence[str] = ()) -> DataFrame:
     """One row per (groups..., customer_id) with ``periods``, the set of
     periods in which the customer was active, and ``first_period``."""
-    return (activity
+    return (activity.select(*groups, "customer_id", period.cast("int").alias("_period")).distinct()
             .groupBy(*groups, "customer_id")
-            .agg(F.collect_set(period.cast("int")).alias("periods"))
+            .agg(F.collect_list("_period").alias("periods"))
             .withColumn("first_period", F.array_min("periods")))
 
 
@@ -49,8 +49,3 @@ def retention_cells(activity: DataFrame, period: Column, groups: Sequence[str] =
             .withColumn("original_customers", F.max(
                 F.when(F.col("offset") == 0, F.col("number_retained_customers"))).over(cohort))
             .withColumn("pct", percent_text("number_retained_customers", "original_customers")))
-
-
-def first_periods(activity: DataFrame, period: Column) -> DataFrame:
-    """(customer_id, first_period): the least active period per customer."""
-    return activity.groupBy("customer_id").agg(F.min(period.cast("int")).alias("first_period"))

@@ -120,7 +120,8 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: Sequence[str
     """Write a result table, replacing what a previous run wrote there."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        # Static, so that partitions which the new result lacks go too.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -513,7 +513,10 @@ def top_customers_overall(star: Star, k: int = 100,
              .agg(exact_sum().alias("total_amount"),
                   F.count("transaction_id").alias("number_trans"))
              .where(F.col("total_amount").isNotNull()))
-    return (rank_within(spend, [], "total_amount", k, "spend_rank")
+    # Only the customers at or above the k-th amount are ranked together.
+    least = spend.orderBy(F.desc("total_amount")).limit(k).agg(F.min("total_amount").alias("_least"))
+    top = spend.join(F.broadcast(least), F.col("total_amount") >= F.col("_least"))
+    return (rank_within(top, [], "total_amount", k, "spend_rank")
             .select("customer_id", "total_amount", "number_trans", "spend_rank")
             .orderBy("spend_rank", "customer_id"))
 

@@ -119,15 +119,15 @@ def promotion_conversion_ratio(star: Star, sub_category: str = "Electricity",
 
 
 _CONVERSION_SQL = f"""
-WITH e AS (SELECT f.customer_id, f.transaction_id,
-                  CASE WHEN {promotional('f.promotion_id')} THEN 'is_promo' ELSE 'non_promo' END AS trans_type
-           FROM fact_transaction_2020 f JOIN dim_scenario s ON s.scenario_id = f.scenario_id
-           WHERE {key('s.sub_category')} = 'electricity' AND f.status_id = 1),
-p AS (SELECT *, lag(trans_type) OVER (PARTITION BY customer_id ORDER BY transaction_id, trans_type DESC) AS prev FROM e),
-r AS (SELECT count(DISTINCT CASE WHEN trans_type = 'non_promo' AND prev = 'is_promo' THEN customer_id END)
+WITH paid AS (SELECT f.customer_id, {promotional('f.promotion_id')} AS promoted,
+                     row_number() OVER (PARTITION BY f.customer_id
+                                        ORDER BY f.transaction_id, NOT {promotional('f.promotion_id')} DESC) AS place
+              FROM fact_transaction_2020 f JOIN dim_scenario s ON s.scenario_id = f.scenario_id
+              WHERE {key('s.sub_category')} = 'electricity' AND f.status_id = 1),
+r AS (SELECT (SELECT count(DISTINCT a.customer_id) FROM paid a JOIN paid b
+              ON b.customer_id = a.customer_id AND b.place = a.place + 1 AND a.promoted AND NOT b.promoted)
              AS customer_make_non_promotion,
-             count(DISTINCT CASE WHEN trans_type = 'is_promo' THEN customer_id END) AS total_promotion_customer
-      FROM p)
+             (SELECT count(DISTINCT customer_id) FROM paid WHERE promoted) AS total_promotion_customer)
 """
 PROMOTION_CONVERSION_SQL = _CONVERSION_SQL + "SELECT * FROM r"
 PROMOTION_CONVERSION_RATIO_SQL = _CONVERSION_SQL + (
@@ -164,13 +164,17 @@ def promotion_code_summary(star: Star, year: int = 2020) -> DataFrame:
     first and last use. Codes equal without case and trailing spaces are one
     code, shown by its least spelling without trailing spaces."""
     rows = star.fact(year).where(is_success() & is_promotional())
-    return (rows.groupBy(label_key("promotion_id").alias("_code"))
+    # Rows are summed per stored code and customer first, in a hash aggregate.
+    per_customer = rows.groupBy("promotion_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum().alias("amount"),
+        F.min("transaction_time").alias("first"), F.max("transaction_time").alias("last"))
+    return (per_customer.groupBy(label_key("promotion_id").alias("_code"))
             .agg(F.rtrim(F.min("promotion_id")).alias("promotion_id"),
-                 F.count(F.lit(1)).alias("number_trans"),
+                 F.sum("n").alias("number_trans"),
                  F.count_distinct("customer_id").alias("number_customers"),
-                 exact_sum().alias("total_amount"),
-                 F.min("transaction_time").alias("first_time"),
-                 F.max("transaction_time").alias("last_time"))
+                 F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
+                 F.min("first").alias("first_time"),
+                 F.max("last").alias("last_time"))
             .drop("_code"))
 
 

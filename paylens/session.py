@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,13 +59,3 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths work with plain Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -42,7 +42,7 @@ from paylens.functions.columns import (
 from paylens.functions.sql_text import SUCCESS_STATUS_IDS, key, pct, promotional
 from paylens.functions.sql_text import sunday_week as sql_week
 from paylens.operators.lookup import canonical_labels
-from paylens.session import run_folder
+from paylens.session import JOB_CONFIG, run_folder
 from paylens.sources.star import (
     DEFAULT_YEARS,
     FACT_COLUMNS,
@@ -54,12 +54,21 @@ from paylens.sources.star import (
 )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+FILES_PER_BATCH = 1000
+
+
 # Sources -------------------------------------------------------------------
 
 def transaction_stream(spark: SparkSession, folder: str,
                        years: Sequence[int] = DEFAULT_YEARS,
-                       files_per_batch: int = 1) -> DataFrame:
-    """The yearly fact tables of ``folder`` as one stream, oldest table first."""
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The yearly fact tables of ``folder`` as one stream, oldest files first.
+
+    The session's state store is set to the disk-backed one, as the state of
+    some jobs grows with the data.
+    """
+    spark.conf.set(STATE_STORE, JOB_CONFIG[STATE_STORE])
     folder = folder.rstrip("/")
     for year in years:
         path = f"{folder}/{fact_table_name(year)}.parquet"
@@ -101,7 +110,9 @@ def read_epoch_log(spark: SparkSession, out: str, keys: Sequence[str],
     try:
         log = spark.read.schema(
             StructType(schema.fields + [StructField("epoch", LongType())])).parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in keys and c != "epoch"]
     latest = (log.groupBy(*keys)
@@ -112,7 +123,8 @@ def read_epoch_log(spark: SparkSession, out: str, keys: Sequence[str],
 # Jobs ----------------------------------------------------------------------
 
 def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
-                            years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+                            years: Sequence[int] = DEFAULT_YEARS,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Successful transactions and distinct successful customers per
     calendar month, maintained from the stream.
 
@@ -121,7 +133,7 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
     """
     status = lookup(spark, folder, "dim_status")
     success = status.where(label_is("status_description", "Success")).select("status_id")
-    changes = (transaction_stream(spark, folder, years)
+    changes = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
                .join(success, "status_id", "left_semi")
                .groupBy(year_of().alias("year"), month_of().alias("month"), "customer_id")
                .agg(F.count(F.lit(1)).alias("n")))
@@ -142,14 +154,15 @@ WHERE status_id IN {SUCCESS_STATUS_IDS} GROUP BY 1, 2
 
 
 def stream_distinct_transactions(spark: SparkSession, folder: str, out: str,
-                                 years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+                                 years: Sequence[int] = DEFAULT_YEARS,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each distinct fact row once to a clean table at ``out/clean``.
 
     The de-duplication state holds every distinct row seen, with no
     watermark, so copies arriving far apart are still dropped.
     """
     clean = f"{out}/clean"
-    query = (transaction_stream(spark, folder, years)
+    query = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
              .dropDuplicates(FACT_COLUMNS)
              .writeStream.format("parquet")
              .option("path", clean)
@@ -160,7 +173,9 @@ def stream_distinct_transactions(spark: SparkSession, folder: str, out: str,
     query.awaitTermination()
     try:
         return spark.read.schema(FACT_SCHEMA).parquet(clean)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], FACT_SCHEMA)
 
 
@@ -171,12 +186,13 @@ SELECT * FROM fact_transaction_2019 UNION SELECT * FROM fact_transaction_2020
 
 def stream_weekly_promotion_share(spark: SparkSession, folder: str, out: str,
                                   sub_category: str = "Electricity",
-                                  year: int = 2020) -> DataFrame:
+                                  year: int = 2020,
+                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Weekly promotional share of successful payments of a sub-category,
     maintained from one year's stream."""
     scenarios = (lookup(spark, folder, "dim_scenario")
                  .where(label_is("sub_category", sub_category)).select("scenario_id"))
-    changes = (transaction_stream(spark, folder, [year])
+    changes = (transaction_stream(spark, folder, [year], files_per_batch=files_per_batch)
                .where(is_success())
                .join(scenarios, "scenario_id", "left_semi")
                .groupBy(sunday_week().alias("week_number"))
@@ -251,11 +267,12 @@ def read_customer_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_customer_state_upsert(spark: SparkSession, folder: str, out: str,
-                                 years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+                                 years: Sequence[int] = DEFAULT_YEARS,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep a per-customer table of successful activity current by merging
     each micro-batch into it. Exact repeated rows count once."""
     table = f"{out}/customers"
-    changes = (transaction_stream(spark, folder, years)
+    changes = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
                .where(is_success())
                .dropDuplicates(FACT_COLUMNS)
                .groupBy("customer_id")
@@ -282,17 +299,22 @@ WHERE status_id = 1 GROUP BY 1
 """
 
 
+def hour_of(time: str) -> Column:
+    """The full hour of a wall-clock time, whatever the session's time zone."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), extract(SECOND FROM {time}))")
+
+
 def stream_hourly_failures(spark: SparkSession, folder: str, out: str,
-                           years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+                           years: Sequence[int] = DEFAULT_YEARS,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Attempts with a known outcome and failures per hour and platform;
     exact repeated rows count once."""
     platforms = canonical_labels(lookup(spark, folder, "dim_platform"), "platform_id",
                                  ["payment_platform"])
-    changes = (transaction_stream(spark, folder, years)
+    changes = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
                .dropDuplicates(FACT_COLUMNS)
                .join(platforms, "platform_id", "left")
-               .groupBy(F.date_trunc("hour", "transaction_time").cast("timestamp_ntz")
-                        .alias("hour_start"), "payment_platform")
+               .groupBy(hour_of("transaction_time").alias("hour_start"), "payment_platform")
                .agg(F.count("status_id").alias("attempts"),
                     F.count(F.when(is_failure(), F.lit(1))).alias("failed")))
     keys = ["hour_start", "payment_platform"]
@@ -310,29 +332,33 @@ LEFT JOIN p ON p.platform_id = f.platform_id GROUP BY 1, 2
 """
 
 
-# Entry points that run a job to completion in a fresh folder ---------------
+# Entry points: with the ``state`` folder of an earlier run, a job goes on where
+# that run stopped; without one it starts anew.
 
-def _fresh(spark: SparkSession, name: str) -> str:
-    return run_folder(spark, name)
+def run_stream_monthly_activity(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream_monthly_activity(spark, folder, state or run_folder(spark, "stream_monthly_activity"))
 
 
-def run_stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_monthly_activity(spark, folder, _fresh(spark, "stream_monthly_activity"))
+def run_stream_distinct_transactions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream_distinct_transactions(spark, folder, state or run_folder(spark, "stream_distinct_transactions"))
 
 
-def run_stream_distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_distinct_transactions(spark, folder, _fresh(spark, "stream_distinct_transactions"))
+def run_stream_weekly_promotion_share(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream_weekly_promotion_share(spark, folder, state or run_folder(spark, "stream_weekly_promotion_share"))
 
 
-def run_stream_weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_weekly_promotion_share(spark, folder,
-                                         _fresh(spark, "stream_weekly_promotion_share"))
+def run_stream_customer_state_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream_customer_state_upsert(spark, folder, state or run_folder(spark, "stream_customer_state_upsert"))
 
 
-def run_stream_customer_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_customer_state_upsert(spark, folder,
-                                        _fresh(spark, "stream_customer_state_upsert"))
+def run_stream_hourly_failures(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream_hourly_failures(spark, folder, state or run_folder(spark, "stream_hourly_failures"))
 
 
-def run_stream_hourly_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_hourly_failures(spark, folder, _fresh(spark, "stream_hourly_failures"))
+RUNNERS = {
+    "stream_monthly_activity": run_stream_monthly_activity,
+    "stream_distinct_transactions": run_stream_distinct_transactions,
+    "stream_weekly_promotion_share": run_stream_weekly_promotion_share,
+    "stream_customer_state_upsert": run_stream_customer_state_upsert,
+    "stream_hourly_failures": run_stream_hourly_failures,
+}
