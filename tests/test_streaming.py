@@ -109,9 +109,9 @@ def test_stream_restart_after_a_failed_batch_equals_batch(spark, data_root, monk
     run = getattr(streaming, job)
     real = _fail_second_batch(monkeypatch, marker)
     with pytest.raises(Exception, match="made-up failure"):
-        run(spark, path, out)
+        run(spark, path, out, files_per_batch=1)
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
-    recovered = _rows(run(spark, path, out))
+    recovered = _rows(run(spark, path, out, files_per_batch=1))
     sql = getattr(streaming, job.upper() + "_SQL")
     _, expected = duckdb_rows(path, sql)
     ok, why = same_rows(recovered, expected)
