@@ -1,7 +1,7 @@
 """Command line: run one job over a star folder and write its result.
 
     python -m paylens list
-    python -m paylens run JOB --input FOLDER --output PATH [--master local[8]]
+    python -m paylens run JOB --input FOLDER --output PATH [--master local[8]] [--set NAME=VALUE]
 
 Jobs whose result is a maintained table write it the way that table is
 meant to be kept: the transactions partitioned by source year, the customer
@@ -14,15 +14,17 @@ replaces what an earlier run of the same job wrote.
 from __future__ import annotations
 
 import argparse
+import ast
 import sys
 
 from paylens import jobs
-from paylens.plans import customers, quality, rfm
+from paylens.plans import activity, customers, quality, rfm
 from paylens.session import build_session
 from paylens.sources.star import write_transactions
 from paylens.streaming import jobs as streaming
 
 WRITERS = {
+    "labelled_transactions": activity.write_labelled_transactions,
     "load_transactions": write_transactions,
     "repeated_fact_rows": quality.write_quarantine,
     "customer_profile": customers.write_customer_table,
@@ -31,6 +33,17 @@ WRITERS = {
 }
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value``, the value being a Python literal or else plain text."""
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("give parameters as NAME=VALUE")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paylens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None, help="Spark master; leave unset on a cluster")
     run.add_argument("--state", default=None,
                      help="folder of a streaming job's progress; the next run with it goes on from there")
+    run.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE",
+                     help="a parameter of the analysis, such as category=Telco, k=5 or table=dim_status")
     args = parser.parse_args(argv)
 
     if args.command == "run" and args.state and args.job not in streaming.RUNNERS:
@@ -52,10 +67,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master, app_name=f"paylens-{args.job}")
+    parameters = dict(args.set)
     if args.state:
-        result = streaming.RUNNERS[args.job](spark, args.input, args.state)
-    else:
-        result = jobs.JOBS[args.job](spark, args.input)
+        parameters["state"] = args.state
+    result = jobs.JOBS[args.job](spark, args.input, **parameters)
     if args.job == "dimension_key_check":
         result.write.mode("overwrite").parquet(args.output)
         for row in result.collect():

@@ -1,480 +1,122 @@
 """Entry points: every analysis as a function of (spark, folder).
 
 Each job reads the star stored in ``folder`` (one ``<table>.parquet`` per
-table) and returns the analysis with its default parameters as a lazy
-DataFrame. ``JOBS`` names them for the command line and for scheduling.
+table) and returns the analysis as a lazy DataFrame. Keyword arguments go to
+the analysis, for example another category or year. ``JOBS`` names the jobs for
+the command line and for scheduling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.plans import cohorts, customers, extracts, gaps, kpis, promotions, quality, rfm, trends
+from paylens.plans import (
+    activity, cohorts, customers, extracts, gaps, kpis, promotions, quality, retention, rfm, trends)
 from paylens.sources.star import load_star
 from paylens.streaming import jobs as streaming
 
-
-def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.load_transactions(load_star(spark, folder))
-
-
-def table_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.table_extract(load_star(spark, folder))
-
-
-def scenario_label_values(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.scenario_label_values(load_star(spark, folder))
-
-
-def non_payment_january_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.non_payment_january_transactions(load_star(spark, folder))
-
-
-def android_january_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.android_january_transactions(load_star(spark, folder))
-
-
-def ios_cohort_followup_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.ios_cohort_followup_transactions(load_star(spark, folder))
-
-
-def dimension_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dimension_key_check(load_star(spark, folder))
-
-
-def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orphan_fact_keys(load_star(spark, folder))
-
-
-def repeated_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.repeated_fact_rows(load_star(spark, folder))
-
-
-def conflicting_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.conflicting_transaction_ids(load_star(spark, folder))
-
-
-def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_rows_report(load_star(spark, folder))
-
-
-def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.customer_spend(load_star(spark, folder))
-
-
-def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_activity(load_star(spark, folder))
-
-
-def monthly_share_of_year(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_share_of_year(load_star(spark, folder))
-
-
-def monthly_share_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_share_distinct_customers(load_star(spark, folder))
-
-
-def transaction_type_share(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.transaction_type_share(load_star(spark, folder))
-
-
-def transaction_type_share_known_total(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.transaction_type_share_known_total(load_star(spark, folder))
-
-
-def category_monthly_amount_share(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.category_monthly_amount_share(load_star(spark, folder))
-
-
-def top_failure_months(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_failure_months(load_star(spark, folder))
-
-
-def top_spenders_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_spenders_by_month(load_star(spark, folder))
-
-
-def top_spenders_by_month_all_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_spenders_by_month_all_categories(load_star(spark, folder))
-
-
-def yoy_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.yoy_active_customers(load_star(spark, folder))
-
-
-def yoy_active_customers_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.yoy_active_customers_growth(load_star(spark, folder))
-
-
-def payment_method_share(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.payment_method_share(load_star(spark, folder))
-
-
-def platform_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.platform_monthly_share(load_star(spark, folder))
-
-
-def monthly_failure_rate_by_platform(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_failure_rate_by_platform(load_star(spark, folder))
-
-
-def failed_payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.failed_payment_recovery(load_star(spark, folder))
-
-
-def status_breakdown_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.status_breakdown_by_month(load_star(spark, folder))
-
-
-def daily_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.daily_transaction_counts(load_star(spark, folder))
-
-
-def top_customers_overall(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_customers_overall(load_star(spark, folder))
-
-
-def top_failure_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_failure_reasons_by_category(load_star(spark, folder))
-
-
-def average_transaction_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.average_transaction_gap(load_star(spark, folder))
-
-
-def average_transaction_gap_successful(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.average_transaction_gap_successful(load_star(spark, folder))
-
-
-def average_transaction_gap_first_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.average_transaction_gap_first_rows(load_star(spark, folder))
-
-
-def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.approx_gap_quantiles(load_star(spark, folder))
-
-
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.monthly_trend(load_star(spark, folder))
-
-
-def subcategory_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.subcategory_trend(load_star(spark, folder))
-
-
-def subcategory_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.subcategory_pivot(load_star(spark, folder))
-
-
-def subcategory_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.subcategory_mix(load_star(spark, folder))
-
-
-def subcategory_mix_fill_zero(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.subcategory_mix_fill_zero(load_star(spark, folder))
-
-
-def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.category_monthly_trend(load_star(spark, folder))
-
-
-def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.approx_monthly_active_customers(load_star(spark, folder))
-
-
-def weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.weekly_promotion_share(load_star(spark, folder))
-
-
-def subcategory_weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.subcategory_weekly_promotion_share(load_star(spark, folder))
-
-
-def promotion_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promotion_conversion(load_star(spark, folder))
-
-
-def promotion_conversion_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promotion_conversion_ratio(load_star(spark, folder))
-
-
-def promotion_followup_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promotion_followup_customers(load_star(spark, folder))
-
-
-def promotion_code_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promotion_code_summary(load_star(spark, folder))
-
-
-def cohort_retained_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retained_customers(load_star(spark, folder))
-
-
-def cohort_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_curve(load_star(spark, folder))
-
-
-def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_matrix(load_star(spark, folder))
-
-
-def cohort_retention_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_heatmap(load_star(spark, folder))
-
-
-def cohort_retention_two_years(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_two_years(load_star(spark, folder))
-
-
-def cohort_retention_heatmap_two_years(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_heatmap_two_years(load_star(spark, folder))
-
-
-def cohort_retention_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention_by_subcategory(load_star(spark, folder))
-
-
-def new_and_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.new_and_returning_customers(load_star(spark, folder))
-
-
-def monthly_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.monthly_customer_churn(load_star(spark, folder))
-
-
-def new_customers_by_first_category(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.new_customers_by_first_category(load_star(spark, folder))
-
-
-def cohort_revenue_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_revenue_curve(load_star(spark, folder))
-
-
-def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_profile(load_star(spark, folder))
-
-
-def customer_yoy_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_yoy_spend(load_star(spark, folder))
-
-
-def customer_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_monthly_summary(load_star(spark, folder))
-
-
-def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_metrics(load_star(spark, folder))
-
-
-def rfm_percent_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_percent_ranks(load_star(spark, folder))
-
-
-def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_scores(load_star(spark, folder))
-
-
-def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segments(load_star(spark, folder))
-
-
-def rfm_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segment_counts(load_star(spark, folder))
-
-
-def rfm_offer_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_offer_assignment(load_star(spark, folder))
-
-
-def approx_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.approx_rfm_segments(load_star(spark, folder))
-
-
-def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.customer_segment_migration(load_star(spark, folder))
-
-
-
-def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming job to completion in a fresh folder and return its
-    result table."""
-    return streaming.run_stream_monthly_activity(spark, folder)
-
-
-def stream_distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming job to completion in a fresh folder and return its
-    result table."""
-    return streaming.run_stream_distinct_transactions(spark, folder)
-
-
-def stream_weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming job to completion in a fresh folder and return its
-    result table."""
-    return streaming.run_stream_weekly_promotion_share(spark, folder)
-
-
-def stream_customer_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming job to completion in a fresh folder and return its
-    result table."""
-    return streaming.run_stream_customer_state_upsert(spark, folder)
-
-
-def stream_hourly_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming job to completion in a fresh folder and return its
-    result table."""
-    return streaming.run_stream_hourly_failures(spark, folder)
-
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "load_transactions": load_transactions,
-    "table_extract": table_extract,
-    "scenario_label_values": scenario_label_values,
-    "non_payment_january_transactions": non_payment_january_transactions,
-    "android_january_transactions": android_january_transactions,
-    "ios_cohort_followup_transactions": ios_cohort_followup_transactions,
-    "dimension_key_check": dimension_key_check,
-    "orphan_fact_keys": orphan_fact_keys,
-    "repeated_fact_rows": repeated_fact_rows,
-    "conflicting_transaction_ids": conflicting_transaction_ids,
-    "late_rows_report": late_rows_report,
-    "customer_spend": customer_spend,
-    "monthly_activity": monthly_activity,
-    "monthly_share_of_year": monthly_share_of_year,
-    "monthly_share_distinct_customers": monthly_share_distinct_customers,
-    "transaction_type_share": transaction_type_share,
-    "transaction_type_share_known_total": transaction_type_share_known_total,
-    "category_monthly_amount_share": category_monthly_amount_share,
-    "top_failure_months": top_failure_months,
-    "top_spenders_by_month": top_spenders_by_month,
-    "top_spenders_by_month_all_categories": top_spenders_by_month_all_categories,
-    "yoy_active_customers": yoy_active_customers,
-    "yoy_active_customers_growth": yoy_active_customers_growth,
-    "payment_method_share": payment_method_share,
-    "platform_monthly_share": platform_monthly_share,
-    "monthly_failure_rate_by_platform": monthly_failure_rate_by_platform,
-    "status_breakdown_by_month": status_breakdown_by_month,
-    "failed_payment_recovery": failed_payment_recovery,
-    "daily_transaction_counts": daily_transaction_counts,
-    "top_customers_overall": top_customers_overall,
-    "top_failure_reasons_by_category": top_failure_reasons_by_category,
-    "average_transaction_gap": average_transaction_gap,
-    "average_transaction_gap_successful": average_transaction_gap_successful,
-    "average_transaction_gap_first_rows": average_transaction_gap_first_rows,
-    "approx_gap_quantiles": approx_gap_quantiles,
-    "monthly_trend": monthly_trend,
-    "subcategory_trend": subcategory_trend,
-    "subcategory_pivot": subcategory_pivot,
-    "subcategory_mix": subcategory_mix,
-    "subcategory_mix_fill_zero": subcategory_mix_fill_zero,
-    "category_monthly_trend": category_monthly_trend,
-    "approx_monthly_active_customers": approx_monthly_active_customers,
-    "weekly_promotion_share": weekly_promotion_share,
-    "subcategory_weekly_promotion_share": subcategory_weekly_promotion_share,
-    "promotion_conversion": promotion_conversion,
-    "promotion_conversion_ratio": promotion_conversion_ratio,
-    "promotion_followup_customers": promotion_followup_customers,
-    "promotion_code_summary": promotion_code_summary,
-    "cohort_retained_customers": cohort_retained_customers,
-    "cohort_retention_curve": cohort_retention_curve,
-    "cohort_retention_matrix": cohort_retention_matrix,
-    "cohort_retention_heatmap": cohort_retention_heatmap,
-    "cohort_retention_two_years": cohort_retention_two_years,
-    "cohort_retention_heatmap_two_years": cohort_retention_heatmap_two_years,
-    "cohort_retention_by_subcategory": cohort_retention_by_subcategory,
-    "new_and_returning_customers": new_and_returning_customers,
-    "monthly_customer_churn": monthly_customer_churn,
-    "new_customers_by_first_category": new_customers_by_first_category,
-    "cohort_revenue_curve": cohort_revenue_curve,
-    "customer_profile": customer_profile,
-    "customer_yoy_spend": customer_yoy_spend,
-    "customer_monthly_summary": customer_monthly_summary,
-    "rfm_metrics": rfm_metrics,
-    "rfm_percent_ranks": rfm_percent_ranks,
-    "rfm_scores": rfm_scores,
-    "rfm_segments": rfm_segments,
-    "rfm_segment_counts": rfm_segment_counts,
-    "rfm_offer_assignment": rfm_offer_assignment,
-    "approx_rfm_segments": approx_rfm_segments,
-    "customer_segment_migration": customer_segment_migration,
-    "stream_monthly_activity": stream_monthly_activity,
-    "stream_distinct_transactions": stream_distinct_transactions,
-    "stream_weekly_promotion_share": stream_weekly_promotion_share,
-    "stream_customer_state_upsert": stream_customer_state_upsert,
-    "stream_hourly_failures": stream_hourly_failures,
-}
-
+Job = Callable[..., DataFrame]
+JOBS: dict[str, Job] = {}
 # Reference SQL (DuckDB, over the stored tables as views) per job that has one.
-REFERENCE_SQL: dict[str, str] = {
-    "load_transactions": extracts.LOAD_TRANSACTIONS_SQL,
-    "table_extract": extracts.TABLE_EXTRACT_SQL,
-    "scenario_label_values": extracts.SCENARIO_LABEL_VALUES_SQL,
-    "non_payment_january_transactions": extracts.NON_PAYMENT_JANUARY_TRANSACTIONS_SQL,
-    "android_january_transactions": extracts.ANDROID_JANUARY_TRANSACTIONS_SQL,
-    "ios_cohort_followup_transactions": extracts.IOS_COHORT_FOLLOWUP_TRANSACTIONS_SQL,
-    "dimension_key_check": quality.DIMENSION_KEY_CHECK_SQL,
-    "orphan_fact_keys": quality.ORPHAN_FACT_KEYS_SQL,
-    "repeated_fact_rows": quality.REPEATED_FACT_ROWS_SQL,
-    "conflicting_transaction_ids": quality.CONFLICTING_TRANSACTION_IDS_SQL,
-    "late_rows_report": quality.LATE_ROWS_REPORT_SQL,
-    "customer_spend": kpis.CUSTOMER_SPEND_SQL,
-    "monthly_activity": kpis.MONTHLY_ACTIVITY_SQL,
-    "monthly_share_of_year": kpis.MONTHLY_SHARE_OF_YEAR_SQL,
-    "monthly_share_distinct_customers": kpis.MONTHLY_SHARE_DISTINCT_CUSTOMERS_SQL,
-    "transaction_type_share": kpis.TRANSACTION_TYPE_SHARE_SQL,
-    "transaction_type_share_known_total": kpis.TRANSACTION_TYPE_SHARE_KNOWN_TOTAL_SQL,
-    "category_monthly_amount_share": kpis.CATEGORY_MONTHLY_AMOUNT_SHARE_SQL,
-    "top_failure_months": kpis.TOP_FAILURE_MONTHS_SQL,
-    "top_spenders_by_month": kpis.TOP_SPENDERS_BY_MONTH_SQL,
-    "top_spenders_by_month_all_categories": kpis.TOP_SPENDERS_BY_MONTH_ALL_CATEGORIES_SQL,
-    "yoy_active_customers": kpis.YOY_ACTIVE_CUSTOMERS_SQL,
-    "yoy_active_customers_growth": kpis.YOY_ACTIVE_CUSTOMERS_GROWTH_SQL,
-    "payment_method_share": kpis.PAYMENT_METHOD_SHARE_SQL,
-    "platform_monthly_share": kpis.PLATFORM_MONTHLY_SHARE_SQL,
-    "monthly_failure_rate_by_platform": kpis.MONTHLY_FAILURE_RATE_BY_PLATFORM_SQL,
-    "status_breakdown_by_month": kpis.STATUS_BREAKDOWN_BY_MONTH_SQL,
-    "failed_payment_recovery": kpis.FAILED_PAYMENT_RECOVERY_SQL,
-    "daily_transaction_counts": kpis.DAILY_TRANSACTION_COUNTS_SQL,
-    "top_customers_overall": kpis.TOP_CUSTOMERS_OVERALL_SQL,
-    "top_failure_reasons_by_category": kpis.TOP_FAILURE_REASONS_BY_CATEGORY_SQL,
-    "average_transaction_gap": gaps.AVERAGE_TRANSACTION_GAP_SQL,
-    "average_transaction_gap_successful": gaps.AVERAGE_TRANSACTION_GAP_SUCCESSFUL_SQL,
-    "average_transaction_gap_first_rows": gaps.AVERAGE_TRANSACTION_GAP_FIRST_ROWS_SQL,
-    "monthly_trend": trends.MONTHLY_TREND_SQL,
-    "subcategory_trend": trends.SUBCATEGORY_TREND_SQL,
-    "subcategory_pivot": trends.SUBCATEGORY_PIVOT_SQL,
-    "subcategory_mix": trends.SUBCATEGORY_MIX_SQL,
-    "subcategory_mix_fill_zero": trends.SUBCATEGORY_MIX_FILL_ZERO_SQL,
-    "category_monthly_trend": trends.CATEGORY_MONTHLY_TREND_SQL,
-    "weekly_promotion_share": promotions.WEEKLY_PROMOTION_SHARE_SQL,
-    "subcategory_weekly_promotion_share": promotions.SUBCATEGORY_WEEKLY_PROMOTION_SHARE_SQL,
-    "promotion_conversion": promotions.PROMOTION_CONVERSION_SQL,
-    "promotion_conversion_ratio": promotions.PROMOTION_CONVERSION_RATIO_SQL,
-    "promotion_followup_customers": promotions.PROMOTION_FOLLOWUP_CUSTOMERS_SQL,
-    "promotion_code_summary": promotions.PROMOTION_CODE_SUMMARY_SQL,
-    "cohort_retained_customers": cohorts.COHORT_RETAINED_CUSTOMERS_SQL,
-    "cohort_retention_curve": cohorts.COHORT_RETENTION_CURVE_SQL,
-    "cohort_retention_matrix": cohorts.COHORT_RETENTION_MATRIX_SQL,
-    "cohort_retention_heatmap": cohorts.COHORT_RETENTION_HEATMAP_SQL,
-    "cohort_retention_two_years": cohorts.COHORT_RETENTION_TWO_YEARS_SQL,
-    "cohort_retention_heatmap_two_years": cohorts.COHORT_RETENTION_HEATMAP_TWO_YEARS_SQL,
-    "cohort_retention_by_subcategory": cohorts.COHORT_RETENTION_BY_SUBCATEGORY_SQL,
-    "new_and_returning_customers": cohorts.NEW_AND_RETURNING_CUSTOMERS_SQL,
-    "monthly_customer_churn": cohorts.MONTHLY_CUSTOMER_CHURN_SQL,
-    "new_customers_by_first_category": cohorts.NEW_CUSTOMERS_BY_FIRST_CATEGORY_SQL,
-    "cohort_revenue_curve": cohorts.COHORT_REVENUE_CURVE_SQL,
-    "customer_profile": customers.CUSTOMER_PROFILE_SQL,
-    "customer_yoy_spend": customers.CUSTOMER_YOY_SPEND_SQL,
-    "customer_monthly_summary": customers.CUSTOMER_MONTHLY_SUMMARY_SQL,
-    "rfm_metrics": rfm.RFM_METRICS_SQL,
-    "rfm_percent_ranks": rfm.RFM_PERCENT_RANKS_SQL,
-    "rfm_scores": rfm.RFM_SCORES_SQL,
-    "rfm_segments": rfm.RFM_SEGMENTS_SQL,
-    "rfm_segment_counts": rfm.RFM_SEGMENT_COUNTS_SQL,
-    "customer_segment_migration": rfm.CUSTOMER_SEGMENT_MIGRATION_SQL,
-    "stream_monthly_activity": streaming.STREAM_MONTHLY_ACTIVITY_SQL,
-    "stream_distinct_transactions": streaming.STREAM_DISTINCT_TRANSACTIONS_SQL,
-    "stream_weekly_promotion_share": streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL,
-    "stream_customer_state_upsert": streaming.STREAM_CUSTOMER_STATE_UPSERT_SQL,
-    "stream_hourly_failures": streaming.STREAM_HOURLY_FAILURES_SQL,
-}
+REFERENCE_SQL: dict[str, str] = {}
+
+
+def register(name: str, job: Job, sql: str | None = None) -> Job:
+    JOBS[name] = job
+    if sql:
+        REFERENCE_SQL[name] = sql
+    return job
+
+
+def on_star(plan: Job, sql: str | None = None) -> Job:
+    """The job that applies ``plan`` to the star of a folder."""
+    @wraps(plan)
+    def job(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        return plan(load_star(spark, folder), **parameters)
+
+    return register(plan.__name__, job, sql)
+
+
+load_transactions = on_star(extracts.load_transactions, extracts.LOAD_TRANSACTIONS_SQL)
+table_extract = on_star(extracts.table_extract, extracts.TABLE_EXTRACT_SQL)
+scenario_label_values = on_star(extracts.scenario_label_values, extracts.SCENARIO_LABEL_VALUES_SQL)
+non_payment_january_transactions = on_star(extracts.non_payment_january_transactions, extracts.NON_PAYMENT_JANUARY_TRANSACTIONS_SQL)
+android_january_transactions = on_star(extracts.android_january_transactions, extracts.ANDROID_JANUARY_TRANSACTIONS_SQL)
+ios_cohort_followup_transactions = on_star(extracts.ios_cohort_followup_transactions, extracts.IOS_COHORT_FOLLOWUP_TRANSACTIONS_SQL)
+dimension_key_check = on_star(quality.dimension_key_check, quality.DIMENSION_KEY_CHECK_SQL)
+orphan_fact_keys = on_star(quality.orphan_fact_keys, quality.ORPHAN_FACT_KEYS_SQL)
+repeated_fact_rows = on_star(quality.repeated_fact_rows, quality.REPEATED_FACT_ROWS_SQL)
+conflicting_transaction_ids = on_star(quality.conflicting_transaction_ids, quality.CONFLICTING_TRANSACTION_IDS_SQL)
+late_rows_report = on_star(quality.late_rows_report, quality.LATE_ROWS_REPORT_SQL)
+customer_spend = on_star(kpis.customer_spend, kpis.CUSTOMER_SPEND_SQL)
+monthly_activity = on_star(kpis.monthly_activity, kpis.MONTHLY_ACTIVITY_SQL)
+monthly_share_of_year = on_star(kpis.monthly_share_of_year, kpis.MONTHLY_SHARE_OF_YEAR_SQL)
+monthly_share_distinct_customers = on_star(kpis.monthly_share_distinct_customers, kpis.MONTHLY_SHARE_DISTINCT_CUSTOMERS_SQL)
+transaction_type_share = on_star(kpis.transaction_type_share, kpis.TRANSACTION_TYPE_SHARE_SQL)
+transaction_type_share_known_total = on_star(kpis.transaction_type_share_known_total, kpis.TRANSACTION_TYPE_SHARE_KNOWN_TOTAL_SQL)
+category_monthly_amount_share = on_star(kpis.category_monthly_amount_share, kpis.CATEGORY_MONTHLY_AMOUNT_SHARE_SQL)
+top_failure_months = on_star(kpis.top_failure_months, kpis.TOP_FAILURE_MONTHS_SQL)
+top_spenders_by_month = on_star(kpis.top_spenders_by_month, kpis.TOP_SPENDERS_BY_MONTH_SQL)
+top_spenders_by_month_all_categories = on_star(kpis.top_spenders_by_month_all_categories, kpis.TOP_SPENDERS_BY_MONTH_ALL_CATEGORIES_SQL)
+yoy_active_customers = on_star(kpis.yoy_active_customers, kpis.YOY_ACTIVE_CUSTOMERS_SQL)
+yoy_active_customers_growth = on_star(kpis.yoy_active_customers_growth, kpis.YOY_ACTIVE_CUSTOMERS_GROWTH_SQL)
+payment_method_share = on_star(kpis.payment_method_share, kpis.PAYMENT_METHOD_SHARE_SQL)
+platform_monthly_share = on_star(kpis.platform_monthly_share, kpis.PLATFORM_MONTHLY_SHARE_SQL)
+monthly_failure_rate_by_platform = on_star(kpis.monthly_failure_rate_by_platform, kpis.MONTHLY_FAILURE_RATE_BY_PLATFORM_SQL)
+failed_payment_recovery = on_star(kpis.failed_payment_recovery, kpis.FAILED_PAYMENT_RECOVERY_SQL)
+status_breakdown_by_month = on_star(kpis.status_breakdown_by_month, kpis.STATUS_BREAKDOWN_BY_MONTH_SQL)
+daily_transaction_counts = on_star(kpis.daily_transaction_counts, kpis.DAILY_TRANSACTION_COUNTS_SQL)
+top_customers_overall = on_star(kpis.top_customers_overall, kpis.TOP_CUSTOMERS_OVERALL_SQL)
+top_failure_reasons_by_category = on_star(kpis.top_failure_reasons_by_category, kpis.TOP_FAILURE_REASONS_BY_CATEGORY_SQL)
+average_transaction_gap = on_star(gaps.average_transaction_gap, gaps.AVERAGE_TRANSACTION_GAP_SQL)
+average_transaction_gap_successful = on_star(gaps.average_transaction_gap_successful, gaps.AVERAGE_TRANSACTION_GAP_SUCCESSFUL_SQL)
+average_transaction_gap_first_rows = on_star(gaps.average_transaction_gap_first_rows, gaps.AVERAGE_TRANSACTION_GAP_FIRST_ROWS_SQL)
+approx_gap_quantiles = on_star(gaps.approx_gap_quantiles)
+monthly_trend = on_star(trends.monthly_trend, trends.MONTHLY_TREND_SQL)
+subcategory_trend = on_star(trends.subcategory_trend, trends.SUBCATEGORY_TREND_SQL)
+subcategory_pivot = on_star(trends.subcategory_pivot, trends.SUBCATEGORY_PIVOT_SQL)
+subcategory_mix = on_star(trends.subcategory_mix, trends.SUBCATEGORY_MIX_SQL)
+subcategory_mix_fill_zero = on_star(trends.subcategory_mix_fill_zero, trends.SUBCATEGORY_MIX_FILL_ZERO_SQL)
+category_monthly_trend = on_star(trends.category_monthly_trend, trends.CATEGORY_MONTHLY_TREND_SQL)
+approx_monthly_active_customers = on_star(trends.approx_monthly_active_customers)
+weekly_promotion_share = on_star(promotions.weekly_promotion_share, promotions.WEEKLY_PROMOTION_SHARE_SQL)
+subcategory_weekly_promotion_share = on_star(promotions.subcategory_weekly_promotion_share, promotions.SUBCATEGORY_WEEKLY_PROMOTION_SHARE_SQL)
+promotion_conversion = on_star(promotions.promotion_conversion, promotions.PROMOTION_CONVERSION_SQL)
+promotion_conversion_ratio = on_star(promotions.promotion_conversion_ratio, promotions.PROMOTION_CONVERSION_RATIO_SQL)
+promotion_followup_customers = on_star(promotions.promotion_followup_customers, promotions.PROMOTION_FOLLOWUP_CUSTOMERS_SQL)
+promotion_code_summary = on_star(promotions.promotion_code_summary, promotions.PROMOTION_CODE_SUMMARY_SQL)
+cohort_retained_customers = on_star(cohorts.cohort_retained_customers, cohorts.COHORT_RETAINED_CUSTOMERS_SQL)
+cohort_retention_curve = on_star(cohorts.cohort_retention_curve, cohorts.COHORT_RETENTION_CURVE_SQL)
+cohort_retention_matrix = on_star(cohorts.cohort_retention_matrix, cohorts.COHORT_RETENTION_MATRIX_SQL)
+cohort_retention_heatmap = on_star(cohorts.cohort_retention_heatmap, cohorts.COHORT_RETENTION_HEATMAP_SQL)
+cohort_retention_two_years = on_star(cohorts.cohort_retention_two_years, cohorts.COHORT_RETENTION_TWO_YEARS_SQL)
+cohort_retention_heatmap_two_years = on_star(cohorts.cohort_retention_heatmap_two_years, cohorts.COHORT_RETENTION_HEATMAP_TWO_YEARS_SQL)
+cohort_retention_by_subcategory = on_star(cohorts.cohort_retention_by_subcategory, cohorts.COHORT_RETENTION_BY_SUBCATEGORY_SQL)
+new_and_returning_customers = on_star(cohorts.new_and_returning_customers, cohorts.NEW_AND_RETURNING_CUSTOMERS_SQL)
+monthly_customer_churn = on_star(cohorts.monthly_customer_churn, cohorts.MONTHLY_CUSTOMER_CHURN_SQL)
+new_customers_by_first_category = on_star(cohorts.new_customers_by_first_category, cohorts.NEW_CUSTOMERS_BY_FIRST_CATEGORY_SQL)
+cohort_revenue_curve = on_star(cohorts.cohort_revenue_curve, cohorts.COHORT_REVENUE_CURVE_SQL)
+customer_profile = on_star(customers.customer_profile, customers.CUSTOMER_PROFILE_SQL)
+customer_yoy_spend = on_star(customers.customer_yoy_spend, customers.CUSTOMER_YOY_SPEND_SQL)
+customer_monthly_summary = on_star(customers.customer_monthly_summary, customers.CUSTOMER_MONTHLY_SUMMARY_SQL)
+rfm_metrics = on_star(rfm.rfm_metrics, rfm.RFM_METRICS_SQL)
+rfm_percent_ranks = on_star(rfm.rfm_percent_ranks, rfm.RFM_PERCENT_RANKS_SQL)
+rfm_scores = on_star(rfm.rfm_scores, rfm.RFM_SCORES_SQL)
+rfm_segments = on_star(rfm.rfm_segments, rfm.RFM_SEGMENTS_SQL)
+rfm_segment_counts = on_star(rfm.rfm_segment_counts, rfm.RFM_SEGMENT_COUNTS_SQL)
+rfm_offer_assignment = on_star(rfm.rfm_offer_assignment)
+approx_rfm_segments = on_star(rfm.approx_rfm_segments)
+customer_segment_migration = on_star(rfm.customer_segment_migration, rfm.CUSTOMER_SEGMENT_MIGRATION_SQL)
+labelled_transactions = on_star(activity.labelled_transactions, activity.LABELLED_TRANSACTIONS_SQL)
+activity_cube = on_star(activity.activity_cube, activity.ACTIVITY_CUBE_SQL)
+subcategory_affinity = on_star(activity.subcategory_affinity, activity.SUBCATEGORY_AFFINITY_SQL)
+promotion_acquired_customers = on_star(retention.promotion_acquired_customers, retention.PROMOTION_ACQUIRED_CUSTOMERS_SQL)
+customer_churn_scores = on_star(retention.customer_churn_scores)
+stream_monthly_activity = register("stream_monthly_activity", streaming.run_stream_monthly_activity, streaming.STREAM_MONTHLY_ACTIVITY_SQL)
+stream_distinct_transactions = register("stream_distinct_transactions", streaming.run_stream_distinct_transactions, streaming.STREAM_DISTINCT_TRANSACTIONS_SQL)
+stream_weekly_promotion_share = register("stream_weekly_promotion_share", streaming.run_stream_weekly_promotion_share, streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL)
+stream_customer_state_upsert = register("stream_customer_state_upsert", streaming.run_stream_customer_state_upsert, streaming.STREAM_CUSTOMER_STATE_UPSERT_SQL)
+stream_hourly_failures = register("stream_hourly_failures", streaming.run_stream_hourly_failures, streaming.STREAM_HOURLY_FAILURES_SQL)

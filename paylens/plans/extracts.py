@@ -81,11 +81,13 @@ def android_january_transactions(star: Star, platform: str = "android", month: i
     """One month's transactions on one platform over several years, after
     removing rows repeated in all nine columns; with method and platform
     labels. An unknown channel gives a NULL method."""
-    facts = star.facts(years)
+    platforms = star.platform.where(label_is("payment_platform", platform))
     # Month and platform depend only on fact columns, so filtering before
-    # the de-duplication returns the same rows and shuffles far fewer.
-    rows = _platform_month(star, facts, platform, month).dropDuplicates(FACT_COLUMNS)
-    return (rows.join(star.channel, "payment_channel_id", "left")
+    # the de-duplication returns the same rows and shuffles far fewer. Labels
+    # come last, which keeps the de-duplication a hash aggregate.
+    rows = (star.facts(years).where(month_of() == month)
+            .join(platforms, "platform_id", "left_semi").dropDuplicates(FACT_COLUMNS))
+    return (rows.join(platforms, "platform_id").join(star.channel, "payment_channel_id", "left")
                 .select(*EXTRACT_COLUMNS))
 
 

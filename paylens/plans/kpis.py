@@ -136,13 +136,14 @@ def transaction_type_share(star: Star, year: int = 2019, months: tuple[int, ...]
     transactions with a known scenario.
     """
     period = star.fact(year).where(month_of().isin(list(months)) & is_success())
-    types = canonical_labels(star.scenario, "scenario_id", ["transaction_type"])
-    known = period.join(types, "scenario_id")
-    counts = known.groupBy("transaction_type").agg(
-        F.count("transaction_id").alias("number_trans"))
-    total = (known if known_total else period).agg(
-        F.count("transaction_id").alias("total_trans"))
-    return (counts.crossJoin(F.broadcast(total))
+    types = canonical_labels(star.scenario, "scenario_id", ["transaction_type"]).withColumn("_known", F.lit(True))
+    counts = (period.join(types, "scenario_id", "left").groupBy("_known", "transaction_type")
+              .agg(F.count("transaction_id").alias("number_trans")))
+    if known_total:
+        counts = counts.where("_known")
+    # One row per type: a window over all of them is cheap and spares a second scan.
+    return (counts.withColumn("total_trans", F.sum("number_trans").over(Window.partitionBy()))
+            .where("_known").drop("_known")
             .withColumn("percentage", percent_text("number_trans", "total_trans"))
             .orderBy(F.col("number_trans").desc()))
 

@@ -61,9 +61,9 @@ def orphan_fact_keys(star: Star) -> DataFrame:
     """Per yearly table and lookup id column: all rows, rows with a NULL id,
     rows whose id the lookup lacks and the number of such ids.
 
-    The four id columns are unpivoted into (key_column, id) pairs, matched to
-    all lookup keys in one broadcast join and counted per distinct id first,
-    so the shuffle carries one row per id and not per fact row.
+    Facts are counted per combination of the four ids first. Only these few
+    combinations are unpivoted into (key_column, id) pairs and matched to the
+    lookup keys.
     """
     key_columns = list(LOOKUP_KEYS.values())
     known = reduce(DataFrame.unionByName, [
@@ -72,14 +72,15 @@ def orphan_fact_keys(star: Star) -> DataFrame:
                                  F.lit(True).alias("known")).distinct()
         for name, key in LOOKUP_KEYS.items()])
     facts = star.facts(columns=key_columns, with_source_year=True)
-    pairs = facts.select(
-        "source_year",
+    combined = facts.groupBy("source_year", *key_columns).agg(F.count(F.lit(1)).alias("n"))
+    pairs = combined.select(
+        "source_year", "n",
         F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"),
                                      F.col(k).cast("bigint").alias("id"))
                             for k in key_columns])).alias("p")
-    ).select("source_year", "p.key_column", "p.id")
+    ).select("source_year", "n", "p.key_column", "p.id")
     per_id = (pairs.groupBy("source_year", "key_column", "id")
-              .agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.sum("n").alias("n"))
               .join(known, ["key_column", "id"], "left"))
     unknown = F.col("id").isNotNull() & F.col("known").isNull()
     counted = (per_id.groupBy("source_year", "key_column")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paylens.functions.columns import (
     exact_sum,
     is_success,
+    label_is,
     label_key,
     month_of,
     normalise_label,
@@ -50,8 +51,9 @@ _BILLING_ROWS_SQL = f"""f AS (
   SELECT transaction_id, transaction_time, scenario_id, status_id FROM fact_transaction_2019
   UNION SELECT transaction_id, transaction_time, scenario_id, status_id FROM fact_transaction_2020),
 b AS (SELECT f.*, s.sub_category, {key('s.sub_category')} AS sk FROM f
-      JOIN dim_scenario s ON s.scenario_id = f.scenario_id
-      WHERE f.status_id = 1 AND {key('s.category')} = 'billing')"""
+      JOIN (SELECT scenario_id, min(sub_category) OVER (PARTITION BY {key('sub_category')}) AS sub_category
+            FROM dim_scenario WHERE {key('category')} = 'billing') s ON s.scenario_id = f.scenario_id
+      WHERE f.status_id = 1)"""
 
 MONTHLY_TREND_SQL = f"""
 WITH {_BILLING_ROWS_SQL}
@@ -62,7 +64,8 @@ SELECT CAST(year(transaction_time) AS INTEGER) AS year, CAST(month(transaction_t
 
 def _sub_category_counts(star: Star, category: str, years: Sequence[int]) -> DataFrame:
     rows = _successful_category_rows(star, category, years)
-    labels = canonical_labels(star.scenario, "scenario_id", ["sub_category"])
+    # Spellings used in other categories only are not shown.
+    labels = canonical_labels(star.scenario.where(label_is("category", category)), "scenario_id", ["sub_category"])
     return (rows.join(labels, "scenario_id")
             .groupBy(year_of().alias("year"), month_of().alias("month"), "sub_category")
             .agg(F.count("transaction_id").alias("number_trans")))
