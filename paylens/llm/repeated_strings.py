@@ -139,6 +139,8 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
                   .mapInPandas(open_groups, "doc long, first int, kin int, print long, known boolean")
                   .selectExpr("doc", "first", "known", "count(*) OVER (PARTITION BY print, kin) AS copies")
                   .where("copies > 1 AND NOT known").select("doc", "first", F.lit(1).alias("positions")))
+        # Saved first, so that the shuffled texts are gone before the next step moves texts again.
+        single = scratch.save(single, "single")
         return pinned(runs.union(single).groupBy("doc").agg(
             F.collect_list("first").alias("firsts"), F.collect_list("positions").alias("runs")))
 
