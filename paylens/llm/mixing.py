@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import read_table
+from paylens.llm.storage import pinned, read_table
 
 POOLED = "(other)"
 
@@ -90,7 +90,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
     """
     names = list(mixture.powers)
     sizes = docs.select(*names, tokens.cast("long").alias("n_tokens"))
-    cells = sizes.groupBy(names).agg(F.sum("n_tokens").alias("n_tokens"))
+    # One small row per combination of labels, kept so that texts are measured once.
+    cells = pinned(sizes.groupBy(names).agg(F.sum("n_tokens").alias("n_tokens")))
     labels = {}
     for name in names:
         largest = (cells.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("n_tokens").alias("n"))
