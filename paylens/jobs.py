@@ -107,7 +107,7 @@ rfm_percent_ranks = on_star(rfm.rfm_percent_ranks, rfm.RFM_PERCENT_RANKS_SQL)
 rfm_scores = on_star(rfm.rfm_scores, rfm.RFM_SCORES_SQL)
 rfm_segments = on_star(rfm.rfm_segments, rfm.RFM_SEGMENTS_SQL)
 rfm_segment_counts = on_star(rfm.rfm_segment_counts, rfm.RFM_SEGMENT_COUNTS_SQL)
-rfm_offer_assignment = on_star(rfm.rfm_offer_assignment)
+rfm_offer_assignment = on_star(rfm.rfm_offer_assignment, rfm.RFM_OFFER_ASSIGNMENT_SQL)
 approx_rfm_segments = on_star(rfm.approx_rfm_segments)
 customer_segment_migration = on_star(rfm.customer_segment_migration, rfm.CUSTOMER_SEGMENT_MIGRATION_SQL)
 labelled_transactions = on_star(activity.labelled_transactions, activity.LABELLED_TRANSACTIONS_SQL)

@@ -75,14 +75,30 @@ def monthly_share_of_year(star: Star, year: int = 2019) -> DataFrame:
     customers, so that share can pass 100%; see
     :func:`monthly_share_distinct_customers` for the like-for-like version.
     """
-    facts = star.fact(year)
-    monthly = (successful_by_description(facts, star.status)
-               .groupBy(month_of().alias("month"))
-               .agg(F.count("transaction_id").alias("number_trans"),
-                    F.count("customer_id").alias("number_cus")))
-    totals = facts.agg(F.count("transaction_id").alias("_trans"),
-                       F.count_distinct("customer_id").alias("_customers"))
-    return (monthly.crossJoin(F.broadcast(totals))
+    success = (keys_with_label(star.status, "status_id", "status_description", "Success")
+               .distinct().withColumn("_success", F.lit(True)))
+    rows = star.fact(year).join(success, "status_id", "left")
+    return _shares_of_year(rows.groupBy("customer_id", month_of().alias("month")).agg(
+        F.count(F.when(F.col("_success"), F.col("transaction_id"))).alias("number_trans"),
+        F.count(F.when(F.col("_success"), F.col("customer_id"))).alias("number_cus"),
+        F.count("transaction_id").alias("_trans")))
+
+
+def _shares_of_year(active: DataFrame) -> DataFrame:
+    """Monthly counts and their shares of the year's ``_trans`` and distinct
+    customers, from one row per customer and active month.
+
+    The year's totals come from the same rows, so the facts are read once.
+    """
+    first = F.row_number().over(Window.partitionBy("customer_id").orderBy("month")) == 1
+    monthly = (active.withColumn("_first", first & F.col("customer_id").isNotNull())
+               .groupBy("month")
+               .agg(F.sum("number_trans").alias("number_trans"), F.sum("number_cus").alias("number_cus"),
+                    F.sum("_trans").alias("_trans"), F.count_if("_first").alias("_customers")))
+    # Twelve rows at most.
+    year = Window.partitionBy()
+    return (monthly.withColumns({c: F.sum(c).over(year) for c in ("_trans", "_customers")})
+            .where("number_trans > 0")
             .select("month", "number_trans", "number_cus",
                     percent_text("number_trans", "_trans").alias("percentage_trans"),
                     percent_text("number_cus", "_customers").alias("percentage_customer")))
@@ -105,15 +121,10 @@ def monthly_share_distinct_customers(star: Star, year: int = 2019) -> DataFrame:
     """Each month's successful transactions and distinct successful
     customers over the year's successful totals."""
     rows = successful_by_description(star.fact(year), star.status)
-    monthly = (rows.groupBy(month_of().alias("month"))
-               .agg(F.count("transaction_id").alias("number_trans"),
-                    F.count_distinct("customer_id").alias("number_cus")))
-    totals = rows.agg(F.count("transaction_id").alias("_trans"),
-                      F.count_distinct("customer_id").alias("_customers"))
-    return (monthly.crossJoin(F.broadcast(totals))
-            .select("month", "number_trans", "number_cus",
-                    percent_text("number_trans", "_trans").alias("percentage_trans"),
-                    percent_text("number_cus", "_customers").alias("percentage_customer")))
+    return _shares_of_year(
+        rows.groupBy("customer_id", month_of().alias("month"))
+        .agg(F.count("transaction_id").alias("number_trans"))
+        .withColumns({"number_cus": F.col("customer_id").isNotNull().cast("int"), "_trans": F.col("number_trans")}))
 
 
 MONTHLY_SHARE_DISTINCT_CUSTOMERS_SQL = f"""

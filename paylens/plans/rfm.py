@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import as_date, is_success, percent_text
+from paylens.functions.columns import as_date, is_success, label_key, percent_text
 from paylens.functions.sql_text import key, pct
 from paylens.operators.lookup import keys_with_label
 from paylens.operators.ranking import (
@@ -45,20 +45,6 @@ SEGMENT_RULES = [
     ("Potential Loyalist", (1, 2), (2, 3), (2, 3, 4)),
 ]
 
-# Offer sent to each segment's customers: keep the best engaged, win back
-# the lapsing, nurture the new.
-SEGMENT_OFFERS = {
-    "Best customers": ("VIP_CASHBACK", "Priority support and cashback on every bill"),
-    "Loyal customers": ("LOYALTY_POINTS", "Double loyalty points on bill payments"),
-    "Big Spender": ("PREMIUM_BUNDLE", "Discounted premium bill bundle"),
-    "Potential Loyalist": ("AUTO_DEBIT_BONUS", "Bonus for setting up auto-debit"),
-    "New customers": ("WELCOME_SERIES", "Welcome voucher for the next three bills"),
-    "Almost lost": ("REMINDER_DISCOUNT", "Time-limited discount on the next bill"),
-    "Hibernating": ("REACTIVATION", "Reactivation voucher"),
-    "Lost Customers": ("WIN_BACK", "Win-back cashback on the first payment"),
-    "Lost Bad Customers": ("SURVEY_VOUCHER", "Small voucher for a feedback survey"),
-}
-
 
 def rfm_metrics(star: Star, category: str = "Billing", years: Sequence[int] = (2019, 2020),
                 as_of: str | datetime.date = AS_OF) -> DataFrame:
@@ -227,13 +213,23 @@ SELECT label, count(customer_id) AS number_of_customers FROM l GROUP BY 1 ORDER
 def rfm_offer_assignment(star: Star, category: str = "Billing",
                          years: Sequence[int] = (2019, 2020),
                          as_of: str | datetime.date = AS_OF) -> DataFrame:
-    """Each RFM customer with their segment and the offer meant for it."""
+    """Each RFM customer with their segment and the offers meant for it.
+
+    A segment with several offers gives its customers one row for each, and
+    one without an offer a single row with NULL. Segment names compare without
+    case and trailing spaces; offers for no known segment are not used.
+    """
     segments = rfm_segments(star, category, years, as_of)
-    offers = star.spark.createDataFrame(
-        [(label, code, text) for label, (code, text) in SEGMENT_OFFERS.items()],
-        "label string, offer_code string, offer_description string")
-    return segments.join(F.broadcast(offers), "label", "left").select(
-        "customer_id", "score", "label", "offer_code", "offer_description")
+    offers = star.segment_offers.withColumn("_segment", label_key("segment"))
+    return (segments.join(offers, label_key("label") == F.col("_segment"), "left")
+            .select("customer_id", "score", "label", "offer_id", "offer"))
+
+
+RFM_OFFER_ASSIGNMENT_SQL = f"""WITH {_RFM_SCORES_CTE},
+l AS (SELECT customer_id, score, {_LABEL_SQL} AS label FROM sc)
+SELECT customer_id, score, label, offer_id, offer
+FROM l LEFT JOIN dim_segment_offer o ON {key('o.segment')} = {key('l.label')}
+"""
 
 
 NO_ACTIVITY = "No activity"

@@ -63,6 +63,14 @@ LOOKUP_KEYS = {
     "dim_payment_channel": "payment_channel_id",
 }
 
+# Optional: what the customers of a segment are offered.
+OFFER_TABLE = "dim_segment_offer"
+OFFER_SCHEMA = StructType([
+    StructField("offer_id", LongType()),
+    StructField("segment", StringType()),
+    StructField("offer", StringType()),
+])
+
 DEFAULT_YEARS = (2019, 2020)
 
 
@@ -124,8 +132,9 @@ class Star:
         spark = next(iter(facts.values())).sparkSession
         fact_frames = {int(y): df.select(*FACT_COLUMNS) for y, df in facts.items()}
         lookup_frames = {
-            name: lookups[name].select(*LOOKUP_SCHEMAS[name].fieldNames())
-            for name in LOOKUP_SCHEMAS
+            name: lookups[name].select(*schema.fieldNames())
+            for name, schema in {**LOOKUP_SCHEMAS, OFFER_TABLE: OFFER_SCHEMA}.items()
+            if name in lookups or name != OFFER_TABLE
         }
         return cls(spark, fact_frames, lookup_frames, sorted(fact_frames))
 
@@ -164,10 +173,11 @@ class Star:
 
     def lookup(self, name: str) -> DataFrame:
         if name not in self._lookups:
-            if self.folder is None or name not in LOOKUP_SCHEMAS:
+            schema = {**LOOKUP_SCHEMAS, OFFER_TABLE: OFFER_SCHEMA}.get(name)
+            if self.folder is None or schema is None:
                 raise KeyError(f"unknown lookup {name}")
             self._lookups[name] = read_table(self.spark, f"{self.folder}/{name}.parquet",
-                                             LOOKUP_SCHEMAS[name], name)
+                                             schema, name)
         return self._lookups[name]
 
     @property
@@ -186,9 +196,13 @@ class Star:
     def channel(self) -> DataFrame:
         return self.lookup("dim_payment_channel")
 
+    @property
+    def segment_offers(self) -> DataFrame:
+        return self.lookup(OFFER_TABLE)
+
     def table(self, name: str) -> DataFrame:
         """Any star table by its stored name."""
-        if name in LOOKUP_SCHEMAS:
+        if name in LOOKUP_SCHEMAS or name == OFFER_TABLE:
             return self.lookup(name)
         for year in self.years:
             if name == fact_table_name(year):

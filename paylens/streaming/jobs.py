@@ -13,9 +13,9 @@ Results are written in one of three exactly-once ways:
   from the latest epoch;
 * the de-duplicated rows go to Spark's file sink, whose commit log makes
   appends exactly-once;
-* the per-customer table is merged batch by batch into versioned snapshots
-  ``<out>/version=<id>``: a batch reads the latest committed version, replaces the
-  customers it changed, and writes its own version, so replaying a batch
+* the per-customer and monthly tables are merged batch by batch into versioned
+  snapshots ``<out>/version=<id>``: a batch reads the latest committed version,
+  replaces the rows it changed, and writes its own version, so replaying a batch
   rewrites the same snapshot.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from paylens.functions.columns import (
@@ -120,8 +120,55 @@ def read_epoch_log(spark: SparkSession, out: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Snapshot versions whose write committed (their folder holds Spark's
+    ``_SUCCESS`` marker), found by listing the table folder. No data file is
+    opened, so the cost does not grow with the table."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(table)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith("version=")
+                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
+            found.append(int(name[len("version="):]))
+    return sorted(found)
+
+
+def merge_batch(spark: SparkSession, table: str, changed: DataFrame, schema: StructType,
+                keys: Sequence[str], epoch_id: int) -> None:
+    """Upsert the rows of ``changed`` into the snapshot table as version
+    ``epoch_id``, built from the latest earlier version."""
+    earlier = [v for v in _versions(spark, table) if v < epoch_id]
+    updated = changed.select(*schema.fieldNames())
+    if earlier:
+        previous = spark.read.schema(schema).parquet(f"{table}/version={earlier[-1]}")
+        updated = previous.join(updated, list(keys), "left_anti").unionByName(updated)
+    updated.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The current version of a snapshot table; it can be read between batches."""
+    versions = _versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
+
+
 # Jobs ----------------------------------------------------------------------
 
+MONTH_SCHEMA = StructType([
+    StructField("year", IntegerType()),
+    StructField("month", IntegerType()),
+    StructField("number_trans", LongType()),
+    StructField("number_cus", LongType()),
+])
+
+
 def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
                             years: Sequence[int] = DEFAULT_YEARS,
                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -129,7 +176,9 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
     calendar month, maintained from the stream.
 
     The state is one count per (year, month, customer), so distinct
-    customers stay exact whichever order rows arrive in.
+    customers stay exact whichever order rows arrive in. The monthly table at
+    ``out/months`` is brought up to date by every micro-batch, which reads
+    only the months that it changed.
     """
     status = lookup(spark, folder, "dim_status")
     success = status.where(label_is("status_description", "Success")).select("status_id")
@@ -137,12 +186,24 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
                .join(success, "status_id", "left_semi")
                .groupBy(year_of().alias("year"), month_of().alias("month"), "customer_id")
                .agg(F.count(F.lit(1)).alias("n")))
-    keys = ["year", "month", "customer_id"]
-    schema = run_to_epoch_log(changes, f"{out}/customer_months", f"{out}/checkpoint")
-    per_customer = read_epoch_log(spark, f"{out}/customer_months", keys, schema)
-    return (per_customer.groupBy("year", "month")
-            .agg(F.sum("n").cast("bigint").alias("number_trans"),
-                 F.count(F.lit(1)).alias("number_cus")))
+    log, months = f"{out}/customer_months", f"{out}/months"
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{log}/epoch={epoch_id}")
+        # One small row per calendar month.
+        touched = [r["year"] * 12 + r["month"] for r in batch.select("year", "month").distinct().collect()]
+        customers = read_epoch_log(spark, log, ["year", "month", "customer_id"], changes.schema)
+        monthly = (customers.where((F.col("year") * 12 + F.col("month")).isin(touched)).groupBy("year", "month")
+                   .agg(F.sum("n").alias("number_trans"), F.count(F.lit(1)).alias("number_cus")))
+        merge_batch(spark, months, monthly, MONTH_SCHEMA, ["year", "month"], epoch_id)
+
+    query = (changes.writeStream.outputMode("update")
+             .option("checkpointLocation", f"{out}/checkpoint")
+             .foreachBatch(update)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return read_snapshot(spark, months, MONTH_SCHEMA)
 
 
 STREAM_MONTHLY_ACTIVITY_SQL = f"""
@@ -226,46 +287,6 @@ CUSTOMER_STATE_SCHEMA = StructType.fromJson({
 })
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot versions whose write committed (their folder holds Spark's
-    ``_SUCCESS`` marker), found by listing the table folder. No data file is
-    opened, so the cost does not grow with the table."""
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(table)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if (status.isDirectory() and name.startswith("version=")
-                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
-            found.append(int(name[len("version="):]))
-    return sorted(found)
-
-
-def merge_customer_batch(spark: SparkSession, table: str, changed: DataFrame,
-                         epoch_id: int) -> None:
-    """Upsert ``changed`` customers into the snapshot table as version
-    ``epoch_id``, built from the latest earlier version."""
-    earlier = [v for v in _versions(spark, table) if v < epoch_id]
-    updated = changed.select(*CUSTOMER_STATE_SCHEMA.fieldNames())
-    if earlier:
-        previous = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(
-            f"{table}/version={earlier[-1]}")
-        updated = previous.join(updated, "customer_id", "left_anti").unionByName(updated)
-    updated.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
-
-
-def read_customer_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current snapshot of the customer table."""
-    versions = _versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], CUSTOMER_STATE_SCHEMA)
-    return spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(f"{table}/version={versions[-1]}")
-
-
 def stream_customer_state_upsert(spark: SparkSession, folder: str, out: str,
                                  years: Sequence[int] = DEFAULT_YEARS,
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -283,12 +304,12 @@ def stream_customer_state_upsert(spark: SparkSession, folder: str, out: str,
                     .alias("spent")))
     query = (changes.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(lambda batch, epoch_id: merge_customer_batch(
-                 spark, table, batch, epoch_id))
+             .foreachBatch(lambda batch, epoch_id: merge_batch(
+                 spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], epoch_id))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_customer_table(spark, table)
+    return read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA)
 
 
 STREAM_CUSTOMER_STATE_UPSERT_SQL = """

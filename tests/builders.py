@@ -40,7 +40,7 @@ def fact(transaction_id: int, customer_id: int, time: str, scenario_id: int | No
 
 def make_star(spark: SparkSession, rows_2019=(), rows_2020=(), scenarios=DEFAULT_SCENARIOS,
               statuses=DEFAULT_STATUSES, platforms=DEFAULT_PLATFORMS,
-              channels=DEFAULT_CHANNELS) -> Star:
+              channels=DEFAULT_CHANNELS, offers=None) -> Star:
     facts = {2019: spark.createDataFrame(list(rows_2019), FACT_SCHEMA),
              2020: spark.createDataFrame(list(rows_2020), FACT_SCHEMA)}
     lookups = {
@@ -50,6 +50,8 @@ def make_star(spark: SparkSession, rows_2019=(), rows_2020=(), scenarios=DEFAULT
         "dim_payment_channel": spark.createDataFrame(channels,
                                                      LOOKUP_SCHEMAS["dim_payment_channel"]),
     }
+    if offers is not None:
+        lookups["dim_segment_offer"] = offers
     return Star.from_frames(facts, lookups)
 
 

@@ -8,9 +8,9 @@ import math
 
 import duckdb
 
-from paylens.sources.star import LOOKUP_SCHEMAS
+from paylens.sources.star import LOOKUP_SCHEMAS, OFFER_TABLE
 
-TABLES = ["fact_transaction_2019", "fact_transaction_2020", *LOOKUP_SCHEMAS]
+TABLES = ["fact_transaction_2019", "fact_transaction_2020", *LOOKUP_SCHEMAS, OFFER_TABLE]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

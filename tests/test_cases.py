@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.columns import percent_text, sunday_week
 from paylens.plans import cohorts, extracts, gaps, kpis, promotions, rfm, trends
-from paylens.sources.star import load_star
+from paylens.sources.star import OFFER_SCHEMA
 from tests.builders import fact, make_star, rows
 
 
@@ -305,12 +305,25 @@ def test_null_status_is_neither_success_nor_failure(spark):
     assert rows(kpis.customer_spend(star)) == []
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_every_segment_customer_gets_the_offer_of_their_segment(spark, data_root, folder):
-    star = load_star(spark, f"{data_root}/{folder}")
-    segments = {r[0]: (r[1], r[2]) for r in rows(rfm.rfm_segments(star))}
-    offers = rows(rfm.rfm_offer_assignment(star))
-    assert len(offers) == len(segments)
-    for customer, score, label, code, text in offers:
-        assert segments[customer] == (score, label)
-        assert (code, text) == rfm.SEGMENT_OFFERS[label]
+def test_customers_get_every_offer_of_their_segment(spark):
+    offers = spark.createDataFrame(
+        [(1, "BEST customers ", "Cashback"), (2, "Best customers", "Support"), (3, None, "Draw"), (4, "Staff", "Free")],
+        OFFER_SCHEMA)
+    star = make_star(
+        spark,
+        rows_2020=[fact(1, 1, "2020-01-01 10:00:00", scenario_id=3, charged_amount=1),
+                   *(fact(i, 2, "2020-12-01 10:00:00", scenario_id=3, charged_amount=9) for i in (2, 3))],
+        offers=offers)
+    assert sorted(rows(rfm.rfm_offer_assignment(star))) == [
+        (1, "444", "Lost Bad Customers", None, None),
+        (2, "111", "Best customers", 1, "Cashback"), (2, "111", "Best customers", 2, "Support")]
+
+
+def test_shares_count_each_customer_once_a_year(spark):
+    star = make_star(spark, rows_2019=[
+        fact(1, 1, "2019-01-05 10:00:00"), fact(2, 1, "2019-02-05 10:00:00"), fact(3, 2, "2019-02-06 10:00:00"),
+        fact(4, 2, "2019-02-07 10:00:00"), fact(5, 3, "2019-03-01 10:00:00", status_id=-1)])
+    assert sorted(rows(kpis.monthly_share_of_year(star))) == [
+        (1, 1, 1, "20.00%", "33.33%"), (2, 3, 3, "60.00%", "100.00%")]
+    assert sorted(rows(kpis.monthly_share_distinct_customers(star))) == [
+        (1, 1, 1, "25.00%", "50.00%"), (2, 3, 2, "75.00%", "100.00%")]

@@ -31,3 +31,9 @@ def test_rfm_ranks_avoid_a_single_partition_window_over_customers(spark, data_ro
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "percent_rank(" not in plan
+
+
+@pytest.mark.parametrize("job", ["monthly_share_of_year", "monthly_share_distinct_customers", "transaction_type_share"])
+def test_shares_of_a_total_read_the_facts_once(spark, data_root, job):
+    plan = _plan(JOBS[job](spark, f"{data_root}/sf0.001")).split("== Initial Plan ==")[0]
+    assert plan.count("fact_transaction_2019.parquet") == 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paylens.plans import promotions
 from paylens.sources.star import FACT_COLUMNS, load_star
 from paylens.streaming import jobs as streaming
+from paylens.streaming.jobs import CUSTOMER_STATE_SCHEMA, MONTH_SCHEMA, merge_batch, read_snapshot
 from tests.frames import duckdb_rows, same_rows
 
 
@@ -48,12 +49,12 @@ def test_customer_upsert_rerun_and_replay_leave_table_unchanged(spark, data_root
     table = f"{out}/customers"
     last = max(int(name.split("=")[1]) for name in os.listdir(table)
                if name.startswith("version="))
-    batch = (streaming.read_customer_table(spark, table).orderBy("customer_id").limit(3)
+    batch = (read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA).orderBy("customer_id").limit(3)
              .withColumn("successes", F.col("successes") + 1))
-    streaming.merge_customer_batch(spark, table, batch, last + 1)
-    once = _rows(streaming.read_customer_table(spark, table))
-    streaming.merge_customer_batch(spark, table, batch, last + 1)
-    twice = _rows(streaming.read_customer_table(spark, table))
+    merge_batch(spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], last + 1)
+    once = _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA))
+    merge_batch(spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], last + 1)
+    twice = _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA))
     ok, why = same_rows(once, twice)
     assert ok, why
     assert len(once) == len(first)
@@ -61,7 +62,7 @@ def test_customer_upsert_rerun_and_replay_leave_table_unchanged(spark, data_root
     os.makedirs(f"{table}/version={last + 5}")
     pq.write_table(pa.table({"customer_id": pa.array([1], pa.int64())}),
                    f"{table}/version={last + 5}/part-0.parquet")
-    ok, why = same_rows(once, _rows(streaming.read_customer_table(spark, table)))
+    ok, why = same_rows(once, _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA)))
     assert ok, why
 
 
@@ -116,3 +117,16 @@ def test_stream_restart_after_a_failed_batch_equals_batch(spark, data_root, monk
     _, expected = duckdb_rows(path, sql)
     ok, why = same_rows(recovered, expected)
     assert ok, why
+
+
+def test_monthly_table_is_readable_between_batches(spark, data_root, monkeypatch):
+    path = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="paylens-stream-")
+    _fail_second_batch(monkeypatch, "epoch=1")
+    with pytest.raises(Exception, match="made-up failure"):
+        streaming.stream_monthly_activity(spark, path, out, files_per_batch=1)
+    stored = _rows(read_snapshot(spark, f"{out}/months", MONTH_SCHEMA))
+    _, expected = duckdb_rows(path, streaming.STREAM_MONTHLY_ACTIVITY_SQL.replace(
+        "UNION ALL SELECT * FROM fact_transaction_2020", ""))
+    ok, why = same_rows(stored, expected)
+    assert ok, why
