@@ -119,7 +119,8 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
         live = scratch.save(texts.mapInPandas(group, GROUPS), "anchors")
         # An anchor's rank is that of the next bytes, then of twice as many.
         for step, pair in enumerate((["head"], ["head", "tail"])):
-            shared = live.groupBy(pair).count().where("count > 1").select(pair)
+            # Saved, so that the join reads plain rows and a very common rank can be split over tasks.
+            shared = scratch.save(live.groupBy(pair).count().where("count > 1").select(pair), f"shared{step}")
             live = scratch.save(live.join(shared, pair, "left_semi").select(live.columns), f"rank{step}")
             scratch.drop(f"rank{step - 1}" if step else "anchors")
         # Past the length: groups that are repeated as a whole need no closer look.
@@ -157,8 +158,7 @@ def remove_repeats(docs: DataFrame, length: int, id: str = "doc_id", text: str =
     """
     if length < 3 * GRAM:
         raise ValueError(f"length must be at least {3 * GRAM}")
-    keyed = docs.withColumn("_doc", F.xxhash64(id, text))
-    repeats = repeated_positions(keyed.select(F.col("_doc").alias("doc"), F.col(text).alias("text")), length)
+    repeats = repeated_positions(docs.select(F.xxhash64(id, text).alias("doc"), F.col(text).alias("text")), length)
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, firsts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -175,9 +175,10 @@ def remove_repeats(docs: DataFrame, length: int, id: str = "doc_id", text: str =
                          int(np.count_nonzero(np.diff(gone, prepend=False) & gone))))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    joined = keyed.join(repeats.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    return joined.select(*(docs[c] for c in docs.columns if c != "deduplicated"),
-                         cut(text, "firsts", "runs").alias("deduplicated"))
+    # Rows travel as structs, so that none of their columns can clash.
+    joined = docs.select(F.struct("*").alias("row"), F.xxhash64(id, text).alias("doc")).join(repeats, "doc", "left")
+    return joined.select(*(F.col(f"row.`{c}`") for c in docs.columns if c != "deduplicated"),
+                         cut(f"row.`{text}`", "firsts", "runs").alias("deduplicated"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,11 +88,13 @@ def shard_by_size(docs: DataFrame, shards: int, size: Column, id: str = "doc_id"
         before[row["shard"]] = before.get(row["shard"], 0) + row["count"]
     offsets = docs.sparkSession.createDataFrame(below, "shard int, _part long, _below long")
     names = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*names, key.alias("_key")).withColumns({"shard": shard, "_part": part})
+    # Rows travel as structs, so that none of their columns can clash.
+    placed = (docs.select(F.struct(*names).alias("row"), key.alias("_key"))
+              .withColumns({"shard": shard, "_part": part}))
     # At most 2**12 + shards rows, whatever the input.
     placed = placed.join(F.broadcast(offsets), ["shard", "_part"])
     return placed.selectExpr(
-        *(f"`{c}`" for c in names), "shard",
+        *(f"row.`{c}`" for c in names), "shard",
         "_below + row_number() OVER (PARTITION BY shard, _part ORDER BY _key) - 1 AS slot")
 
 

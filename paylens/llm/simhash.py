@@ -89,7 +89,9 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_distance`` bits.
 
     ``prints`` has one row (id, print) for each different fingerprint. A pair
-    may come more than once.
+    may come more than once. Variants of one text give few pairs however many
+    they are: at most 1 + 64 + 64 * 63 / 2 = 2,081 different fingerprints can
+    all lie within 4 bits of each other.
     """
     if not 1 <= max_distance < BITS // 4:
         raise ValueError("max_distance must be from 1 to 15")

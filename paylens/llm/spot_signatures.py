@@ -99,14 +99,18 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id: str = "doc_id", t
     size = F.size("set")
     level = F.floor(F.log(size.cast("double")) / -math.log(least))
     first = F.slice("set", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    keyed = (different.where(size > 0).withColumn("level", level)
-             .select("id", "set", "level", F.explode(first).alias("signature")))
-    upper = keyed.select("id", "set", "signature", F.explode(F.array("level", F.col("level") - 1)).alias("level"))
+    keyed = different.where(size > 0).select("id", size.alias("size"), level.alias("level"),
+                                             F.explode(first).alias("signature"))
+    upper = keyed.select("id", "size", "signature", F.explode(F.array("level", F.col("level") - 1)).alias("level"))
     left, right = keyed.alias("l"), upper.alias("r")
-    pairs = (left.join(right, [F.col("l.level") == F.col("r.level"), F.col("l.signature") == F.col("r.signature"),
-                               F.col("l.id") != F.col("r.id")])
-             .where(likeness(F.col("l.set"), F.col("r.set"), least) > 0)
-             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
+    # Candidates are ids only; each pair fetches its sets once.
+    candidates = (left.join(right, [F.col("l.level") == F.col("r.level"), F.col("l.signature") == F.col("r.signature"),
+                                    F.col("l.id") != F.col("r.id"),
+                                    F.least("l.size", "r.size") >= least * F.greatest("l.size", "r.size")])
+                  .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct())
+    pairs = (candidates.join(different.select(F.col("id").alias("a"), F.col("set").alias("a_set")), "a")
+             .join(different.select(F.col("id").alias("b"), F.col("set").alias("b_set")), "b")
+             .where(likeness(F.col("a_set"), F.col("b_set"), least) > 0).select("a", "b"))
     groups = smallest_reachable(pairs)
     classes = (different.join(groups, different["id"] == groups["node"], "left")
                .select("fingerprint", F.coalesce("smallest", "id").alias("class_id")))

@@ -86,13 +86,16 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, allow: list[str], block: l
     rules mined from ``labelled`` (url, bad) do. Null labels are not used, and a
     page without a host is allowed unless labels say otherwise.
     """
-    def split(table: DataFrame, column: str) -> DataFrame:
-        host, path = host_and_path(F.col(column))
+    def split(table: DataFrame, url: str) -> DataFrame:
+        host, path = host_and_path(F.col(url))
         return table.withColumns({"host": host, "path": path}).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
 
-    rules = mine_rules(split(labelled.where("bad IS NOT NULL"), "url").select("tokens", "bad"))
-    judged = match_rules(split(pages, url), rules).withColumn(
+    rules = mine_rules(split(labelled.where("bad IS NOT NULL").select("url", "bad"), "url").select("tokens", "bad"))
+    # Rows travel as structs, so that none of their columns can clash.
+    judged = match_rules(split(pages.select(F.struct("*").alias("page")), f"page.`{url}`"), rules).withColumn(
         "rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
     verdict = (F.when(F.col("rule").isin(block), "block").when(F.col("rule").isNotNull(), "allow")
                .when(F.col("matched"), "block").otherwise("allow"))
-    return judged.withColumn("verdict", verdict).drop("tokens", "matched")
+    added = ["host", "path", "rule"]
+    return judged.select(*(F.col(f"page.`{c}`") for c in pages.columns if c not in (*added, "verdict")),
+                         *added, verdict.alias("verdict"))
