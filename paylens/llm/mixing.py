@@ -2,7 +2,8 @@
 
 Token counts per combination of labels are raked: scaled to the target shares
 of one label column after the other until all of them hold. What a combination
-gains or loses by it sets the probability with which its documents are kept.
+gains or loses by it sets how many copies of its documents are taken: less than
+one on average where there is too much, more than one where there is too little.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ class Mixture:
     Powers near 0 even the labels out, 1 leaves them as they are. Each column
     keeps its ``most_labels`` largest labels; null and all smaller ones are
     mixed as one, which bounds the number of combinations. ``keep`` is the
-    share of all tokens to keep.
+    size of the sample, copies included, as a share of all tokens.
     """
 
     powers: dict[str, float]
@@ -65,28 +66,22 @@ def rake(tokens: np.ndarray, labels: list[np.ndarray], shares: list[np.ndarray],
     return weights
 
 
-def keep_probabilities(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities in proportion to weight per token that keep a share of all tokens.
+def copy_rates(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
+    """Copies to take per document so that tokens are in proportion to ``weights``.
 
-    A probability can't exceed 1, so cells that would need copies are kept
-    whole and the others make up for them.
+    The sample has ``keep`` times the tokens there are. Cells that have less
+    than their share get rates above 1.
     """
-    ratio = np.divide(weights, tokens, out=np.ones_like(weights), where=tokens > 0)
-    low, high = 0.0, 1 / ratio.min(initial=1, where=ratio > 0)
-    for _ in range(60):
-        middle = (low + high) / 2
-        if (np.minimum(1, middle * ratio) * tokens).sum() < keep * tokens.sum():
-            low = middle
-        else:
-            high = middle
-    return np.minimum(1, high * ratio)
+    return keep * np.divide(weights, tokens, out=np.ones_like(weights), where=tokens > 0)
 
 
 def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", seed: int = 42) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``probability`` and ``sampled``.
+    """``docs`` with ``n_tokens``, ``probability``, ``sampled`` and ``copies``.
 
-    Whether a document is sampled depends on its id and the seed only, so runs
-    repeat. Existing columns of these names are replaced.
+    Target shares hold for tokens times ``copies``, which is 0 for documents
+    that are not sampled and above 1 where a label has too few tokens. It
+    depends on the mixture, a document's id and the seed only, so runs repeat.
+    Existing columns of these names are replaced.
     """
     names = list(mixture.powers)
     sizes = docs.select(*names, tokens.cast("long").alias("n_tokens"))
@@ -107,15 +102,18 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
         share = np.bincount(number, count) ** power if len(number) else np.zeros(0)
         numbers.append(number)
         shares.append(share / max(share.sum(), 1e-300))
-    table["probability"] = keep_probabilities(count, rake(count, numbers, shares), mixture.keep)
-    schema = ", ".join(f"`{n}` string" for n in pooled) + ", probability double"
+    table["rate"] = copy_rates(count, rake(count, numbers, shares), mixture.keep)
+    schema = ", ".join(f"`{n}` string" for n in pooled) + ", _rate double"
     rates = docs.sparkSession.createDataFrame(
-        list(table[[*pooled, "probability"]].itertuples(index=False, name=None)), schema)
-    kept = [c for c in docs.columns if c not in ("n_tokens", "probability", "sampled")]
+        list(table[[*pooled, "rate"]].itertuples(index=False, name=None)), schema)
+    kept = [c for c in docs.columns if c not in ("n_tokens", "probability", "sampled", "copies")]
     even = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    whole = F.floor("_rate")
     return (docs.select(*kept, tokens.cast("long").alias("n_tokens")).withColumns(pooled)
-            .join(F.broadcast(rates), list(pooled)).select(*kept, "n_tokens", "probability")
-            .withColumn("sampled", even < F.col("probability")))
+            .join(F.broadcast(rates), list(pooled))
+            .withColumn("_copies", (whole + (even < F.col("_rate") - whole).cast("int")).cast("int"))
+            .select(*kept, "n_tokens", F.least(F.lit(1.0), "_rate").alias("probability"),
+                    (F.col("_copies") > 0).alias("sampled"), F.col("_copies").alias("copies")))
 
 
 def mix_by_topic(docs: DataFrame) -> DataFrame:
@@ -126,6 +124,6 @@ def mix_by_topic(docs: DataFrame) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability in the mixture and whether it is sampled."""
+    """Each document's probability in the mixture and how many copies are sampled."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     return mix_by_topic(docs).drop("text")

@@ -14,8 +14,20 @@ def test_raking_reaches_all_shares():
     weights = mixing.rake(tokens, labels, [np.array([0.3, 0.7]), np.array([0.6, 0.4])])
     assert np.allclose(np.bincount(labels[0], weights), [300, 700])
     assert np.allclose(np.bincount(labels[1], weights), [600, 400])
-    kept = mixing.keep_probabilities(tokens, weights, 0.5)
-    assert kept.max() <= 1 and np.isclose((kept * tokens).sum(), 500)
+    kept = mixing.copy_rates(tokens, weights, 0.5) * tokens
+    assert np.allclose(np.bincount(labels[0], kept), [150, 350])
+    assert np.allclose(np.bincount(labels[1], kept), [300, 200])
+
+
+def test_sampled_tokens_reach_the_shares_of_small_sources(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
+            F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") % 400)).cast("string"))).alias("source"))
+    mixed = mixing.mix(docs, mixing.Mixture({"source": 0.5}), F.lit(10))
+    rows = mixed.groupBy("source").agg(F.sum("n_tokens").alias("n"), F.sum(F.col("n_tokens") * F.col("copies")).alias("taken")).collect()
+    for row in rows:
+        target = 0.8 * 300_000 * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
+        assert abs(row.taken / target - 1) < 0.1, row
 
 
 def test_mixing_evens_sources_out_and_keeps_nulls(spark):
