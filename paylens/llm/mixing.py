@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 
 from paylens.llm.storage import pinned, read_table
 
-POOLED = "(other)"
+# Up to so many combinations of labels are raked in memory, more of them in tables.
+MOST_IN_MEMORY = 100_000
 
 
 @dataclass
 class Mixture:
     """Shares to aim at: each column's own shares raised to a power below 1.
 
-    Powers near 0 even the labels out, 1 leaves them as they are. Each column
-    keeps its ``most_labels`` largest labels; null and all smaller ones are
-    mixed as one, which bounds the number of combinations. ``keep`` is the
-    size of the sample, copies included, as a share of all tokens.
+    Powers near 0 even the labels out, 1 leaves them as they are. Null is a
+    label like others. ``keep`` is the size of the sample, copies included, as
+    a share of all tokens. If targets contradict each other, as when a source
+    has a language to itself, those of the last column hold.
     """
 
     powers: dict[str, float]
-    most_labels: int = 100
     keep: float = 0.8
 
 
@@ -66,16 +66,49 @@ def rake(tokens: np.ndarray, labels: list[np.ndarray], shares: list[np.ndarray],
     return weights
 
 
-def copy_rates(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
-    """Copies to take per document so that tokens are in proportion to ``weights``.
-
-    The sample has ``keep`` times the tokens there are. Cells that have less
-    than their share get rates above 1.
-    """
-    return keep * np.divide(weights, tokens, out=np.ones_like(weights), where=tokens > 0)
+def rake_in_memory(cells: DataFrame, powers: dict[str, float]) -> DataFrame:
+    """``cells`` (labels, n) with ``weight``, for cells that fit in one process."""
+    table = cells.toPandas()
+    count = table["n"].to_numpy(float)
+    numbers, shares = [], []
+    for name, power in powers.items():
+        number, _ = pd.factorize(table[name])
+        share = np.bincount(number, count) ** power if len(number) else np.zeros(0)
+        numbers.append(number)
+        shares.append(share / max(share.sum(), 1e-300))
+    table["weight"] = rake(count, numbers, shares)
+    return cells.sparkSession.createDataFrame(
+        list(table[[*cells.columns, "weight"]].itertuples(index=False, name=None)),
+        ", ".join(f"`{n}` string" for n in powers) + ", n long, weight double")
+
+
+def rake_in_tables(cells: DataFrame, powers: dict[str, float], rounds: int = 200,
+                   tolerance: float = 1e-9) -> DataFrame:
+    """``rake_in_memory`` for any number of cells, by sums and joins per column."""
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    targets = {}
+    for name, power in powers.items():
+        target = pinned(cells.groupBy(name).agg(F.pow(F.sum("n"), F.lit(power)).alias("target")))
+        scale = total / max(target.agg(F.sum("target")).first()[0] or 0, 1e-300)
+        targets[name] = target.withColumn("target", F.col("target") * scale)
+    weights = cells.withColumn("weight", F.col("n").cast("double"))
+    for _ in range(rounds):
+        weights = weights.withColumn("before", F.col("weight"))
+        for name, target in targets.items():
+            factor = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(1.0)
+            factors = (weights.groupBy(name).agg(F.sum("weight").alias("now")).join(target, name)
+                       .select(name, factor.alias("factor")))
+            weights = pinned(weights.join(factors, name)
+                             .select(*cells.columns, (F.col("weight") * F.col("factor")).alias("weight"), "before"))
+        change = weights.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0
+        weights = weights.drop("before")
+        if change <= tolerance * total:
+            break
+    return weights
 
 
-def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", seed: int = 42,
+        most_in_memory: int = MOST_IN_MEMORY) -> DataFrame:
     """``docs`` with ``n_tokens``, ``probability``, ``sampled`` and ``copies``.
 
     Target shares hold for tokens times ``copies``, which is 0 for documents
@@ -83,34 +116,22 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
     depends on the mixture, a document's id and the seed only, so runs repeat.
     Existing columns of these names are replaced.
     """
-    names = list(mixture.powers)
-    sizes = docs.select(*names, tokens.cast("long").alias("n_tokens"))
+    # Null becomes "", which no other label does.
+    labels = {f"_{n}": F.coalesce(F.concat(F.lit("="), F.col(n).cast("string")), F.lit("")) for n in mixture.powers}
+    powers = dict(zip(labels, mixture.powers.values()))
     # One small row per combination of labels, kept so that texts are measured once.
-    cells = pinned(sizes.groupBy(names).agg(F.sum("n_tokens").alias("n_tokens")))
-    labels = {}
-    for name in names:
-        largest = (cells.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("n_tokens").alias("n"))
-                   .orderBy(F.desc("n"), name).limit(mixture.most_labels).collect())
-        labels[name] = [row[name] for row in largest]
-    pooled = {f"_{n}": F.when(F.col(n).isin(labels[n]), F.col(n)).otherwise(POOLED) for n in names}
-    # At most (most_labels + 1) ** columns rows.
-    table = cells.withColumns(pooled).groupBy(*pooled).agg(F.sum("n_tokens").alias("n")).toPandas()
-    count = table["n"].to_numpy(float)
-    numbers, shares = [], []
-    for name, power in zip(pooled, mixture.powers.values()):
-        number, _ = pd.factorize(table[name])
-        share = np.bincount(number, count) ** power if len(number) else np.zeros(0)
-        numbers.append(number)
-        shares.append(share / max(share.sum(), 1e-300))
-    table["rate"] = copy_rates(count, rake(count, numbers, shares), mixture.keep)
-    schema = ", ".join(f"`{n}` string" for n in pooled) + ", _rate double"
-    rates = docs.sparkSession.createDataFrame(
-        list(table[[*pooled, "rate"]].itertuples(index=False, name=None)), schema)
+    cells = pinned(docs.select(*(c.alias(n) for n, c in labels.items()), tokens.cast("long").alias("n"))
+                   .groupBy(*labels).agg(F.sum("n").alias("n")))
+    small = cells.count() <= most_in_memory
+    weights = (rake_in_memory if small else rake_in_tables)(cells, powers)
+    # Above 1 for cells that have less than their share.
+    rate = mixture.keep * F.when(F.col("n") > 0, F.col("weight") / F.col("n")).otherwise(1.0)
+    rates = weights.select(*labels, rate.alias("_rate"))
     kept = [c for c in docs.columns if c not in ("n_tokens", "probability", "sampled", "copies")]
     even = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     whole = F.floor("_rate")
-    return (docs.select(*kept, tokens.cast("long").alias("n_tokens")).withColumns(pooled)
-            .join(F.broadcast(rates), list(pooled))
+    return (docs.select(*kept, tokens.cast("long").alias("n_tokens")).withColumns(labels)
+            .join(F.broadcast(rates) if small else rates, list(labels))
             .withColumn("_copies", (whole + (even < F.col("_rate") - whole).cast("int")).cast("int"))
             .select(*kept, "n_tokens", F.least(F.lit(1.0), "_rate").alias("probability"),
                     (F.col("_copies") > 0).alias("sampled"), F.col("_copies").alias("copies")))

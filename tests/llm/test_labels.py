@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.llm import mixing, secrets, url_rules
@@ -14,9 +15,6 @@ def test_raking_reaches_all_shares():
     weights = mixing.rake(tokens, labels, [np.array([0.3, 0.7]), np.array([0.6, 0.4])])
     assert np.allclose(np.bincount(labels[0], weights), [300, 700])
     assert np.allclose(np.bincount(labels[1], weights), [600, 400])
-    kept = mixing.copy_rates(tokens, weights, 0.5) * tokens
-    assert np.allclose(np.bincount(labels[0], kept), [150, 350])
-    assert np.allclose(np.bincount(labels[1], kept), [300, 200])
 
 
 def test_sampled_tokens_reach_the_shares_of_small_sources(spark):
@@ -28,6 +26,22 @@ def test_sampled_tokens_reach_the_shares_of_small_sources(spark):
     for row in rows:
         target = 0.8 * 300_000 * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
         assert abs(row.taken / target - 1) < 0.1, row
+    assert abs(sum(r.taken for r in rows) / 240_000 - 1) < 0.02
+
+
+@pytest.mark.parametrize("most_in_memory", [0, 1000])
+def test_each_of_many_sources_has_its_own_share(spark, most_in_memory):
+    part = F.col("id") % 450
+    docs = spark.range(90_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 7 > 1).cast("string").alias("lang"),
+        F.when(part < 300, F.floor(part / 3)).otherwise(part).cast("string").alias("source"))
+    mixed = mixing.mix(docs, mixing.Mixture({"lang": 0.5, "source": 0.5}), F.lit(1), most_in_memory=most_in_memory)
+    for name, count in (("source", 250), ("lang", 2)):
+        rows = mixed.groupBy(name).agg(F.count("*").alias("n"), F.sum("copies").alias("taken")).collect()
+        assert len(rows) == count
+        for row in rows:
+            target = 0.8 * 90_000 * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
+            assert abs(row.taken / target - 1) < 0.15, row
 
 
 def test_mixing_evens_sources_out_and_keeps_nulls(spark):
