@@ -39,12 +39,15 @@ def any_of(words: list[str]) -> str:
     return "|".join(f"{letter}(?:{'|'.join(re.escape(w[1:]) for w in group)})" for letter, group in by_letter)
 
 
-def signatures(text: Column, chain: int = 2, common: list[str] = COMMON_WORDS) -> Column:
+def signatures(text: Column, chain: int = 2, common: list[str] = COMMON_WORDS, reach: int = 8) -> Column:
     """The distinct signatures of a text as sorted hashes.
 
-    A signature is the next ``chain`` content words after a common word. In a
-    text without common words every word starts one. Null and empty texts, and
-    texts without words, have none. Case and ASCII punctuation don't matter.
+    A signature is ``chain`` content words in a row, leaving out common words
+    between them. It starts at each content word that follows a common word or
+    has none among the ``reach`` words before it, so that lists and other
+    stretches without common words count too. In a text of common words only,
+    every word starts one. Null and empty texts, and texts without words, have
+    none. Case and ASCII punctuation don't matter.
     """
     def chains(parts: Column) -> Column:
         # Every part has a word, so the next parts hold the rest of a chain.
@@ -54,15 +57,26 @@ def signatures(text: Column, chain: int = 2, common: list[str] = COMMON_WORDS) -
 
         return F.sort_array(F.array_distinct(F.transform(parts, hashed)))
 
-    def behind_common(plain: Column) -> Column:
-        # Each part but the first begins right after a common word.
-        parts = F.split(plain, f" (?:{any_of(common)})(?= |$)")
-        return once(parts, lambda p: F.when(F.size(p) > 1, F.slice(p, 2, F.size(p)))
-                    .otherwise(F.split(plain, "(?= )")))
+    def starts(plain: Column) -> Column:
+        # Each part but the first begins right after a common word. Words out of its reach begin parts of their own.
+        far = f"^((?: [^ ]+){{{reach}}})(?= [^ ])"
+
+        def cut(part: Column, i: Column) -> Column:
+            near = F.when(i == 0, "").otherwise(F.regexp_extract(part, far, 1))
+            return once(near, lambda n: F.when((i > 0) & (n == ""), F.array(part)).otherwise(
+                F.filter(F.concat(F.array(n), F.split(F.substring(part, F.length(n) + 1, F.length(part)), "(?= )")),
+                         lambda p: p != "")))
+
+        return F.flatten(F.transform(F.split(plain, f" (?:{any_of(common)})(?= |$)"), cut))
+
+    def worded(parts: Column) -> Column:
+        return F.filter(parts, lambda part: F.trim(part) != "")
+
+    def all_parts(plain: Column) -> Column:
+        return once(worded(starts(plain)), lambda p: F.when(F.size(p) > 0, p).otherwise(worded(F.split(plain, "(?= )"))))
 
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\x00-/:-@\[-`{-\x7f]+", " "))
-    parts = F.filter(once(plain, behind_common), lambda part: F.trim(part) != "")
-    return F.coalesce(once(parts, chains), F.array().cast("array<long>"))
+    return F.coalesce(once(once(plain, all_parts), chains), F.array().cast("array<long>"))
 
 
 def fingerprint(signature_set: Column) -> Column:

@@ -129,3 +129,13 @@ def test_spot_signatures_link_equal_and_near_texts(spark):
     assert [rows[i].class_id for i in range(3)] == [0, 0, 2]
     assert rows[len(texts) - 1].fingerprint == rows[len(texts) - 2].fingerprint
     assert len(rows) == len(texts)
+
+
+def test_signatures_come_from_all_parts_of_a_text(spark):
+    names = [" ".join(f"{c}{i}" for i in range(40)) for c in "xyz"]
+    texts = [f"{names[0]} of the", f"{names[1]} of the", f"the {names[0]} of {names[1]}", f"the {names[0]} of {names[2]}",
+             "to the", "to be in", "the cat of the house sat on", "", None, " ?! "]
+    sets = [set(r.s) for r in table(spark, texts).select(spot_signatures.signatures(F.col("text")).alias("s")).collect()]
+    assert len(sets[0]) == 40 and not sets[0] & sets[1]
+    assert len(sets[2]) == 66 and 30 <= len(sets[2] & sets[3]) <= 33
+    assert [len(s) for s in sets[4:]] == [2, 3, 2, 0, 0, 0]
