@@ -1,8 +1,9 @@
 """Finding credentials in texts, with false positives removed by a random forest.
 
-Any long run of key-like characters with a digit is a candidate. What it looks
-like, and what stands around it, decides whether it is a secret; a forest
-learns that from labelled findings.
+Any long run of key-like characters with a digit is a candidate, and so is any
+value given to a name like password or token. What it looks like, and what
+stands around it, decides whether it is a secret; a forest learns that from
+labelled findings.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A digit is required, which spares nearly all words of running text.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{12,}"
+# A name and a sign of assignment, then a value: quoted, or up to white space or the next assignment. The value is only
+# looked at, so that assignments within it are found as well.
+ASSIGNED = (r"(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential|auth)[\w.-]{0,40}+[\"'`\]]{0,3}[ \t]*"
+            r"[:=]{1,3}>?[ \t]*+(?=(\".+?(?<!\\)\"|'.+?(?<!\\)'|`.+?`|\S+?(?=[,;&][\"']?[\w.-]{1,60}+[\"']?[:=]|\s|$)))")
+QUOTED = r"""^(["'`])(.+)\1$"""
 AROUND = 40
 # Common words and word parts of three or more letters.
 DICTIONARY = ("able and are com data example for from http mail name not page ing ion key last ment "
@@ -24,15 +30,39 @@ FEATURES = ["length", "transitions", "digits", "capitals", "variety", "coverage"
             "placeholder", "test_path", "host_or_address"]
 
 
+def assigned_values(text: Column) -> Column:
+    """Structs (lead, value): values given to telling names, and what leads up to them.
+
+    A value without quotes may end at a separator or go on behind it, so both
+    forms are taken.
+    """
+    def split(lead: Column, raw: Column) -> Column:
+        inner = F.regexp_extract(raw, QUOTED, 2)
+        bare = F.array(raw, F.regexp_extract(raw, r"^[^,;&]+", 0), F.regexp_replace(raw, r"[,;.)\]}>\"'`]+$", ""))
+        return F.when(inner != "", F.array(F.struct(F.concat(lead, F.substring(raw, 1, 1)).alias("lead"), inner.alias("value")))
+                      ).otherwise(F.transform(bare, lambda v: F.struct(lead.alias("lead"), v.alias("value"))))
+
+    leads, values = (F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(group)) for group in (0, 1))
+    return F.flatten(F.zip_with(leads, values, split))
+
+
 def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row (id, value, features) for each different candidate of a document.
 
-    Features are taken at a value's first occurrence. Null and empty texts have
-    no candidates; a null path tells nothing.
+    Features are taken where a value is first given to a telling name, or else
+    at its first occurrence. Null and empty texts have no candidates; a null
+    path tells nothing.
     """
-    found = docs.select(F.col(id), F.col(path).alias("_path"), F.col(text).alias("_text"),
-                        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))).alias("value"))
-    at = F.expr("instr(_text, value)")
+    free = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))),
+                       lambda v: F.struct(F.lit("").alias("lead"), v.alias("value")))
+    # Sorted by value, then by place in the list, so that the first of each value is kept.
+    places = F.array_sort(F.transform(F.concat(assigned_values(F.col(text)), free), lambda f, i: F.struct(
+        f["value"].alias("value"), i.alias("place"), f["lead"].alias("lead"))))
+    firsts = F.transform(F.array(places), lambda all: F.filter(all, lambda f, i: (f["value"] != "") & (
+        (i == 0) | (F.get(all, i - 1)["value"] != f["value"]))))[0]
+    found = docs.select(F.col(id), F.col(path).alias("_path"), F.col(text).alias("_text"), F.explode(firsts).alias("_found"))
+    found = found.select(id, "_path", "_text", "_found.value", F.col("_found.lead").alias("_lead"))
+    at = F.expr("instr(_text, concat(_lead, value)) + length(_lead)")
     first = F.greatest(at - AROUND, F.lit(1))
     around = found.select(id, "_path", "value",
                           F.lower(F.substring("_text", first, at - first)).alias("before"),
@@ -47,8 +77,8 @@ def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", pat
         (F.regexp_count(value, F.lit("[A-Z]")) / size).alias("capitals"),
         (F.size(F.array_distinct(F.split(value, ""))) / size).alias("variety"),
         (1 - F.length(known) / size).alias("coverage"),
-        F.col("before").rlike("[=:]\\s*[\"']?$").cast("int").alias("assigned"),
-        F.col("before").rlike("pass|secret|token|key|auth|credential").cast("int").alias("named"),
+        F.col("before").rlike("[=:]>?\\s*[\"'`]?$").cast("int").alias("assigned"),
+        F.col("before").rlike("pass|pwd|secret|token|key|auth|credential").cast("int").alias("named"),
         F.concat("before", F.lower("value")).rlike("example|dummy|sample|changeme|placeholder|xxxx").cast("int")
         .alias("placeholder"),
         F.coalesce(F.lower("_path").rlike("test|example|doc|mock|fixture"), F.lit(False)).cast("int").alias("test_path"),

@@ -79,3 +79,16 @@ def test_forest_tells_secrets_from_lookalikes(spark):
     held_out = secrets.classify(found.where("doc_id >= 100"), model).collect()
     assert len(held_out) == 100 and all(r.is_secret == bool(r.secret) for r in held_out)
     assert secrets.find_candidates(docs.withColumn("text", F.lit(None).cast("string"))).count() == 0
+
+
+def test_any_value_given_to_a_telling_name_is_a_candidate(spark):
+    # Made-up credentials.
+    texts = {'password = "CorrectHorseBattery"': "CorrectHorseBattery", 'a x; db_password: "Tr0ub4dor&3x"': "Tr0ub4dor&3x",
+             "pwd=hunter2": "hunter2", 'secret: "aB3$kk9!pQ7@zz1#"': "aB3$kk9!pQ7@zz1#", "{'API_KEY': 'x'}": "x",
+             'Passphrase => "four words \\" quoted"': 'four words \\" quoted', "token=a;b&c": "a;b&c", "Pwd=abc;Database=d": "abc",
+             "/?secret=1&token=in&user=me": "in",
+             "key: " + "k" * 3000: "k" * 3000}
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.value): r for r in secrets.find_candidates(docs).collect()}
+    for i, value in enumerate(texts.values()):
+        assert found[i, value].assigned == 1 and found[i, value].named == 1, value
