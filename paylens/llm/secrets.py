@@ -85,12 +85,18 @@ def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", pat
         (F.col("after").rlike("^[@.]\\w") | F.col("before").rlike("[@.:]/*$")).cast("int").alias("host_or_address"))
 
 
-def fit_forest(labelled: DataFrame, most_rows: int = 50_000) -> PipelineModel:
-    """Train on candidates with a column ``secret`` (1 or 0).
+def training_rows(labelled: DataFrame, most_rows: int) -> DataFrame:
+    """Up to ``most_rows`` different labelled findings, those with the least hashes.
 
-    At most ``most_rows`` of them are used, those with the least hashes.
+    Copies of a finding count once, however common it is.
     """
-    sample = labelled.where("secret IS NOT NULL").orderBy(F.xxhash64("value"), "value").limit(most_rows)
+    different = labelled.where("secret IS NOT NULL").select("value", *FEATURES, "secret").distinct()
+    return different.orderBy(F.xxhash64("value", *FEATURES), "value", "secret").limit(most_rows)
+
+
+def fit_forest(labelled: DataFrame, most_rows: int = 50_000) -> PipelineModel:
+    """Train on candidates with a column ``secret`` (1 or 0), at most ``most_rows`` of them."""
+    sample = training_rows(labelled, most_rows)
     forest = RandomForestClassifier(labelCol="secret", featuresCol="vector", numTrees=20, maxDepth=6, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), forest]).fit(sample)
 

@@ -92,3 +92,11 @@ def test_any_value_given_to_a_telling_name_is_a_candidate(spark):
     found = {(r.doc_id, r.value): r for r in secrets.find_candidates(docs).collect()}
     for i, value in enumerate(texts.values()):
         assert found[i, value].assigned == 1 and found[i, value].named == 1, value
+
+
+def test_copies_of_a_finding_do_not_fill_the_training_rows(spark):
+    # Made-up tokens, each in 100 documents.
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"),
+                                    F.concat(F.lit("token = "), F.sha1((F.col("id") % 20).cast("string"))).alias("text"))
+    rows = secrets.training_rows(secrets.find_candidates(docs).withColumn("secret", F.lit(1)), 50).collect()
+    assert len(rows) == len({r.value for r in rows}) == 20
