@@ -137,10 +137,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, max_distance: int,
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, max_distance: int,
                          id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group."""
-    groups = near_duplicate_groups(docs, shingle, max_distance, id, text)
-    first = groups.where(F.col(id) == F.col("component_id")).select(id)
-    return docs.join(first, id, "left_semi").select(docs.columns)
+    """``docs`` with only one row of each group: that of the smallest id.
+
+    Rows without an id come last, and of rows with equal id and text any one
+    stays.
+    """
+    # Two hashes tell rows apart by id and text; a null takes part by its flag.
+    parts = [F.col(id), F.col(id).isNull(), F.col(text), F.col(text).isNull()]
+    keys = [F.xxhash64(F.lit(seed), *parts).alias(f"key{seed}") for seed in (0, 1)]
+    row = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), *keys)
+    firsts = pinned(docs.select(fingerprint(F.col(text), shingle).alias("print"), row.alias("row"))
+                    .groupBy("print").agg(F.min("row").alias("row")))
+    groups = smallest_reachable(close_pairs(firsts.select(F.col("print").alias("id"), "print"), max_distance))
+    stay = (firsts.join(groups, firsts["print"] == groups["node"], "left")
+            .groupBy(F.coalesce("smallest", "print").alias("group")).agg(F.min("row").alias("row"))
+            .select("row.key0", "row.key1"))
+    return (docs.select(F.struct(*docs.columns).alias("doc"), *keys).join(stay, ["key0", "key1"], "left_semi")
+            .dropDuplicates(["key0", "key1"]).select("doc.*"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

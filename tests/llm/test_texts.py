@@ -86,6 +86,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert [rows[i].fingerprint for i in range(len(texts))] == [f"{p:016x}" for p in prints]
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(None, "a text without an id"), (7, "twice the same"), (7, "twice the same"), (None, "twice the same"),
+            (None, "no id, twice"), (None, "no id, twice"), (9, "a copy"), (8, "a copy"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, 4, 4).collect()
+    assert len(kept) == 5
+    assert {(r.doc_id, r.text or "") for r in kept} == {
+        (None, "a text without an id"), (7, "twice the same"), (None, "no id, twice"), (8, "a copy"), (None, "")}
+
+
 @pytest.mark.parametrize("block_bytes", [32 << 20, 10])
 def test_benchmark_hits_equal_a_scan_of_all_windows(spark, block_bytes):
     items = ["a b c", "the", None, "", " ".join(f"x{i}" for i in range(1, 13)), "b c d e f g a b c a b c a b c"]
