@@ -32,8 +32,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mix_by_topic(docs).select(*docs.columns, copies.alias("_copy")).select(docs.columns)
+    return mix_by_topic(docs, repeat=False).where("sampled").select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

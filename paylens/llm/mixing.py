@@ -29,12 +29,14 @@ class Mixture:
 
     Powers near 0 even the labels out, 1 leaves them as they are. Null is a
     label like others. ``keep`` is the size of the sample, copies included, as
-    a share of all tokens. If targets contradict each other, as when a source
+    a share of all tokens. Without ``repeat`` no document is taken twice, and
+    the sample is made smaller until all shares can be met. If targets contradict each other, as when a source
     has a language to itself, those of the last column hold.
     """
 
     powers: dict[str, float]
     keep: float = 0.8
+    repeat: bool = True
 
 
 def topic_by_form(text: Column) -> Column:
@@ -124,8 +126,11 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
                    .groupBy(*labels).agg(F.sum("n").alias("n")))
     small = cells.count() <= most_in_memory
     weights = (rake_in_memory if small else rake_in_tables)(cells, powers)
+    gain, keep = F.when(F.col("n") > 0, F.col("weight") / F.col("n")).otherwise(1.0), mixture.keep
+    if not mixture.repeat:
+        keep = min(keep, 1 / (weights.agg(F.max(gain)).first()[0] or 1))
     # Above 1 for cells that have less than their share.
-    rate = mixture.keep * F.when(F.col("n") > 0, F.col("weight") / F.col("n")).otherwise(1.0)
+    rate = F.lit(keep) * gain
     rates = weights.select(*labels, rate.alias("_rate"))
     kept = [c for c in docs.columns if c not in ("n_tokens", "probability", "sampled", "copies")]
     even = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
@@ -137,11 +142,11 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
                     (F.col("_copies") > 0).alias("sampled"), F.col("_copies").alias("copies")))
 
 
-def mix_by_topic(docs: DataFrame) -> DataFrame:
+def mix_by_topic(docs: DataFrame, repeat: bool = True) -> DataFrame:
     """``mix`` for documents with ``source``, ``lang`` and ``text``, taking four bytes as a token."""
     tokens = F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(0))
     return mix(docs.withColumn("topic", topic_by_form(F.col("text"))),
-               Mixture({"source": 0.7, "lang": 0.8, "topic": 0.9}), tokens)
+               Mixture({"source": 0.7, "lang": 0.8, "topic": 0.9}, repeat=repeat), tokens)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,16 +17,20 @@ def test_raking_reaches_all_shares():
     assert np.allclose(np.bincount(labels[1], weights), [600, 400])
 
 
-def test_sampled_tokens_reach_the_shares_of_small_sources(spark):
+@pytest.mark.parametrize("repeat", [True, False])
+def test_sampled_tokens_reach_the_shares_of_small_sources(spark, repeat):
     docs = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
             F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") % 400)).cast("string"))).alias("source"))
-    mixed = mixing.mix(docs, mixing.Mixture({"source": 0.5}), F.lit(10))
+    mixed = mixing.mix(docs, mixing.Mixture({"source": 0.5}, repeat=repeat), F.lit(10))
+    assert repeat or mixed.where("copies > 1").count() == 0
     rows = mixed.groupBy("source").agg(F.sum("n_tokens").alias("n"), F.sum(F.col("n_tokens") * F.col("copies")).alias("taken")).collect()
+    total = sum(r.taken for r in rows)
+    assert abs(total / 240_000 - 1) < 0.02 if repeat else 0 < total < 240_000
     for row in rows:
-        target = 0.8 * 300_000 * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
-        assert abs(row.taken / target - 1) < 0.1, row
-    assert abs(sum(r.taken for r in rows) / 240_000 - 1) < 0.02
+        target = total * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
+        # Few documents of the smallest sources are drawn, so chance takes part.
+        assert abs(row.taken / target - 1) < (0.1 if repeat else 0.25), row
 
 
 @pytest.mark.parametrize("most_in_memory", [0, 1000])
