@@ -8,7 +8,7 @@ one on average where there is too much, more than one where there is too little.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -51,57 +51,86 @@ def topic_by_form(text: Column) -> Column:
             .when(has("opyright", "icense", "ights reserved"), "notice").otherwise("prose"))
 
 
-def rake(tokens: np.ndarray, labels: list[np.ndarray], shares: list[np.ndarray],
-         rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale ``tokens`` until each set of labels has its shares of the total.
+def within_reach(shares: np.ndarray, most: np.ndarray, size: float) -> np.ndarray:
+    """``size`` dealt in proportion to ``shares``, but to none more than ``most``."""
+    full = np.zeros(len(shares), dtype=bool)
+    while True:
+        scale = (size - most[full].sum()) / max(shares[~full].sum(), 1e-300)
+        over = ~full & (shares * scale > most)
+        if not over.any():
+            return np.where(full, most, shares * scale)
+        full |= over
 
-    ``labels`` numbers the label of every cell in each column.
+
+def rake(tokens: np.ndarray, labels: list[np.ndarray], shares: list[np.ndarray], size: float | None = None,
+         repeat: bool = True, rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+    """Scale ``tokens`` until each set of labels has its shares of ``size`` (all tokens, if not given).
+
+    ``labels`` numbers the label of every cell in each column. Without
+    ``repeat`` no cell gets more than its tokens.
     """
-    weights, total = tokens.astype(float), tokens.sum()
+    total = tokens.sum()
+    size = total if size is None else size
+    weights = tokens * (size / max(total, 1e-300))
+    targets = [share * size if repeat else within_reach(share, np.bincount(label, tokens, len(share)), size)
+               for label, share in zip(labels, shares)]
     for _ in range(rounds):
         before = weights.copy()
-        for label, share in zip(labels, shares):
-            now = np.bincount(label, weights, len(share)).astype(float)
-            weights = weights * np.divide(share * total, now, out=np.ones_like(now), where=now > 0)[label]
+        for label, target in zip(labels, targets):
+            now = np.bincount(label, weights, len(target)).astype(float)
+            weights = weights * np.divide(target, now, out=np.ones_like(now), where=now > 0)[label]
+            weights = weights if repeat else np.minimum(weights, tokens)
         if np.abs(weights - before).max(initial=0) <= tolerance * total:
             break
     return weights
 
 
-def rake_in_memory(cells: DataFrame, powers: dict[str, float]) -> DataFrame:
-    """``cells`` (labels, n) with ``weight``, for cells that fit in one process."""
+def rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """``cells`` (labels, n) with ``weight``, the tokens to take, for cells that fit in one process."""
     table = cells.toPandas()
     count = table["n"].to_numpy(float)
     numbers, shares = [], []
-    for name, power in powers.items():
+    for name, power in mixture.powers.items():
         number, _ = pd.factorize(table[name])
         share = np.bincount(number, count) ** power if len(number) else np.zeros(0)
         numbers.append(number)
         shares.append(share / max(share.sum(), 1e-300))
-    table["weight"] = rake(count, numbers, shares)
+    table["weight"] = rake(count, numbers, shares, mixture.keep * count.sum(), mixture.repeat)
     return cells.sparkSession.createDataFrame(
         list(table[[*cells.columns, "weight"]].itertuples(index=False, name=None)),
-        ", ".join(f"`{n}` string" for n in powers) + ", n long, weight double")
+        ", ".join(f"`{n}` string" for n in mixture.powers) + ", n long, weight double")
+
+
+def _targets(cells: DataFrame, name: str, power: float, size: float, repeat: bool) -> DataFrame:
+    """Rows (label, target): ``within_reach`` for any number of labels."""
+    labels = pinned(cells.groupBy(name).agg(F.sum("n").cast("double").alias("most"))
+                    .withColumn("share", F.pow("most", F.lit(power))))
+    scale, target = 0.0, F.col("share")
+    while True:
+        full = F.col("share") * scale > F.col("most") if not repeat else F.lit(False)
+        taken, open_shares = labels.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("share")))).first()
+        next_scale = (size - (taken or 0)) / max(open_shares or 0, 1e-300)
+        if repeat or next_scale <= scale * (1 + 1e-12) or not open_shares:
+            target = F.col("share") * (next_scale if open_shares else scale)
+            return labels.select(name, (target if repeat else F.least("most", target)).alias("target"))
+        scale = next_scale
 
 
-def rake_in_tables(cells: DataFrame, powers: dict[str, float], rounds: int = 200,
-                   tolerance: float = 1e-9) -> DataFrame:
+def rake_in_tables(cells: DataFrame, mixture: Mixture, rounds: int = 200, tolerance: float = 1e-9) -> DataFrame:
     """``rake_in_memory`` for any number of cells, by sums and joins per column."""
     total = cells.agg(F.sum("n")).first()[0] or 0
-    targets = {}
-    for name, power in powers.items():
-        target = pinned(cells.groupBy(name).agg(F.pow(F.sum("n"), F.lit(power)).alias("target")))
-        scale = total / max(target.agg(F.sum("target")).first()[0] or 0, 1e-300)
-        targets[name] = target.withColumn("target", F.col("target") * scale)
-    weights = cells.withColumn("weight", F.col("n").cast("double"))
+    targets = {name: _targets(cells, name, power, mixture.keep * total, mixture.repeat)
+               for name, power in mixture.powers.items()}
+    weights = cells.withColumn("weight", F.col("n") * mixture.keep)
     for _ in range(rounds):
         weights = weights.withColumn("before", F.col("weight"))
         for name, target in targets.items():
             factor = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(1.0)
             factors = (weights.groupBy(name).agg(F.sum("weight").alias("now")).join(target, name)
                        .select(name, factor.alias("factor")))
-            weights = pinned(weights.join(factors, name)
-                             .select(*cells.columns, (F.col("weight") * F.col("factor")).alias("weight"), "before"))
+            weight = F.col("weight") * F.col("factor")
+            weights = pinned(weights.join(factors, name).select(
+                *cells.columns, (weight if mixture.repeat else F.least(weight, F.col("n"))).alias("weight"), "before"))
         change = weights.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0
         weights = weights.drop("before")
         if change <= tolerance * total:
@@ -120,17 +149,14 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, id: str = "doc_id", s
     """
     # Null becomes "", which no other label does.
     labels = {f"_{n}": F.coalesce(F.concat(F.lit("="), F.col(n).cast("string")), F.lit("")) for n in mixture.powers}
-    powers = dict(zip(labels, mixture.powers.values()))
+    named = replace(mixture, powers=dict(zip(labels, mixture.powers.values())))
     # One small row per combination of labels, kept so that texts are measured once.
     cells = pinned(docs.select(*(c.alias(n) for n, c in labels.items()), tokens.cast("long").alias("n"))
                    .groupBy(*labels).agg(F.sum("n").alias("n")))
     small = cells.count() <= most_in_memory
-    weights = (rake_in_memory if small else rake_in_tables)(cells, powers)
-    gain, keep = F.when(F.col("n") > 0, F.col("weight") / F.col("n")).otherwise(1.0), mixture.keep
-    if not mixture.repeat:
-        keep = min(keep, 1 / (weights.agg(F.max(gain)).first()[0] or 1))
+    weights = (rake_in_memory if small else rake_in_tables)(cells, named)
     # Above 1 for cells that have less than their share.
-    rate = F.lit(keep) * gain
+    rate = F.when(F.col("n") > 0, F.col("weight") / F.col("n")).otherwise(mixture.keep)
     rates = weights.select(*labels, rate.alias("_rate"))
     kept = [c for c in docs.columns if c not in ("n_tokens", "probability", "sampled", "copies")]
     even = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)

@@ -22,7 +22,7 @@ from paylens.llm.storage import pinned
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
-SYMBOLS = "abcdefgh"
+SYMBOLS = "abcdef"
 WORDS_IN_MEMORY = 200_000
 
 

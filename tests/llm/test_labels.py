@@ -17,20 +17,37 @@ def test_raking_reaches_all_shares():
     assert np.allclose(np.bincount(labels[1], weights), [600, 400])
 
 
+@pytest.mark.parametrize("most_in_memory", [0, 1000])
 @pytest.mark.parametrize("repeat", [True, False])
-def test_sampled_tokens_reach_the_shares_of_small_sources(spark, repeat):
+def test_sampled_tokens_reach_the_shares_of_small_sources(spark, repeat, most_in_memory):
     docs = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
             F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") % 400)).cast("string"))).alias("source"))
-    mixed = mixing.mix(docs, mixing.Mixture({"source": 0.5}, repeat=repeat), F.lit(10))
+    mixed = mixing.mix(docs, mixing.Mixture({"source": 0.5}, repeat=repeat), F.lit(10), most_in_memory=most_in_memory)
     assert repeat or mixed.where("copies > 1").count() == 0
     rows = mixed.groupBy("source").agg(F.sum("n_tokens").alias("n"), F.sum(F.col("n_tokens") * F.col("copies")).alias("taken")).collect()
     total = sum(r.taken for r in rows)
-    assert abs(total / 240_000 - 1) < 0.02 if repeat else 0 < total < 240_000
-    for row in rows:
-        target = total * row.n ** 0.5 / sum(r.n ** 0.5 for r in rows)
+    assert abs(total / 240_000 - 1) < 0.02
+    # Without copies, sources smaller than their share are taken whole.
+    whole = [r for r in rows if not repeat and r.taken == r.n]
+    others = [r for r in rows if r not in whole]
+    assert len(others) > 5 if repeat else others and whole
+    scale = sum(r.taken for r in others) / sum(r.n ** 0.5 for r in others)
+    assert all(r.n <= scale * r.n ** 0.5 * 1.1 for r in whole)
+    for row in others:
         # Few documents of the smallest sources are drawn, so chance takes part.
-        assert abs(row.taken / target - 1) < (0.1 if repeat else 0.25), row
+        assert abs(row.taken / (scale * row.n ** 0.5) - 1) < 0.1, row
+
+
+@pytest.mark.parametrize("most_in_memory", [0, 1000])
+def test_a_stray_document_hardly_changes_the_sample(spark, most_in_memory):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'web' AS source", "if(id % 5 = 0, 'de', 'en') AS lang")
+    stray = spark.sql("SELECT -1L AS doc_id, 'other' AS source, 'en' AS lang")
+    mixture = mixing.Mixture({"source": 0.5, "lang": 0.8}, repeat=False)
+    with_and_without = [{r.doc_id for r in mixing.mix(table, mixture, F.lit(10), most_in_memory=most_in_memory).where("sampled").collect()}
+                        for table in (docs, docs.union(stray))]
+    assert len(with_and_without[0]) > 7_800
+    assert len(with_and_without[0] ^ with_and_without[1]) < 80
 
 
 @pytest.mark.parametrize("most_in_memory", [0, 1000])
