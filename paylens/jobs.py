@@ -14,8 +14,10 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import (
-    activity, cohorts, customers, extracts, gaps, kpis, promotions, quality, retention, rfm, trends)
+    activity, attribution, cohorts, customers, extracts, gaps, kpis, promotions, quality, refresh, retention, rfm,
+    sessions, trends, usage)
 from paylens.sources.star import load_star
+from paylens.streaming import alerts
 from paylens.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -115,8 +117,16 @@ activity_cube = on_star(activity.activity_cube, activity.ACTIVITY_CUBE_SQL)
 subcategory_affinity = on_star(activity.subcategory_affinity, activity.SUBCATEGORY_AFFINITY_SQL)
 promotion_acquired_customers = on_star(retention.promotion_acquired_customers, retention.PROMOTION_ACQUIRED_CUSTOMERS_SQL)
 customer_churn_scores = on_star(retention.customer_churn_scores)
+payment_sessions = on_star(sessions.payment_sessions, sessions.PAYMENT_SESSIONS_SQL)
+possible_double_charges = on_star(sessions.possible_double_charges, sessions.POSSIBLE_DOUBLE_CHARGES_SQL)
+promotion_attribution = on_star(attribution.promotion_attribution, attribution.PROMOTION_ATTRIBUTION_SQL)
+payment_sequences = on_star(usage.payment_sequences, usage.PAYMENT_SEQUENCES_SQL)
+cross_category_retention = on_star(usage.cross_category_retention)
+unusual_category_days = on_star(usage.unusual_category_days, usage.UNUSUAL_CATEGORY_DAYS_SQL)
+refresh_monthly_figures = on_star(refresh.refresh_monthly_figures, refresh.REFRESH_MONTHLY_FIGURES_SQL)
 stream_monthly_activity = register("stream_monthly_activity", streaming.run_stream_monthly_activity, streaming.STREAM_MONTHLY_ACTIVITY_SQL)
 stream_distinct_transactions = register("stream_distinct_transactions", streaming.run_stream_distinct_transactions, streaming.STREAM_DISTINCT_TRANSACTIONS_SQL)
 stream_weekly_promotion_share = register("stream_weekly_promotion_share", streaming.run_stream_weekly_promotion_share, streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL)
 stream_customer_state_upsert = register("stream_customer_state_upsert", streaming.run_stream_customer_state_upsert, streaming.STREAM_CUSTOMER_STATE_UPSERT_SQL)
 stream_hourly_failures = register("stream_hourly_failures", streaming.run_stream_hourly_failures, streaming.STREAM_HOURLY_FAILURES_SQL)
+stream_stuck_customers = register("stream_stuck_customers", alerts.run_stream_stuck_customers, alerts.STREAM_STUCK_CUSTOMERS_SQL)

@@ -2,14 +2,15 @@
 
 A star is one fact table per calendar year of transaction attempts
 (``fact_transaction_<year>``) and four lookups: ``dim_scenario``,
-``dim_status``, ``dim_platform`` and ``dim_payment_channel``. Every table is
-read with its declared schema, so a file that lacks a column or stores one
-with another type stops the job instead of silently producing NULLs.
+``dim_status``, ``dim_platform`` and ``dim_payment_channel``. The schema of
+every file is checked before a table is read, so a file that lacks a column or
+stores one with another type stops the job instead of silently producing NULLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,7 @@ OFFER_SCHEMA = StructType([
 ])
 
 DEFAULT_YEARS = (2019, 2020)
+FOOTER_THREADS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -97,6 +99,43 @@ def check_schema(stored: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+def file_schemas(spark: SparkSession, files: Iterable[str]) -> Iterator[tuple[str, StructType]]:
+    """Each Parquet file with the schema in its footer.
+
+    Spark infers a table's schema from one file. Here all footers are read, by
+    ``FOOTER_THREADS`` threads at a time and without opening any data.
+    """
+    jvm, session = spark._jvm, spark._jsparkSession
+    hadoop = jvm.org.apache.hadoop.conf.Configuration(session.sessionState().newHadoopConf())
+    hadoop.setInt("parquet.metadata.read.parallelism", FOOTER_THREADS)
+    statuses = jvm.java.util.ArrayList()
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        statuses.add(path.getFileSystem(hadoop).getFileStatus(path))
+    convert = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(
+        session.sessionState().conf())
+    known: dict[str, StructType] = {}
+    for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(hadoop, statuses, True):
+        stored = footer.getParquetMetadata().getFileMetaData().getSchema()
+        text = stored.toString()
+        if text not in known:
+            known[text] = StructType.fromJson(json.loads(convert.convert(stored).json()))
+        yield footer.getFile().getName(), known[text]
+
+
+def check_files(table: DataFrame, schema: StructType, name: str) -> None:
+    """Raise SchemaMismatch unless every file of ``table`` stores ``schema``.
+
+    ``table`` is the whole Parquet table as Spark reads it.
+    """
+    check_schema(table.schema, schema, name)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    for file, stored in file_schemas(table.sparkSession, files):
+        check_schema(stored, schema, f"{name}, file {file}")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType,
                table: str) -> DataFrame:
     """Read one Parquet table, checked against and projected to ``schema``.
@@ -105,7 +144,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
     returned, projected to the declared columns.
     """
     stored = spark.read.parquet(path)
-    check_schema(stored.schema, schema, table)
+    check_files(stored, schema, table)
     return stored.select(*schema.fieldNames())
 
 

@@ -48,7 +48,7 @@ from paylens.sources.star import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     LOOKUP_SCHEMAS,
-    check_schema,
+    check_files,
     fact_table_name,
     read_table,
 )
@@ -72,7 +72,7 @@ def transaction_stream(spark: SparkSession, folder: str,
     folder = folder.rstrip("/")
     for year in years:
         path = f"{folder}/{fact_table_name(year)}.parquet"
-        check_schema(spark.read.parquet(path).schema, FACT_SCHEMA, fact_table_name(year))
+        check_files(spark.read.parquet(path), FACT_SCHEMA, fact_table_name(year))
     # A glob, so that a table stored as one file streams like a folder.
     names = ",".join(fact_table_name(y) for y in years)
     pattern = f"{folder}/{{{names}}}.parquet"
