@@ -90,6 +90,20 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
         6: ("", "", None, "allow"), 7: ("example.com", "", None, "allow"), 8: ("notexample.com", "/en/", "com/", "allow")}
 
 
+def test_words_of_a_template_are_mined_as_one_item(spark):
+    template = "/".join(f"part{c}" for c in "abcdefghijklmnopqrstuvwxy")
+    urls = [(f"http://shop{i}.net/{template}/{i}", True) for i in range(30)] + [(f"http://news.net/{i}/parta", False) for i in range(2)]
+    urls += [(f"http://club{i}.org/win/{'big' if i % 2 else 'small'}", i % 2 == 1) for i in range(40)]
+    labelled = spark.createDataFrame(urls, "url string, bad boolean")
+    pages = spark.createDataFrame([("http://x.com/partb",), ("http://x.com/parta",), ("http://x.com/partc/party/new",), ("http://x.org/big/win",),
+                                   ("http://x.org/win",), ("http://x.com/small",)], "url string")
+    judged = {r.url: r.verdict for r in url_rules.judge_urls(pages, labelled, [], []).collect()}
+    assert [judged[r.url] for r in pages.collect()] == ["block", "block", "block", "block", "allow", "allow"]
+    host, path = url_rules.host_and_path(F.col("url"))
+    rules = url_rules.mine_rules(labelled.select(url_rules.url_tokens(host, path).alias("tokens"), "bad"))
+    assert rules.select("rule").distinct().count() < 100
+
+
 def test_forest_tells_secrets_from_lookalikes(spark):
     docs = spark.range(200).select(
         F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"),
