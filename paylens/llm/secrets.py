@@ -15,14 +15,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AROUND = 40
+# What stands before and after a place, as groups. Texts are searched with as many blanks in front.
+BEFORE = rf"(?<=([\s\S]{{{AROUND}}}))"
+AFTER = rf"([\s\S]{{0,{AROUND}}})"
 # A digit is required, which spares nearly all words of running text.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{12,}"
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Za-z0-9+/_-]{12})" + BEFORE
+             + r"([A-Za-z0-9+/_-]+)(?=" + AFTER + ")")
 # A name and a sign of assignment, then a value: quoted, or up to white space or the next assignment. The value is only
-# looked at, so that assignments within it are found as well.
-ASSIGNED = (r"(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential|auth)[\w.-]{0,40}+[\"'`\]]{0,3}[ \t]*"
-            r"[:=]{1,3}>?[ \t]*+(?=(\".+?(?<!\\)\"|'.+?(?<!\\)'|`.+?`|\S+?(?=[,;&][\"']?[\w.-]{1,60}+[\"']?[:=]|\s|$)))")
+# looked at, so that assignments within quotes are found as well.
+NAMED = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential|auth)[\w.-]{0,40}+[\"'`\]]{0,3}"
+ASSIGNED = (rf"(?i){NAMED}[ \t]*[:=]{{1,3}}>?[ \t]*+" + BEFORE + r"(?=(\".+?(?<!\\)\"|'.+?(?<!\\)'|`.+?`|"
+            rf"\S+?(?=[,;&][\"']?[\w.-]{{1,60}}+[\"']?[:=]|{NAMED}[:=]{{1,3}}[^\s:=]|\s|$))" + AFTER + ")")
 QUOTED = r"""^(["'`])(.+)\1$"""
-AROUND = 40
 # Common words and word parts of three or more letters.
 DICTIONARY = ("able and are com data example for from http mail name not page ing ion key last ment "
               "new page pass post ter test that the this tion user web with word www").split()
@@ -30,20 +35,30 @@ FEATURES = ["length", "transitions", "digits", "capitals", "variety", "coverage"
             "placeholder", "test_path", "host_or_address"]
 
 
+def matches(text: Column, pattern: str) -> list[Column]:
+    """What stands before, in and after each match, as three lists."""
+    padded = F.concat(F.lit(" " * AROUND), text)
+    return [F.regexp_extract_all(padded, F.lit(pattern), F.lit(group)) for group in (1, 2, 3)]
+
+
+def place(value: Column, before: Column, after: Column) -> Column:
+    return F.struct(value.alias("value"), F.right(before, F.lit(AROUND)).alias("before"), F.substring(after, 1, AROUND).alias("after"))
+
+
 def assigned_values(text: Column) -> Column:
-    """Structs (lead, value): values given to telling names, and what leads up to them.
+    """Places (value, before, after) of values given to telling names.
 
     A value without quotes may end at a separator or go on behind it, so both
     forms are taken.
     """
-    def split(lead: Column, raw: Column) -> Column:
-        inner = F.regexp_extract(raw, QUOTED, 2)
+    def split(found: Column) -> Column:
+        before, raw, after = found["0"], found["1"], found["2"]
+        quote, inner = F.substring(raw, 1, 1), F.regexp_extract(raw, QUOTED, 2)
         bare = F.array(raw, F.regexp_extract(raw, r"^[^,;&]+", 0), F.regexp_replace(raw, r"[,;.)\]}>\"'`]+$", ""))
-        return F.when(inner != "", F.array(F.struct(F.concat(lead, F.substring(raw, 1, 1)).alias("lead"), inner.alias("value")))
-                      ).otherwise(F.transform(bare, lambda v: F.struct(lead.alias("lead"), v.alias("value"))))
+        return F.when(inner != "", F.array(place(inner, F.concat(before, quote), F.concat(quote, after)))).otherwise(
+            F.transform(bare, lambda v: place(v, before, F.substring(F.concat(raw, after), F.length(v) + 1, F.lit(AROUND)))))
 
-    leads, values = (F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(group)) for group in (0, 1))
-    return F.flatten(F.zip_with(leads, values, split))
+    return F.flatten(F.transform(F.arrays_zip(*(m.alias(str(i)) for i, m in enumerate(matches(text, ASSIGNED)))), split))
 
 
 def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -53,20 +68,16 @@ def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", pat
     at its first occurrence. Null and empty texts have no candidates; a null
     path tells nothing.
     """
-    free = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))),
-                       lambda v: F.struct(F.lit("").alias("lead"), v.alias("value")))
+    free = F.transform(F.arrays_zip(*(m.alias(str(i)) for i, m in enumerate(matches(F.col(text), CANDIDATE)))),
+                       lambda found: place(found["1"], found["0"], found["2"]))
     # Sorted by value, then by place in the list, so that the first of each value is kept.
     places = F.array_sort(F.transform(F.concat(assigned_values(F.col(text)), free), lambda f, i: F.struct(
-        f["value"].alias("value"), i.alias("place"), f["lead"].alias("lead"))))
+        f["value"].alias("value"), i.alias("place"), f["before"].alias("before"), f["after"].alias("after"))))
     firsts = F.transform(F.array(places), lambda all: F.filter(all, lambda f, i: (f["value"] != "") & (
         (i == 0) | (F.get(all, i - 1)["value"] != f["value"]))))[0]
-    found = docs.select(F.col(id), F.col(path).alias("_path"), F.col(text).alias("_text"), F.explode(firsts).alias("_found"))
-    found = found.select(id, "_path", "_text", "_found.value", F.col("_found.lead").alias("_lead"))
-    at = F.expr("instr(_text, concat(_lead, value)) + length(_lead)")
-    first = F.greatest(at - AROUND, F.lit(1))
-    around = found.select(id, "_path", "value",
-                          F.lower(F.substring("_text", first, at - first)).alias("before"),
-                          F.substring("_text", at + F.length("value"), F.lit(AROUND)).alias("after"))
+    # The text itself stays behind: a long one may have very many candidates.
+    around = (docs.select(F.col(id), F.col(path).alias("_path"), F.explode(firsts).alias("_found"))
+              .select(id, "_path", "_found.value", F.lower("_found.before").alias("before"), "_found.after"))
     size, value = F.length("value"), F.col("value")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     known = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")

@@ -65,15 +65,15 @@ def shard_by_size(docs: DataFrame, shards: int, size: Column, id: str = "doc_id"
                   tolerance: float = 0.0) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, shards being of nearly equal size.
 
-    The order is that of a hash of the id, which mixes all sources into every
-    shard. A shard misses the mean by about one row at most. Rows with the
-    same id, or without one, stay together. Slots count from 0 in each shard
+    The order is that of a hash of the id and size, which mixes all sources into
+    every shard and spreads rows without an id. A shard misses the mean by about
+    one row at most. Rows with the same id and size stay together. Slots count from 0 in each shard
     without gaps; they are numbered in parallel from the row counts below each
     part of a shard. Existing columns of these names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    key = F.xxhash64(F.col(id)).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
+    key = F.xxhash64(F.col(id), size.cast("long")).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
     part = F.shiftright("_key", KEY_BITS - SLOT_BITS)
     with Scratch(docs.sparkSession, "sharding") as scratch:
         keyed = scratch.save(docs.select(key.alias("key"), size.cast("long").alias("size")), "keys")

@@ -4,7 +4,7 @@ Running text is full of common words, while menus, notices and lists have few,
 so chains of content words behind common ones describe what an article says. A
 document's fingerprint is the set of its chains. Sets are compared by Jaccard
 similarity, which cannot exceed the ratio of their sizes: documents only meet
-others of about the same set size that share one of their least signatures.
+others of about the same set size that share one of their rarest signatures.
 """
 
 from __future__ import annotations
@@ -104,7 +104,8 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id: str = "doc_id", t
     Documents of at least ``least`` likeness are linked, and ``class_id`` is
     the smallest id that links lead to. Equal sets are compared once. Sizes are
     cut into partitions so wide that similar sets lie in the same or the next
-    one; in these, two similar sets share one of their first signatures.
+    one; in these, two similar sets share one of their rarest signatures, which
+    unlike texts with a common footer don't.
     """
     sets = docs.select(F.col(id), signatures(F.col(text)).alias("set")).withColumn("fingerprint", fingerprint(F.col("set")))
     names = pinned(sets.select(id, "fingerprint"))
@@ -112,9 +113,14 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id: str = "doc_id", t
                        .where("id IS NOT NULL"))
     size = F.size("set")
     level = F.floor(F.log(size.cast("double")) / -math.log(least))
-    first = F.slice("set", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    keyed = different.where(size > 0).select("id", size.alias("size"), level.alias("level"),
-                                             F.explode(first).alias("signature"))
+    each = different.select("id", size.alias("size"), level.alias("level"), F.explode("set").alias("signature"))
+    common = each.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Signatures of one document only come first, but can't be shared.
+    rarest = each.join(common, "signature", "left").groupBy("id", "size", "level").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "signature"))).alias("rarest"))
+    first = F.slice("rarest", 1, F.col("size") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1)
+    keyed = pinned(rarest.select("id", "size", "level", F.explode(first).alias("s")).where("s.n > 1")
+                   .select("id", "size", "level", "s.signature"))
     upper = keyed.select("id", "size", "signature", F.explode(F.array("level", F.col("level") - 1)).alias("level"))
     left, right = keyed.alias("l"), upper.alias("r")
     # Candidates are ids only; each pair fetches its sets once.

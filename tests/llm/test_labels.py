@@ -129,6 +129,16 @@ def test_any_value_given_to_a_telling_name_is_a_candidate(spark):
         assert found[i, value].assigned == 1 and found[i, value].named == 1, value
 
 
+def test_work_on_a_long_line_grows_with_its_length(spark):
+    # Made-up assignments, all in one line.
+    texts = ["token=" * 50_000, "&".join(f"key{i}=value{i}" for i in range(40_000)), "".join(f'"pwd": "v{i}", ' for i in range(40_000))]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secrets.find_candidates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.sum("length").alias("length")).collect()
+    counts = {r.doc_id: (r.n, r.length) for r in found}
+    assert counts[0][1] < 100 and 40_000 <= counts[1][0] < 130_000 and counts[2][0] == 40_000
+    assert all(length < 3 * len(texts[i]) for i, (_, length) in counts.items())
+
+
 def test_copies_of_a_finding_do_not_fill_the_training_rows(spark):
     # Made-up tokens, each in 100 documents.
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"),

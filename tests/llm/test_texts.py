@@ -141,6 +141,25 @@ def test_spot_signatures_link_equal_and_near_texts(spark):
     assert len(rows) == len(texts)
 
 
+def test_similar_documents_equal_all_pairs(spark):
+    draw, footer = random.Random(8), " all of the rights reserved in the country by the owner of this"
+    texts = []
+    for _ in range(40):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(draw.choice([20, 60, 62]))]
+        for _ in range(3):
+            changed = list(words)
+            for _ in range(draw.randrange(6)):
+                changed[draw.randrange(len(words))] = f"w{draw.randrange(10**6)}"
+            texts.append(" the ".join(changed) + footer)
+    sets = [set(r.s) for r in table(spark, texts).select("doc_id", spot_signatures.signatures(F.col("text")).alias("s"))
+            .orderBy("doc_id").collect()]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min(group[j] for j, t in enumerate(sets) if len(s & t) >= 0.8 * len(s | t)) for s in sets]
+    found = {r.doc_id: r.class_id for r in spot_signatures.similar_documents(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == group and 40 <= len(set(group)) < 110
+
+
 def test_signatures_come_from_all_parts_of_a_text(spark):
     names = [" ".join(f"{c}{i}" for i in range(40)) for c in "xyz"]
     texts = [f"{names[0]} of the", f"{names[1]} of the", f"the {names[0]} of {names[1]}", f"the {names[0]} of {names[2]}",
