@@ -3,6 +3,8 @@ and extra columns whose names it uses itself. All rows are made up for the tests
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,26 @@ def test_pipeline_on_odd_and_empty_tables(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert result.count() <= len(rows)
+
+
+def test_pipeline_keeps_clean_documents_and_only_those(spark, tmp_path):
+    draw = random.Random(6)
+    def text(n):
+        return f"Document {n} says: " + " ".join(draw.choices([f"word{i}" for i in range(3000)], k=80)) + "."
+    clean = [text(n) for n in range(300)]
+    passage = " ".join(f"item{i}" for i in range(30))
+    texts = clean + clean[:20] + [f"{clean[0]} {n} {passage}." for n in range(1)] + ["BUY!!! $$$ " * 20 + str(n) for n in range(60)]
+    spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 321)) for i in range(0, len(texts), 2)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        left.append({r.doc_id: r.text for r in docs.collect()})
+    assert set(left[0]) == set(range(321))
+    assert set(left[1]) == set(range(300)) | {320}
+    assert set(left[2]) == set(left[1]) and passage not in left[2][320]
+    # The mixture takes four fifths of one source.
+    assert 0.7 < len(left[3]) / len(left[2]) < 0.9 and left[4] == left[3]
