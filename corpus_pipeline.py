@@ -14,7 +14,7 @@ from paylens.llm.mixing import mix_by_topic
 from paylens.llm.quality import keep_good
 from paylens.llm.sharding import shard_by_size
 from paylens.llm.simhash import drop_near_duplicates
-from paylens.llm.storage import read_table
+from paylens.llm.storage import Scratch, read_table
 from paylens.session import run_folder
 
 
@@ -51,11 +51,15 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``.
 
-    Each stage's result is written to the session's checkpoint folder, so a
-    failed run can be looked at, and the next stage reads it from there.
+    Each stage's result is written to the session's checkpoint folder and read
+    by the next stage, which a lost executor then can't set back. Only the last
+    result stays.
     """
-    docs, out = read_table(spark, folder, "documents"), run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
-    return docs
+    docs, result = read_table(spark, folder, "documents"), run_folder(spark, "corpus")
+    with Scratch(spark, "corpus-stages") as stages:
+        for number, (_, stage) in enumerate(STAGES[:-1]):
+            docs = stages.save(stage(spark, docs, folder), str(number))
+            if number:
+                stages.drop(str(number - 1))
+        STAGES[-1][1](spark, docs, folder).write.parquet(result)
+    return spark.read.parquet(result)
