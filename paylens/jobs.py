@@ -19,6 +19,7 @@ from paylens.plans import (
 from paylens.sources.star import load_star
 from paylens.streaming import alerts
 from paylens.streaming import jobs as streaming
+from paylens.streaming import sessions as session_stream
 
 Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {}
@@ -130,3 +131,4 @@ stream_weekly_promotion_share = register("stream_weekly_promotion_share", stream
 stream_customer_state_upsert = register("stream_customer_state_upsert", streaming.run_stream_customer_state_upsert, streaming.STREAM_CUSTOMER_STATE_UPSERT_SQL)
 stream_hourly_failures = register("stream_hourly_failures", streaming.run_stream_hourly_failures, streaming.STREAM_HOURLY_FAILURES_SQL)
 stream_stuck_customers = register("stream_stuck_customers", alerts.run_stream_stuck_customers, alerts.STREAM_STUCK_CUSTOMERS_SQL)
+stream_payment_sessions = register("stream_payment_sessions", session_stream.run_stream_payment_sessions, sessions.PAYMENT_SESSIONS_SQL)

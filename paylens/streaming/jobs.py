@@ -147,7 +147,8 @@ def merge_batch(spark: SparkSession, table: str, changed: DataFrame, schema: Str
     updated = changed.select(*schema.fieldNames())
     if earlier:
         previous = spark.read.schema(schema).parquet(f"{table}/version={earlier[-1]}")
-        updated = previous.join(updated, list(keys), "left_anti").unionByName(updated)
+        same = [previous[k].eqNullSafe(updated[k]) for k in keys]
+        updated = previous.join(updated, same, "left_anti").unionByName(updated)
     updated.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
 
 
@@ -190,10 +191,11 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{log}/epoch={epoch_id}")
-        # One small row per calendar month.
-        touched = [r["year"] * 12 + r["month"] for r in batch.select("year", "month").distinct().collect()]
+        # One small row per calendar month. Rows without a time form a month of their own.
+        month = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
+        touched = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]
         customers = read_epoch_log(spark, log, ["year", "month", "customer_id"], changes.schema)
-        monthly = (customers.where((F.col("year") * 12 + F.col("month")).isin(touched)).groupBy("year", "month")
+        monthly = (customers.where(month.isin(touched)).groupBy("year", "month")
                    .agg(F.sum("n").alias("number_trans"), F.count(F.lit(1)).alias("number_cus")))
         merge_batch(spark, months, monthly, MONTH_SCHEMA, ["year", "month"], epoch_id)
 

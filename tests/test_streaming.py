@@ -16,6 +16,8 @@ from paylens.plans import promotions
 from paylens.sources.star import FACT_COLUMNS, load_star
 from paylens.streaming import jobs as streaming
 from paylens.streaming.jobs import CUSTOMER_STATE_SCHEMA, MONTH_SCHEMA, merge_batch, read_snapshot
+from paylens.streaming.sessions import stream_payment_sessions
+from tests.builders import fact, make_star
 from tests.frames import duckdb_rows, same_rows
 
 
@@ -130,3 +132,19 @@ def test_monthly_table_is_readable_between_batches(spark, data_root, monkeypatch
         "UNION ALL SELECT * FROM fact_transaction_2020", ""))
     ok, why = same_rows(stored, expected)
     assert ok, why
+
+
+def test_rows_without_a_time_or_customer_are_merged_once(spark):
+    folder, out = (tempfile.mkdtemp(prefix="paylens-stream-") for _ in range(2))
+    # Made-up rows; the second table brings more of the same customer and month.
+    lost = (1, None, 1, 1, 1, "0", 1, 10, None)
+    star = make_star(spark, [lost, fact(2, 5, "2019-02-01 10:00:00")], [(3, *lost[1:]), fact(4, 5, "2019-02-01 10:20:00")])
+    for year in (2019, 2020):
+        star.fact(year).coalesce(1).write.parquet(f"{folder}/fact_transaction_{year}.parquet")
+    star.status.write.parquet(f"{folder}/dim_status.parquet")
+    months = streaming.stream_monthly_activity(spark, folder, f"{out}/months", files_per_batch=1)
+    assert {(r.year, r.month): r.number_trans for r in months.collect()} == {(None, None): 2, (2019, 2): 2}
+    customers = streaming.stream_customer_state_upsert(spark, folder, f"{out}/customers", files_per_batch=1)
+    assert {r.customer_id: r.successes for r in customers.collect()} == {None: 2, 5: 2}
+    sessions = stream_payment_sessions(spark, folder, f"{out}/sessions", files_per_batch=1).where("customer_id = 5").collect()
+    assert [(r.attempts, r.spent) for r in sessions] == [(2, 20)]
