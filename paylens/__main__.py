@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import argparse
 import ast
+import logging
 import sys
 
 from paylens import jobs
 from paylens.plans import activity, customers, quality, rfm
 from paylens.session import build_session
 from paylens.sources.star import write_transactions
-from paylens.streaming import jobs as streaming
 
 WRITERS = {
     "labelled_transactions": activity.write_labelled_transactions,
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
                      help="a parameter of the analysis, such as category=Telco, k=5 or table=dim_status")
     args = parser.parse_args(argv)
 
-    if args.command == "run" and args.state and args.job not in streaming.RUNNERS:
+    if args.command == "run" and args.state and not args.job.startswith("stream_"):
         parser.error("--state is for streaming jobs only")
     if args.command == "list":
         for name in jobs.JOBS:
@@ -67,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master, app_name=f"paylens-{args.job}")
+    # Findings that a job reports beside its result.
+    logging.basicConfig()
+    logging.getLogger("paylens").setLevel(logging.INFO)
     parameters = dict(args.set)
     if args.state:
         parameters["state"] = args.state

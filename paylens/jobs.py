@@ -14,10 +14,10 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import (
-    activity, attribution, cohorts, customers, extracts, gaps, kpis, promotions, quality, refresh, retention, rfm,
-    sessions, trends, usage)
+    activity, attribution, cohorts, customers, effects, extracts, gaps, kpis, promotions, quality, recommendations, refresh,
+    retention, rfm, sessions, trends, usage)
 from paylens.sources.star import load_star
-from paylens.streaming import alerts
+from paylens.streaming import alerts, dominant
 from paylens.streaming import jobs as streaming
 from paylens.streaming import sessions as session_stream
 
@@ -113,6 +113,7 @@ rfm_segment_counts = on_star(rfm.rfm_segment_counts, rfm.RFM_SEGMENT_COUNTS_SQL)
 rfm_offer_assignment = on_star(rfm.rfm_offer_assignment, rfm.RFM_OFFER_ASSIGNMENT_SQL)
 approx_rfm_segments = on_star(rfm.approx_rfm_segments)
 customer_segment_migration = on_star(rfm.customer_segment_migration, rfm.CUSTOMER_SEGMENT_MIGRATION_SQL)
+rfm_segment_history = on_star(rfm.rfm_segment_history, rfm.RFM_SEGMENT_HISTORY_SQL)
 labelled_transactions = on_star(activity.labelled_transactions, activity.LABELLED_TRANSACTIONS_SQL)
 activity_cube = on_star(activity.activity_cube, activity.ACTIVITY_CUBE_SQL)
 subcategory_affinity = on_star(activity.subcategory_affinity, activity.SUBCATEGORY_AFFINITY_SQL)
@@ -125,6 +126,9 @@ payment_sequences = on_star(usage.payment_sequences, usage.PAYMENT_SEQUENCES_SQL
 cross_category_retention = on_star(usage.cross_category_retention)
 unusual_category_days = on_star(usage.unusual_category_days, usage.UNUSUAL_CATEGORY_DAYS_SQL)
 refresh_monthly_figures = on_star(refresh.refresh_monthly_figures, refresh.REFRESH_MONTHLY_FIGURES_SQL)
+promotion_effect = on_star(effects.promotion_effect)
+promotion_effect_estimate = on_star(effects.promotion_effect_estimate)
+next_service_recommendations = on_star(recommendations.next_service_recommendations)
 stream_monthly_activity = register("stream_monthly_activity", streaming.run_stream_monthly_activity, streaming.STREAM_MONTHLY_ACTIVITY_SQL)
 stream_distinct_transactions = register("stream_distinct_transactions", streaming.run_stream_distinct_transactions, streaming.STREAM_DISTINCT_TRANSACTIONS_SQL)
 stream_weekly_promotion_share = register("stream_weekly_promotion_share", streaming.run_stream_weekly_promotion_share, streaming.STREAM_WEEKLY_PROMOTION_SHARE_SQL)
@@ -132,3 +136,4 @@ stream_customer_state_upsert = register("stream_customer_state_upsert", streamin
 stream_hourly_failures = register("stream_hourly_failures", streaming.run_stream_hourly_failures, streaming.STREAM_HOURLY_FAILURES_SQL)
 stream_stuck_customers = register("stream_stuck_customers", alerts.run_stream_stuck_customers, alerts.STREAM_STUCK_CUSTOMERS_SQL)
 stream_payment_sessions = register("stream_payment_sessions", session_stream.run_stream_payment_sessions, sessions.PAYMENT_SESSIONS_SQL)
+stream_dominant_customers = register("stream_dominant_customers", dominant.run_stream_dominant_customers)

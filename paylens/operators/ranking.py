@@ -102,6 +102,28 @@ def exact_percent_rank(values: DataFrame, value: str, bounds: Sequence[float],
         .alias(out))
 
 
+def percent_rank_in_groups(values: DataFrame, groups: Sequence[str], value: str,
+                           out: str = "percent_rank") -> DataFrame:
+    """Exact percent rank of every distinct ``value`` among the rows of its group.
+
+    ``value`` holds whole numbers, never NULL. Equal values are counted first.
+    Buckets on a log scale then spread each group over many tasks, so a few
+    large groups rank as well as many small ones, without bounds to look up.
+    """
+    scale = F.signum(value) * F.floor(8 * F.log2(F.abs(F.col(value).cast("double")) + 1))
+    counted = (values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_bucket", scale))
+    group = Window.partitionBy(*groups)
+    # At most about a thousand buckets per group.
+    buckets = (counted.groupBy(*groups, "_bucket").agg(F.sum("_rows").alias("_in_bucket"))
+               .withColumn("_n", F.sum("_in_bucket").over(group))
+               .withColumn("_upto", F.sum("_in_bucket").over(group.orderBy("_bucket"))))
+    upto = F.sum("_rows").over(Window.partitionBy(*groups, "_bucket").orderBy(value))
+    before = F.col("_upto") - F.col("_in_bucket") + upto - F.col("_rows")
+    return counted.join(buckets, [*groups, "_bucket"]).select(
+        *groups, value, F.when(F.col("_n") > 1, before / (F.col("_n") - 1)).otherwise(0.0).alias(out))
+
+
 def with_approx_percent_rank(df: DataFrame, value: str, quantiles: Sequence[float],
                              points: int, nulls: Column, known: Column, total: Column,
                              out: str, descending: bool = False) -> DataFrame:

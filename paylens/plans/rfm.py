@@ -17,13 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import as_date, is_success, label_key, percent_text
+from paylens.functions.columns import as_date, index_month, index_year, is_success, label_key, month_index, percent_text
 from paylens.functions.sql_text import key, pct
 from paylens.operators.lookup import keys_with_label
 from paylens.operators.ranking import (
     with_approx_percent_rank,
     bucket_count,
     exact_percent_rank,
+    percent_rank_in_groups,
     quantile_bounds,
 )
 from paylens.session import shared_folder
@@ -46,22 +47,27 @@ SEGMENT_RULES = [
 ]
 
 
+def successes_of_category(star: Star, category: str, years: Sequence[int]) -> DataFrame:
+    """Successful transactions of one category, with the year of their table and
+    the amount as a decimal that sums exactly."""
+    return (star.facts(years, ["customer_id", "transaction_id", "scenario_id", "status_id",
+                               "charged_amount", "transaction_time"], with_source_year=True)
+            .where(is_success())
+            .join(keys_with_label(star.scenario, "scenario_id", "category", category),
+                  "scenario_id", "left_semi")
+            .withColumn("amount", F.col("charged_amount").cast("decimal(20,0)")))
+
+
 def rfm_metrics(star: Star, category: str = "Billing", years: Sequence[int] = (2019, 2020),
                 as_of: str | datetime.date = AS_OF) -> DataFrame:
     """Per customer: days from the last transaction's date to ``as_of``
     (which does not filter rows), distinct transaction ids, and the summed
     amount of all rows."""
-    rows = (star.facts(years, ["customer_id", "transaction_id", "scenario_id", "status_id",
-                               "charged_amount", "transaction_time"])
-            .where(is_success())
-            .join(keys_with_label(star.scenario, "scenario_id", "category", category),
-                  "scenario_id", "left_semi"))
-    return (rows.groupBy("customer_id")
+    return (successes_of_category(star, category, years).groupBy("customer_id")
             .agg(F.datediff(as_date(as_of), F.to_date(F.max("transaction_time")))
                  .cast("int").alias("recency"),
                  F.count_distinct("transaction_id").alias("frequency"),
-                 F.sum(F.col("charged_amount").cast("decimal(20,0)")).cast("bigint")
-                 .alias("monetary")))
+                 F.sum("amount").cast("bigint").alias("monetary")))
 
 
 def _metrics_cte(years: Sequence[int] = (2019, 2020), as_of: str = AS_OF) -> str:
@@ -232,6 +238,73 @@ FROM l LEFT JOIN dim_segment_offer o ON {key('o.segment')} = {key('l.label')}
 """
 
 
+def segments_in_periods(metrics: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """``metrics`` with the segment ``label`` of each customer among the customers of the same period.
+
+    Three edges per metric and period decide all tiers, so the ranks are not
+    joined back to the customers.
+    """
+    shared_folder(metrics.sparkSession)
+    # Keys grow with the rank. An unknown amount is the lowest.
+    keys = {"r": -F.col("recency").cast("long"), "f": F.col("frequency"), "m": F.coalesce("monetary", F.lit(-2**63))}
+    metrics = metrics.withColumns(keys).checkpoint(eager=True)
+    values = metrics.select(*periods, F.explode(F.create_map(*[x for k in keys for x in (F.lit(k), F.col(k))])).alias("metric", "value"))
+    ranked = percent_rank_in_groups(values, [*periods, "metric"], "value")
+    # One row per period.
+    edges = ranked.groupBy(*periods).agg(*[
+        F.max(F.when((F.col("metric") == k) & (tier(F.col("percent_rank")) >= t), F.col("value"))).alias(f"{k}{t}")
+        for k in keys for t in (2, 3, 4)])
+    tiers = [F.when(F.col(k) <= F.col(f"{k}4"), 4).when(F.col(k) <= F.col(f"{k}3"), 3).when(F.col(k) <= F.col(f"{k}2"), 2).otherwise(1)
+             for k in keys]
+    return (metrics.join(F.broadcast(edges), list(periods))
+            .select(*periods, "customer_id", segment_label(*tiers).alias("label")))
+
+
+def rfm_segment_history(star: Star, category: str = "Billing", years: Sequence[int] = (2019, 2020)) -> DataFrame:
+    """Customers per RFM segment as they stood at the end of each month of ``years``.
+
+    A month sees all transactions up to its last day and ranks all customers
+    with one, active in that month or not. Each customer keeps one row per
+    active month; running totals over these few rows give every month's
+    metrics, so the facts are not read again for each month.
+    """
+    months = 12 * (years[-1] - years[0] + 1)
+    rows = (successes_of_category(star, category, years)
+            .withColumn("month_no", F.greatest(month_index(base_year=years[0]), F.lit(0))).where(F.col("month_no") < months))
+    # An id counts in the first month that has it.
+    ids = (rows.groupBy("customer_id", "transaction_id").agg(F.min("month_no").alias("month_no"))
+           .groupBy("customer_id", "month_no").agg(F.count("transaction_id").alias("new_ids")))
+    active = (rows.groupBy("customer_id", "month_no").agg(F.sum("amount").alias("amount"), F.max("transaction_time").alias("last"))
+              .join(ids, ["customer_id", "month_no"], "left"))
+    so_far = Window.partitionBy("customer_id").orderBy("month_no")
+    until = F.lead("month_no", 1, months).over(so_far) - 1
+    standing = active.select(
+        "customer_id", "month_no", until.alias("until"), F.max("last").over(so_far).alias("last"),
+        F.coalesce(F.sum("new_ids").over(so_far), F.lit(0)).alias("frequency"), F.sum("amount").over(so_far).cast("bigint").alias("monetary"))
+    monthly = (standing.withColumn("month_no", F.explode(F.sequence("month_no", "until")))
+               .withColumns({"year": index_year("month_no", years[0]), "month": index_month("month_no")})
+               .withColumn("recency", F.datediff(F.last_day(F.make_date("year", "month", F.lit(1))), F.to_date("last"))))
+    return (segments_in_periods(monthly.select("year", "month", "customer_id", "recency", "frequency", "monetary"), ["year", "month"])
+            .groupBy("year", "month", "label").agg(F.count(F.lit(1)).alias("number_of_customers")))
+
+
+RFM_SEGMENT_HISTORY_SQL = f"""
+WITH f AS (SELECT f.* FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020) f
+           JOIN dim_scenario s ON s.scenario_id = f.scenario_id WHERE f.status_id = 1 AND {key('s.category')} = 'billing'),
+d AS (SELECT last_day(CAST(unnest(generate_series(DATE '2019-01-01', DATE '2020-12-01', INTERVAL 1 MONTH)) AS DATE)) AS as_of),
+m AS (SELECT as_of, customer_id, date_diff('day', CAST(max(transaction_time) AS DATE), as_of) AS recency,
+             count(DISTINCT transaction_id) AS frequency, sum(charged_amount) AS monetary
+      FROM d JOIN f ON CAST(f.transaction_time AS DATE) <= as_of GROUP BY 1, 2),
+p AS (SELECT as_of, percent_rank() OVER (PARTITION BY as_of ORDER BY recency DESC) AS r,
+             percent_rank() OVER (PARTITION BY as_of ORDER BY frequency) AS f,
+             percent_rank() OVER (PARTITION BY as_of ORDER BY monetary NULLS FIRST) AS m FROM m),
+t AS (SELECT as_of, {_tier_sql('r')} AS r_tier, {_tier_sql('f')} AS f_tier, {_tier_sql('m')} AS m_tier FROM p)
+SELECT CAST(year(as_of) AS INTEGER) AS year, CAST(month(as_of) AS INTEGER) AS month, {_LABEL_SQL} AS label,
+       count(*) AS number_of_customers
+FROM t GROUP BY 1, 2, 3
+"""
+
+
 NO_ACTIVITY = "No activity"
 
 
@@ -245,18 +318,18 @@ def customer_segment_migration(star: Star, category: str = "Billing",
     customers show up as moves from and to it. Per pair of segments: the
     customers that made the move and their share of the from-segment.
 
-    The two segment tables meet in one join on customer_id (one row per
-    customer and year), and the count runs map-side over at most a hundred
-    segment pairs.
+    Both years are measured in one pass and ranked side by side. The count runs
+    map-side over at most a hundred segment pairs.
     """
-    def labels(year: int, out: str) -> DataFrame:
-        segments = rfm_segments(star, category, (year,), f"{year}-12-31")
-        return segments.select("customer_id", F.col("label").alias(out))
-
-    moves = (labels(from_year, "from_label")
-             .join(labels(to_year, "to_label"), "customer_id", "full")
-             .select(F.coalesce("from_label", F.lit(NO_ACTIVITY)).alias("from_label"),
-                     F.coalesce("to_label", F.lit(NO_ACTIVITY)).alias("to_label"))
+    metrics = (successes_of_category(star, category, (from_year, to_year)).groupBy("customer_id", "source_year")
+               .agg(F.datediff(F.make_date("source_year", F.lit(12), F.lit(31)), F.to_date(F.max("transaction_time"))).alias("recency"),
+                    F.count_distinct("transaction_id").alias("frequency"), F.sum("amount").cast("bigint").alias("monetary")))
+
+    def label(year: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("source_year") == year, F.col("label"))), F.lit(NO_ACTIVITY))
+
+    moves = (segments_in_periods(metrics, ["source_year"]).groupBy("customer_id")
+             .agg(label(from_year).alias("from_label"), label(to_year).alias("to_label"))
              .groupBy("from_label", "to_label")
              .agg(F.count(F.lit(1)).alias("number_of_customers")))
     # A few hundred rows at most: summing per from-segment is cheap.

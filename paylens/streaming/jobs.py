@@ -152,9 +152,10 @@ def merge_batch(spark: SparkSession, table: str, changed: DataFrame, schema: Str
     updated.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
 
 
-def read_snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The current version of a snapshot table; it can be read between batches."""
-    versions = _versions(spark, table)
+def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The current version of a snapshot table, or the latest one earlier than
+    ``before``; it can be read between batches."""
+    versions = [v for v in _versions(spark, table) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
@@ -376,12 +377,3 @@ def run_stream_customer_state_upsert(spark: SparkSession, folder: str, state: st
 
 def run_stream_hourly_failures(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return stream_hourly_failures(spark, folder, state or run_folder(spark, "stream_hourly_failures"))
-
-
-RUNNERS = {
-    "stream_monthly_activity": run_stream_monthly_activity,
-    "stream_distinct_transactions": run_stream_distinct_transactions,
-    "stream_weekly_promotion_share": run_stream_weekly_promotion_share,
-    "stream_customer_state_upsert": run_stream_customer_state_upsert,
-    "stream_hourly_failures": run_stream_hourly_failures,
-}
