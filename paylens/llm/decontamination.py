@@ -43,34 +43,71 @@ def in_long_runs(joined: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     return kept, run[kept]
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to its ``high``, end to end."""
+    count = high - low
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Windows:
     """The search patterns of some benchmark items.
 
     A window is ``length`` consecutive words of an item; a shorter item is one
-    window, and an item without words has none.
+    window, and an item without words has none. All windows are places in one
+    array of word numbers, so they take about ten bytes for each byte of text.
     """
 
-    def __init__(self, items: list[tuple[str, str | None]], length: int):
+    def __init__(self, items: list[tuple[str | None, str | None]], length: int):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        pairs = {-1}
-        for item, text in items:
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + SEPARATOR + 1) for w in words_of(text)]
-            pairs.update(a << 32 | b for a, b in zip(numbers, numbers[1:]))
-            for first in range(max(1, len(numbers) - length + 1) if numbers else 0):
-                owners.setdefault(tuple(numbers[first:first + length]), set()).add(item)
-        self.owners = list(owners.values())
-        self.lengths = np.array([len(w) for w in owners], dtype=np.int64)
-        self.patterns = np.zeros((len(owners), length), dtype=np.int64)
-        for row, window in zip(self.patterns, owners):
-            row[:len(window)] = window
-        self.pairs = np.array(sorted(pairs))
+        self.names = np.array(sorted({name for name, _ in items if name is not None}), dtype=object)
+        number = {name: i for i, name in enumerate(self.names)}
+        gap = np.zeros(length, dtype=np.int32)
+        parts, sizes, owner = [gap], [], []
+        for name, text in items:
+            if words := words_of(text):
+                numbers = (self.vocabulary.setdefault(w, len(self.vocabulary) + SEPARATOR + 1) for w in words)
+                parts += [np.fromiter(numbers, np.int32, len(words)), gap]
+                sizes.append(len(words))
+                owner.append(number.get(name, -1))
+        self.text = np.concatenate(parts)
+        pair = self.text[:-1].astype(np.int64) << 32 | self.text[1:]
+        self.pairs = np.append(-1, np.unique(pair[(self.text[:-1] > 0) & (self.text[1:] > 0)]))
+
+        size = np.array(sizes, dtype=np.int64)
+        count = np.maximum(1, size - length + 1)
+        first = length + np.cumsum(size + length) - size - length
+        starts = ranges(first, first + count)
+        # Equal windows have equal ranks, and ranks follow the order of their words.
+        _, at, window = np.unique(self.window_ranks(length)[starts], return_index=True, return_inverse=True)
+        self.starts, self.lengths = starts[at], np.repeat(np.minimum(size, length), count)[at]
+        self.heads = self.text[self.starts].astype(np.int64) << 32 | np.where(self.lengths > 1, self.text[self.starts + 1], 0)
+        item = np.repeat(np.array(owner, dtype=np.int64), count)
+        owned = np.unique((window * max(1, len(self.names)) + item)[item >= 0])
+        window, item = np.divmod(owned, max(1, len(self.names)))
+        self.items = item.astype(np.int32)
+        self.first_item = np.searchsorted(window, np.arange(len(at) + 1))
+
+    def window_ranks(self, length: int) -> np.ndarray:
+        """For each place, the rank of the ``length`` words from there on, by doubling."""
+        rank, width = self.text.astype(np.int64), 1
+        while width < length:
+            step = min(width, length - width)
+            second = np.zeros_like(rank)
+            second[:-step] = rank[step:]
+            rank = np.unique(rank << 32 | second, return_inverse=True)[1]
+            width += step
+        return rank
+
+    def starting_in(self, symbols: np.ndarray) -> np.ndarray:
+        """The windows whose first two words stand side by side in ``symbols``."""
+        heads = np.unique(np.concatenate((symbols << 32, symbols[:-1] << 32 | symbols[1:])))
+        return ranges(np.searchsorted(self.heads, heads), np.searchsorted(self.heads, heads, side="right"))
 
     def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start position and window of every occurrence in ``numbers``."""
         none = np.zeros(0, dtype=np.int64)
         at = np.flatnonzero(numbers)
-        if not len(self.owners) or not len(at):
+        if not len(self.starts) or not len(at):
             return none, none
         least = self.lengths.min()
         at = at[in_long_runs(np.diff(at) == 1, least)[0]]
@@ -88,11 +125,20 @@ class Windows:
         position = np.zeros_like(symbols)
         position[place] = at[kept]
         index = FMIndex(symbols, len(self.vocabulary) + SEPARATOR + 1)
-        low, high = index.search(self.patterns, self.lengths)
-        count = high - low
-        window = np.repeat(np.arange(len(count)), count)
-        suffixes = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return position[index.locate(suffixes)], window
+        window = self.starting_in(symbols)
+        low, high = index.search(self.text, self.starts[window], self.lengths[window])
+        return position[index.locate(ranges(low, high))], np.repeat(window, high - low)
+
+    def items_by_text(self, text: np.ndarray, window: np.ndarray, texts: int) -> list[list[str]]:
+        """The sorted names of the items that own the windows found in each of ``texts`` texts."""
+        found = np.unique(text * len(self.starts) + window)
+        text, window = np.divmod(found, max(1, len(self.starts)))
+        low, high = self.first_item[window], self.first_item[window + 1]
+        # Names are numbered in their order.
+        owned = np.unique(np.repeat(text, high - low) * max(1, len(self.names)) + self.items[ranges(low, high)])
+        text, item = np.divmod(owned, max(1, len(self.names)))
+        edges = np.searchsorted(text, np.arange(texts + 1))
+        return [self.names[item[a:b]].tolist() for a, b in zip(edges, edges[1:])]
 
 
 def search_shard(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | None = None) -> pd.DataFrame:
@@ -105,13 +151,11 @@ def search_shard(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | Non
     gap = np.zeros(1, dtype=np.int64)
     starts, window = windows.occurrences(np.concatenate([part for w in words for part in (w, gap)]))
     ends = starts + windows.lengths[window]
-    items: list[set[str]] = [set() for _ in words]
-    for doc, w in set(zip((np.searchsorted(first, starts, side="right") - 1).tolist(), window.tolist())):
-        items[doc] |= windows.owners[w]
+    items = windows.items_by_text(np.searchsorted(first, starts, side="right") - 1, window, len(words))
     if earlier is not None:
         for doc, (spans, names) in enumerate(zip(earlier["spans"], earlier["items"])):
-            if len(names):
-                items[doc].update(names)
+            if len(spans):
+                items[doc] = sorted({*items[doc], *names})
                 starts = np.append(starts, first[doc] + spans[::2])
                 ends = np.append(ends, first[doc] + spans[1::2])
     length = int(sizes.sum()) + len(sizes) + 1
@@ -123,7 +167,7 @@ def search_shard(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | Non
         "n_words": sizes,
         "n_hit": before[first + sizes] - before[first],
         "spans": [edges[a:b] - f for a, b, f in zip(doc_edges, doc_edges[1:], first)],
-        "items": [sorted(i) for i in items]})
+        "items": items})
 
 
 def search_batch(texts: pd.Series, windows: Windows, earlier: pd.DataFrame | None, cut: bool) -> pd.DataFrame:
@@ -154,19 +198,20 @@ def next_search(windows: Windows, cut: bool) -> Callable[..., Column]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int, text: str = "text",
-                  item: str = "item_id", item_text: str = "text", block_bytes: int = 32 << 20,
+                  item: str = "item_id", item_text: str = "text", block_bytes: int = 16 << 20,
                   cut: bool = False) -> DataFrame:
     """``docs`` with the struct ``found``: words, hit words, spans and items.
 
     A word is hit when it lies in an occurrence of a window, ``window``
     consecutive words of an item (all words of a shorter one). ``spans`` holds
     the first word of each run of hit words and the word after it, in turn.
-    Null and empty texts have no words. A benchmark of more than
+    Null and empty texts have no words. Items without an id hit words but are
+    not among ``items``. A benchmark of more than
     ``block_bytes`` is searched block by block, so that tasks never hold more
     of it at once. With ``cut``, ``found.rest`` is the text without the passages
     hit. An existing column ``found`` is replaced.
     """
-    known = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("words")).dropna()
+    known = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("words")).where("words IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     for block in range(blocks):

@@ -58,16 +58,16 @@ class FMIndex:
         self.sample_number = np.cumsum(self.sampled) - 1
         self.samples = order[self.sampled]
 
-    def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The range of suffixes that start with each pattern, by backward search.
 
-        Row i of ``patterns`` holds ``lengths[i]`` symbols, then padding.
+        Pattern i is the ``lengths[i]`` symbols of ``text`` from ``starts[i]`` on.
         """
-        low = np.zeros(len(patterns), dtype=np.int64)
-        high = np.full(len(patterns), len(self.last), dtype=np.int64)
-        for step in range(patterns.shape[1]):
+        low = np.zeros(len(starts), dtype=np.int64)
+        high = np.full(len(starts), len(self.last), dtype=np.int64)
+        for step in range(lengths.max(initial=0)):
             rows = np.flatnonzero((step < lengths) & (low < high))
-            symbol = patterns[rows, lengths[rows] - 1 - step]
+            symbol = text[starts[rows] + lengths[rows] - 1 - step]
             low[rows] = self.smaller[symbol] + self.ranks(symbol, low[rows])
             high[rows] = self.smaller[symbol] + self.ranks(symbol, high[rows])
         return low, high

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -97,20 +98,30 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [32 << 20, 10])
-def test_benchmark_hits_equal_a_scan_of_all_windows(spark, block_bytes):
-    items = ["a b c", "the", None, "", " ".join(f"x{i}" for i in range(1, 13)), "b c d e f g a b c a b c a b c"]
+@pytest.mark.parametrize("length", [1, 3, 10])
+def test_benchmark_hits_equal_a_scan_of_all_windows(spark, block_bytes, length):
+    items = ["a b c", "the", None, "", " ".join(f"x{i}" for i in range(1, 13)), "b c d e f g a b c a b c a b c", "a b c", "é a b c"]
+    names = ["10", "9", "8", "7", "6", None, "5", "10"]
     docs = ["A, b! c. q The", "", None, " ".join(f"x{i}" for i in range(2, 11)) + " é",
             "a b a b c a b c b c d e f g a b c a b c a b", "é é", " ".join(f"x{i}" for i in range(2, 14)), *ODD]
 
     def words(text):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
 
-    windows = {tuple(w[i:i + 10]) for w in map(words, items) if w for i in range(max(1, len(w) - 9))}
-    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    for row in decontamination.find_passages(table(spark, docs), benchmark, 10, block_bytes=block_bytes).collect():
+    windows = {(name, tuple(w[i:i + length])) for name, w in zip(names, map(words, items)) if w for i in range(max(1, len(w) - length + 1))}
+    benchmark = spark.createDataFrame(list(zip(names, items)), "item_id string, text string")
+    for row in decontamination.find_passages(table(spark, docs), benchmark, length, block_bytes=block_bytes).collect():
         own = words(row.text)
-        hit = {j for w in windows for i in range(len(own)) if tuple(own[i:i + len(w)]) == w for j in range(i, i + len(w))}
-        assert (row.found.n_words, row.found.n_hit) == (len(own), len(hit)), row.text
+        found = {(name, j) for name, w in windows for i in range(len(own)) if tuple(own[i:i + len(w)]) == w for j in range(i, i + len(w))}
+        assert (row.found.n_words, row.found.n_hit) == (len(own), len({j for _, j in found})), row.text
+        assert row["found"]["items"] == sorted({name for name, _ in found if name}), row.text
+
+
+def test_windows_take_little_memory():
+    draw = random.Random(1)
+    items = [(str(i), " ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(200))) for i in range(2000)]
+    windows = decontamination.Windows(items, 10)
+    assert len(pickle.dumps(windows)) < 16 * sum(len(text) for _, text in items)
 
 
 def test_benchmark_passages_are_cut_out(spark):
