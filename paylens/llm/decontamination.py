@@ -71,7 +71,9 @@ class Windows:
                 owner.append(number.get(name, -1))
         self.text = np.concatenate(parts)
         pair = self.text[:-1].astype(np.int64) << 32 | self.text[1:]
-        self.pairs = np.append(-1, np.unique(pair[(self.text[:-1] > 0) & (self.text[1:] > 0)]))
+        pair[(self.text[:-1] == 0) | (self.text[1:] == 0)] = -1
+        self.pairs, self.pair_at = np.unique(np.append(-1, pair), return_inverse=True)
+        self.pair_at = self.pair_at[1:].astype(np.int32)
 
         size = np.array(sizes, dtype=np.int64)
         count = np.maximum(1, size - length + 1)
@@ -80,7 +82,6 @@ class Windows:
         # Equal windows have equal ranks, and ranks follow the order of their words.
         _, at, window = np.unique(self.window_ranks(length)[starts], return_index=True, return_inverse=True)
         self.starts, self.lengths = starts[at], np.repeat(np.minimum(size, length), count)[at]
-        self.heads = self.text[self.starts].astype(np.int64) << 32 | np.where(self.lengths > 1, self.text[self.starts + 1], 0)
         item = np.repeat(np.array(owner, dtype=np.int64), count)
         owned = np.unique((window * max(1, len(self.names)) + item)[item >= 0])
         window, item = np.divmod(owned, max(1, len(self.names)))
@@ -98,10 +99,14 @@ class Windows:
             width += step
         return rank
 
-    def starting_in(self, symbols: np.ndarray) -> np.ndarray:
-        """The windows whose first two words stand side by side in ``symbols``."""
-        heads = np.unique(np.concatenate((symbols << 32, symbols[:-1] << 32 | symbols[1:])))
-        return ranges(np.searchsorted(self.heads, heads), np.searchsorted(self.heads, heads, side="right"))
+    def possible_in(self, symbols: np.ndarray) -> np.ndarray:
+        """The windows all of whose word pairs stand somewhere in ``symbols``."""
+        pair = np.unique(symbols[:-1] << 32 | symbols[1:])
+        at = np.searchsorted(self.pairs, pair, side="right") - 1
+        missing = np.ones(len(self.pairs), dtype=bool)
+        missing[at[self.pairs[at] == pair]] = False
+        before = np.concatenate(([0], np.cumsum(missing[self.pair_at], dtype=np.int32)))
+        return np.flatnonzero(before[self.starts] == before[self.starts + self.lengths - 1])
 
     def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start position and window of every occurrence in ``numbers``."""
@@ -125,7 +130,7 @@ class Windows:
         position = np.zeros_like(symbols)
         position[place] = at[kept]
         index = FMIndex(symbols, len(self.vocabulary) + SEPARATOR + 1)
-        window = self.starting_in(symbols)
+        window = self.possible_in(symbols)
         low, high = index.search(self.text, self.starts[window], self.lengths[window])
         return position[index.locate(ranges(low, high))], np.repeat(window, high - low)
 

@@ -63,9 +63,9 @@ class FMIndex:
 
         Pattern i is the ``lengths[i]`` symbols of ``text`` from ``starts[i]`` on.
         """
-        low = np.zeros(len(starts), dtype=np.int64)
-        high = np.full(len(starts), len(self.last), dtype=np.int64)
-        for step in range(lengths.max(initial=0)):
+        last = text[starts + lengths - 1]
+        low, high = self.smaller[last], self.smaller[last + 1]
+        for step in range(1, lengths.max(initial=0)):
             rows = np.flatnonzero((step < lengths) & (low < high))
             symbol = text[starts[rows] + lengths[rows] - 1 - step]
             low[rows] = self.smaller[symbol] + self.ranks(symbol, low[rows])
