@@ -7,13 +7,11 @@ so a stopped job restarts where it left off.
 
 Results are written in one of three exactly-once ways:
 
-* aggregates in update mode go to an *epoch log*: each micro-batch writes
-  the rows it changed to ``<out>/epoch=<id>``, replacing that folder if the
-  batch is replayed after a failure; the current value of a key is its row
-  from the latest epoch;
+* aggregates in update mode, such as the per-customer table, go to a change
+  log (see ``change_log``): each micro-batch stores the rows it changed;
 * the de-duplicated rows go to Spark's file sink, whose commit log makes
   appends exactly-once;
-* the per-customer and monthly tables are merged batch by batch into versioned
+* the monthly table, which stays small, is merged batch by batch into versioned
   snapshots ``<out>/version=<id>``: a batch reads the latest committed version,
   replaces the rows it changed, and writes its own version, so replaying a batch
   rewrites the same snapshot.
@@ -52,7 +50,7 @@ from paylens.sources.star import (
     fact_table_name,
     read_table,
 )
-
+from paylens.streaming.change_log import ChangeLog, committed, run_to_log
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 FILES_PER_BATCH = 1000
@@ -87,63 +85,11 @@ def lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # Sinks ---------------------------------------------------------------------
 
-def run_to_epoch_log(changes: DataFrame, out: str, checkpoint: str) -> StructType:
-    """Run an update-mode aggregation until the input is drained, appending
-    each micro-batch's changed rows to the epoch log at ``out``."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
-
-    query = (changes.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return changes.schema
-
-
-def read_epoch_log(spark: SparkSession, out: str, keys: Sequence[str],
-                   schema: StructType) -> DataFrame:
-    """Current rows of an epoch log: for each key, its row from the latest
-    epoch that changed it."""
-    try:
-        log = spark.read.schema(
-            StructType(schema.fields + [StructField("epoch", LongType())])).parquet(out)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "epoch"]
-    latest = (log.groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), "epoch").alias("_row")))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot versions whose write committed (their folder holds Spark's
-    ``_SUCCESS`` marker), found by listing the table folder. No data file is
-    opened, so the cost does not grow with the table."""
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(table)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if (status.isDirectory() and name.startswith("version=")
-                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
-            found.append(int(name[len("version="):]))
-    return sorted(found)
-
-
 def merge_batch(spark: SparkSession, table: str, changed: DataFrame, schema: StructType,
                 keys: Sequence[str], epoch_id: int) -> None:
     """Upsert the rows of ``changed`` into the snapshot table as version
     ``epoch_id``, built from the latest earlier version."""
-    earlier = [v for v in _versions(spark, table) if v < epoch_id]
+    earlier = [v for v in committed(spark, table, "version") if v < epoch_id]
     updated = changed.select(*schema.fieldNames())
     if earlier:
         previous = spark.read.schema(schema).parquet(f"{table}/version={earlier[-1]}")
@@ -155,7 +101,7 @@ def merge_batch(spark: SparkSession, table: str, changed: DataFrame, schema: Str
 def read_snapshot(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The current version of a snapshot table, or the latest one earlier than
     ``before``; it can be read between batches."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
+    versions = [v for v in committed(spark, table, "version") if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
@@ -188,15 +134,17 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
                .join(success, "status_id", "left_semi")
                .groupBy(year_of().alias("year"), month_of().alias("month"), "customer_id")
                .agg(F.count(F.lit(1)).alias("n")))
-    log, months = f"{out}/customer_months", f"{out}/months"
+    months = f"{out}/months"
+    log = ChangeLog(spark, f"{out}/customer_months", changes.schema, ["year", "month", "customer_id"], by=["year", "month"])
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{log}/epoch={epoch_id}")
+        batch = batch.persist()
+        log.add(batch, epoch_id)
         # One small row per calendar month. Rows without a time form a month of their own.
         month = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
         touched = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]
-        customers = read_epoch_log(spark, log, ["year", "month", "customer_id"], changes.schema)
-        monthly = (customers.where(month.isin(touched)).groupBy("year", "month")
+        batch.unpersist()
+        monthly = (log.current(epoch_id).where(month.isin(touched)).groupBy("year", "month")
                    .agg(F.sum("n").alias("number_trans"), F.count(F.lit(1)).alias("number_cus")))
         merge_batch(spark, months, monthly, MONTH_SCHEMA, ["year", "month"], epoch_id)
 
@@ -262,8 +210,7 @@ def stream_weekly_promotion_share(spark: SparkSession, folder: str, out: str,
                .groupBy(sunday_week().alias("week_number"))
                .agg(F.count(F.when(is_promotional(), F.lit(1))).alias("number_promotion_trans"),
                     F.count(F.lit(1)).alias("number_success_trans")))
-    schema = run_to_epoch_log(changes, f"{out}/weeks", f"{out}/checkpoint")
-    weeks = read_epoch_log(spark, f"{out}/weeks", ["week_number"], schema)
+    weeks = run_to_log(changes, ["week_number"], f"{out}/weeks", f"{out}/checkpoint")
     return (weeks.withColumn("promotion_ratio",
                              percent_text("number_promotion_trans", "number_success_trans"))
             .orderBy("week_number"))
@@ -278,24 +225,12 @@ SELECT {sql_week('transaction_time')} AS week_number,
 FROM e GROUP BY 1 ORDER BY 1
 """
 
-CUSTOMER_STATE_SCHEMA = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "customer_id", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "first_success_time", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-        {"name": "last_success_time", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-        {"name": "successes", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "spent", "type": AMOUNT_TYPE, "nullable": True, "metadata": {}},
-    ],
-})
-
 
 def stream_customer_state_upsert(spark: SparkSession, folder: str, out: str,
                                  years: Sequence[int] = DEFAULT_YEARS,
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep a per-customer table of successful activity current by merging
-    each micro-batch into it. Exact repeated rows count once."""
-    table = f"{out}/customers"
+    """Keep a per-customer table of successful activity current: each
+    micro-batch stores the customers it changed. Exact repeated rows count once."""
     changes = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
                .where(is_success())
                .dropDuplicates(FACT_COLUMNS)
@@ -305,14 +240,7 @@ def stream_customer_state_upsert(spark: SparkSession, folder: str, out: str,
                     F.count(F.lit(1)).alias("successes"),
                     F.sum(F.col("charged_amount").cast("decimal(20,0)")).cast(AMOUNT_TYPE)
                     .alias("spent")))
-    query = (changes.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(lambda batch, epoch_id: merge_batch(
-                 spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], epoch_id))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA)
+    return run_to_log(changes, ["customer_id"], f"{out}/customers", f"{out}/checkpoint")
 
 
 STREAM_CUSTOMER_STATE_UPSERT_SQL = """
@@ -341,9 +269,7 @@ def stream_hourly_failures(spark: SparkSession, folder: str, out: str,
                .groupBy(hour_of("transaction_time").alias("hour_start"), "payment_platform")
                .agg(F.count("status_id").alias("attempts"),
                     F.count(F.when(is_failure(), F.lit(1))).alias("failed")))
-    keys = ["hour_start", "payment_platform"]
-    schema = run_to_epoch_log(changes, f"{out}/hours", f"{out}/checkpoint")
-    return read_epoch_log(spark, f"{out}/hours", keys, schema)
+    return run_to_log(changes, ["hour_start", "payment_platform"], f"{out}/hours", f"{out}/checkpoint")
 
 
 STREAM_HOURLY_FAILURES_SQL = f"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.plans.sessions import SESSION_GAP_MINUTES, activity_slots, sessions_of
 from paylens.session import run_folder
 from paylens.sources.star import DEFAULT_YEARS, FACT_COLUMNS
-from paylens.streaming.jobs import FILES_PER_BATCH, read_epoch_log, run_to_epoch_log, transaction_stream
+from paylens.streaming.change_log import run_to_log
+from paylens.streaming.jobs import FILES_PER_BATCH, transaction_stream
 
 
 def stream_payment_sessions(spark: SparkSession, folder: str, out: str, years: Sequence[int] = DEFAULT_YEARS,
@@ -22,8 +23,7 @@ def stream_payment_sessions(spark: SparkSession, folder: str, out: str, years: S
     """
     slots = activity_slots(transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
                            .dropDuplicates(FACT_COLUMNS), gap_minutes)
-    schema = run_to_epoch_log(slots, f"{out}/slots", f"{out}/checkpoint")
-    return sessions_of(read_epoch_log(spark, f"{out}/slots", ["customer_id", "slot"], schema), gap_minutes)
+    return sessions_of(run_to_log(slots, ["customer_id", "slot"], f"{out}/slots", f"{out}/checkpoint"), gap_minutes)
 
 
 def run_stream_payment_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

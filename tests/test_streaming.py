@@ -4,6 +4,7 @@ the same checkpoint neither loses nor repeats rows."""
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from paylens.plans import promotions
 from paylens.sources.star import FACT_COLUMNS, load_star
 from paylens.streaming import jobs as streaming
-from paylens.streaming.jobs import CUSTOMER_STATE_SCHEMA, MONTH_SCHEMA, merge_batch, read_snapshot
+from paylens.streaming.change_log import ChangeLog
+from paylens.streaming.jobs import MONTH_SCHEMA, read_snapshot
 from paylens.streaming.sessions import stream_payment_sessions
 from tests.builders import fact, make_star
 from tests.frames import duckdb_rows, same_rows
@@ -47,27 +49,45 @@ def test_customer_upsert_rerun_and_replay_leave_table_unchanged(spark, data_root
     again = _rows(streaming.stream_customer_state_upsert(spark, folder, out))
     ok, why = same_rows(first, again)
     assert ok, why
-    # Merging the same batch twice under one epoch id gives one snapshot.
+    # Storing the same batch twice under one number changes the table once.
     table = f"{out}/customers"
-    last = max(int(name.split("=")[1]) for name in os.listdir(table)
-               if name.startswith("version="))
-    batch = (read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA).orderBy("customer_id").limit(3)
-             .withColumn("successes", F.col("successes") + 1))
-    merge_batch(spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], last + 1)
-    once = _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA))
-    merge_batch(spark, table, batch, CUSTOMER_STATE_SCHEMA, ["customer_id"], last + 1)
-    twice = _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA))
+    last = max(int(name.split("=")[1]) for name in os.listdir(table) if name.startswith("upto="))
+    log = ChangeLog(spark, table, streaming.stream_customer_state_upsert(spark, folder, out).schema, ["customer_id"])
+    batch = log.current().orderBy("customer_id").limit(3).withColumn("successes", F.col("successes") + 1)
+    changed = spark.createDataFrame(batch.collect(), log.schema)
+    log.add(changed, last + 1)
+    once = _rows(log.current())
+    log.add(changed, last + 1)
+    twice = _rows(log.current())
     ok, why = same_rows(once, twice)
     assert ok, why
-    assert len(once) == len(first)
-    # A later version whose write never committed (no _SUCCESS marker) is not read.
-    os.makedirs(f"{table}/version={last + 5}")
-    pq.write_table(pa.table({"customer_id": pa.array([1], pa.int64())}),
-                   f"{table}/version={last + 5}/part-0.parquet")
-    ok, why = same_rows(once, _rows(read_snapshot(spark, table, CUSTOMER_STATE_SCHEMA)))
+    assert len(once) == len(first) and len(set(once) - set(first)) == 3
+    # A later part whose write never committed (no _SUCCESS marker) is not read.
+    os.makedirs(f"{table}/upto={last + 5}")
+    pq.write_table(pa.table({"customer_id": pa.array([1], pa.int64())}), f"{table}/upto={last + 5}/part-0.parquet")
+    ok, why = same_rows(once, _rows(log.current()))
     assert ok, why
 
 
+@pytest.mark.parametrize("by", [[], ["city"]])
+def test_a_change_log_equals_the_latest_rows_and_stays_in_few_parts(spark, tmp_path, by):
+    """Made-up changes in 20 batches, each repeated as after a failure, with a restart on the way."""
+    draw, latest, kept = random.Random(3), {}, 0
+    schema = "city string, id long, n int"
+    for batch in range(20):
+        if batch in (0, 13):
+            log = ChangeLog(spark, str(tmp_path / "log"), spark.createDataFrame([], schema).schema, ["city", "id"], by)
+        changed = {(draw.choice(["Oslo", "Rome", None]), draw.choice([None, *range(30)])): batch for _ in range(draw.randrange(6))}
+        latest |= changed
+        rows = spark.createDataFrame([(*k, n) for k, n in changed.items()], schema).coalesce(1)
+        for _ in range(2):
+            log.add(rows, batch)
+        assert {(r.city, r.id): r.n for r in log.current(batch).collect()} == latest
+        assert log.current().count() == len(latest)
+        kept = max(kept, len(log.written))
+    assert kept <= 2 * 5
+
+
 def test_weekly_stream_equals_batch(spark, data_root):
     folder = f"{data_root}/odd"
     out = tempfile.mkdtemp(prefix="paylens-stream-")
@@ -102,8 +122,8 @@ def _fail_second_batch(monkeypatch, marker: str):
 
 
 @pytest.mark.parametrize("job,marker,folder", [
-    ("stream_monthly_activity", "epoch=1", "odd"),
-    ("stream_customer_state_upsert", "version=1", "sf0.001"),
+    ("stream_monthly_activity", "upto=1", "odd"),
+    ("stream_customer_state_upsert", "upto=1", "sf0.001"),
 ])
 def test_stream_restart_after_a_failed_batch_equals_batch(spark, data_root, monkeypatch,
                                                           job, marker, folder):
@@ -124,7 +144,7 @@ def test_stream_restart_after_a_failed_batch_equals_batch(spark, data_root, monk
 def test_monthly_table_is_readable_between_batches(spark, data_root, monkeypatch):
     path = f"{data_root}/odd"
     out = tempfile.mkdtemp(prefix="paylens-stream-")
-    _fail_second_batch(monkeypatch, "epoch=1")
+    _fail_second_batch(monkeypatch, "upto=1")
     with pytest.raises(Exception, match="made-up failure"):
         streaming.stream_monthly_activity(spark, path, out, files_per_batch=1)
     stored = _rows(read_snapshot(spark, f"{out}/months", MONTH_SCHEMA))
