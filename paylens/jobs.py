@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import (
     activity, attribution, cohorts, customers, effects, extracts, gaps, kpis, promotions, quality, recommendations, refresh,
-    retention, rfm, sessions, trends, usage)
+    retention, rfm, rfm_limits, sessions, trends, usage)
 from paylens.sources.star import load_star
 from paylens.streaming import alerts, dominant
 from paylens.streaming import jobs as streaming
@@ -114,6 +114,7 @@ rfm_offer_assignment = on_star(rfm.rfm_offer_assignment, rfm.RFM_OFFER_ASSIGNMEN
 approx_rfm_segments = on_star(rfm.approx_rfm_segments)
 customer_segment_migration = on_star(rfm.customer_segment_migration, rfm.CUSTOMER_SEGMENT_MIGRATION_SQL)
 rfm_segment_history = on_star(rfm.rfm_segment_history, rfm.RFM_SEGMENT_HISTORY_SQL)
+rfm_tier_limits = on_star(rfm_limits.rfm_tier_limits, rfm_limits.RFM_TIER_LIMITS_SQL)
 labelled_transactions = on_star(activity.labelled_transactions, activity.LABELLED_TRANSACTIONS_SQL)
 activity_cube = on_star(activity.activity_cube, activity.ACTIVITY_CUBE_SQL)
 subcategory_affinity = on_star(activity.subcategory_affinity, activity.SUBCATEGORY_AFFINITY_SQL)
