@@ -8,6 +8,9 @@ labelled findings.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -28,9 +31,8 @@ NAMED = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential|auth)[
 ASSIGNED = (rf"(?i){NAMED}[ \t]*[:=]{{1,3}}>?[ \t]*+" + BEFORE + r"(?=(\".+?(?<!\\)\"|'.+?(?<!\\)'|`.+?`|"
             rf"\S+?(?=[,;&][\"']?[\w.-]{{1,60}}+[\"']?[:=]|{NAMED}[:=]{{1,3}}[^\s:=]|\s|$))" + AFTER + ")")
 QUOTED = r"""^(["'`])(.+)\1$"""
-# Common words and word parts of three or more letters.
-DICTIONARY = ("able and are com data example for from http mail name not page ing ion key last ment "
-              "new page pass post ter test that the this tion user web with word www").split()
+# A word of running text: it stands alone, but for a mark at its end.
+WORD = r"(?<!\S)[a-z]{3,15}(?=[.,;:!?]?(?:\s|$))"
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "coverage", "assigned", "named",
             "placeholder", "test_path", "host_or_address"]
 
@@ -61,13 +63,25 @@ def assigned_values(text: Column) -> Column:
     return F.flatten(F.transform(F.arrays_zip(*(m.alias(str(i)) for i, m in enumerate(matches(text, ASSIGNED)))), split))
 
 
-def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+def common_words(docs: DataFrame, text: str = "text", most: int = 1000) -> list[str]:
+    """The ``most`` words that most texts have, in small letters. Equally common ones come by alphabet."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+    counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
+def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source",
+                    dictionary: Sequence[str] | None = None) -> DataFrame:
     """One row (id, value, features) for each different candidate of a document.
 
     Features are taken where a value is first given to a telling name, or else
     at its first occurrence. Null and empty texts have no candidates; a null
-    path tells nothing.
+    path tells nothing. ``coverage`` is the share of a value that words of the
+    ``dictionary`` make up, by default the common words of all texts.
     """
+    words = common_words(docs, text) if dictionary is None else dictionary
+    # Longer words first, so that a word within another is not taken for it.
+    any_word = "|".join(re.escape(w.lower()) for w in sorted(words, key=len, reverse=True))
     free = F.transform(F.arrays_zip(*(m.alias(str(i)) for i, m in enumerate(matches(F.col(text), CANDIDATE)))),
                        lambda found: place(found["1"], found["0"], found["2"]))
     # Sorted by value, then by place in the list, so that the first of each value is kept.
@@ -80,7 +94,7 @@ def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", pat
               .select(id, "_path", "_found.value", F.lower("_found.before").alias("before"), "_found.after"))
     size, value = F.length("value"), F.col("value")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    known = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
+    known = F.regexp_replace(F.lower(value), any_word, "")
     return around.select(
         id, "value", size.alias("length"),
         ((F.length(kinds) - 1) / size).alias("transitions"),

@@ -129,6 +129,16 @@ def test_any_value_given_to_a_telling_name_is_a_candidate(spark):
         assert found[i, value].assigned == 1 and found[i, value].named == 1, value
 
 
+def test_values_made_of_common_words_are_covered(spark):
+    # Made-up passwords among words that many or few texts have.
+    texts = ["The purple house, the house."] * 3 + ["a purple sky", "sky9sky xhousex", None, ""]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*texts, "password=PurpleHouse12"])], "doc_id long, text string, source string")
+    assert secrets.common_words(docs, most=3) == ["purple", "house", "the"]
+    assert [r.coverage for r in secrets.find_candidates(docs).collect()] == [11 / 13]
+    assert [r.coverage for r in secrets.find_candidates(docs, dictionary=["house", "use12"]).collect()] == [5 / 13]
+    assert [r.coverage for r in secrets.find_candidates(docs, dictionary=[]).collect()] == [0]
+
+
 def test_work_on_a_long_line_grows_with_its_length(spark):
     # Made-up assignments, all in one line.
     texts = ["token=" * 50_000, "&".join(f"key{i}=value{i}" for i in range(40_000)), "".join(f'"pwd": "v{i}", ' for i in range(40_000))]
