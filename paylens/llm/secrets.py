@@ -33,6 +33,9 @@ ASSIGNED = (rf"(?i){NAMED}[ \t]*[:=]{{1,3}}>?[ \t]*+" + BEFORE + r"(?=(\".+?(?<!
 QUOTED = r"""^(["'`])(.+)\1$"""
 # A word of running text: it stands alone, but for a mark at its end.
 WORD = r"(?<!\S)[a-z]{3,15}(?=[.,;:!?]?(?:\s|$))"
+# Common words and word parts of three or more letters.
+DICTIONARY = ("able and are com data example for from http mail name not page ing ion key last ment "
+              "new page pass post ter test that the this tion user web with word www").split()
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "coverage", "assigned", "named",
             "placeholder", "test_path", "host_or_address"]
 
@@ -71,17 +74,17 @@ def common_words(docs: DataFrame, text: str = "text", most: int = 1000) -> list[
 
 
 def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source",
-                    dictionary: Sequence[str] | None = None) -> DataFrame:
+                    dictionary: Sequence[str] = DICTIONARY) -> DataFrame:
     """One row (id, value, features) for each different candidate of a document.
 
     Features are taken where a value is first given to a telling name, or else
     at its first occurrence. Null and empty texts have no candidates; a null
     path tells nothing. ``coverage`` is the share of a value that words of the
-    ``dictionary`` make up, by default the common words of all texts.
+    ``dictionary`` make up; ``common_words`` gives those of a corpus, at the
+    price of one more pass over its texts.
     """
-    words = common_words(docs, text) if dictionary is None else dictionary
     # Longer words first, so that a word within another is not taken for it.
-    any_word = "|".join(re.escape(w.lower()) for w in sorted(words, key=len, reverse=True))
+    any_word = "|".join(re.escape(w.lower()) for w in sorted(dictionary, key=len, reverse=True))
     free = F.transform(F.arrays_zip(*(m.alias(str(i)) for i, m in enumerate(matches(F.col(text), CANDIDATE)))),
                        lambda found: place(found["1"], found["0"], found["2"]))
     # Sorted by value, then by place in the list, so that the first of each value is kept.

@@ -134,9 +134,8 @@ def test_values_made_of_common_words_are_covered(spark):
     texts = ["The purple house, the house."] * 3 + ["a purple sky", "sky9sky xhousex", None, ""]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*texts, "password=PurpleHouse12"])], "doc_id long, text string, source string")
     assert secrets.common_words(docs, most=3) == ["purple", "house", "the"]
-    assert [r.coverage for r in secrets.find_candidates(docs).collect()] == [11 / 13]
-    assert [r.coverage for r in secrets.find_candidates(docs, dictionary=["house", "use12"]).collect()] == [5 / 13]
-    assert [r.coverage for r in secrets.find_candidates(docs, dictionary=[]).collect()] == [0]
+    for dictionary, covered in ((secrets.common_words(docs), 11), (["house", "use12"], 5), ([], 0)):
+        assert [round(13 * r.coverage) for r in secrets.find_candidates(docs, dictionary=dictionary).collect()] == [covered]
 
 
 def test_work_on_a_long_line_grows_with_its_length(spark):
