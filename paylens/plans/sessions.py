@@ -30,6 +30,12 @@ def activity_slots(transactions: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
                  F.max(F.when(success, time)).alias("last_success")))
 
 
+def merged_slots() -> list[Column]:
+    """Aggregates that put rows of :func:`activity_slots` for the same slot, but of different attempts, together."""
+    return [*(F.min(c).alias(c) for c in ("first_time", "first_failure")), *(F.max(c).alias(c) for c in ("last_time", "last_success")),
+            *(F.sum(c).alias(c) for c in ("attempts", "successes", "failures")), F.sum("spent").cast(AMOUNT_TYPE).alias("spent")]
+
+
 def sessions_of(slots: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions from the rows of :func:`activity_slots`."""
     marked = slots.selectExpr("*", f"""coalesce(first_time - lag(last_time) OVER (PARTITION BY customer_id ORDER BY slot)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.plans.sessions import SESSION_GAP_MINUTES, activity_slots, sessions_of
+from paylens.plans.sessions import SESSION_GAP_MINUTES, activity_slots, merged_slots, sessions_of
 from paylens.session import run_folder
 from paylens.sources.star import DEFAULT_YEARS, FACT_COLUMNS
-from paylens.streaming.change_log import run_to_log
+from paylens.streaming.change_log import ChangeLog, drain
 from paylens.streaming.jobs import FILES_PER_BATCH, transaction_stream
 
 
@@ -19,11 +19,14 @@ def stream_payment_sessions(spark: SparkSession, folder: str, out: str, years: S
 
     The stream keeps sums per customer and slot of ``gap_minutes``. A late
     attempt only changes its slot, also when it joins two sessions; sessions
-    are put together from the slots when they are read. Repeated rows count once.
+    are put together from the slots when they are read. Repeated rows count
+    once: the state holds the rows seen. What a micro-batch adds to the sums is
+    stored as it is and added up later, so the sums need no state.
     """
-    slots = activity_slots(transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
-                           .dropDuplicates(FACT_COLUMNS), gap_minutes)
-    return sessions_of(run_to_log(slots, ["customer_id", "slot"], f"{out}/slots", f"{out}/checkpoint"), gap_minutes)
+    attempts = transaction_stream(spark, folder, years, files_per_batch=files_per_batch).dropDuplicates(FACT_COLUMNS)
+    log = ChangeLog(spark, f"{out}/slots", activity_slots(attempts, gap_minutes).schema, ["customer_id", "slot"], merge=merged_slots())
+    slots = drain(attempts, log, lambda batch, number: log.add(activity_slots(batch, gap_minutes), number), f"{out}/checkpoint")
+    return sessions_of(slots, gap_minutes)
 
 
 def run_stream_payment_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

@@ -168,3 +168,14 @@ def test_rows_without_a_time_or_customer_are_merged_once(spark):
     assert {r.customer_id: r.successes for r in customers.collect()} == {None: 2, 5: 2}
     sessions = stream_payment_sessions(spark, folder, f"{out}/sessions", files_per_batch=1).where("customer_id = 5").collect()
     assert [(r.attempts, r.spent) for r in sessions] == [(2, 20)]
+
+
+def test_sessions_keep_only_the_rows_seen_as_state(spark):
+    folder, out = tempfile.mkdtemp(prefix="paylens-sessions-"), tempfile.mkdtemp(prefix="paylens-sessions-")
+    rows = [fact(i, 5, f"2019-03-01 10:{10 * i:02}:00", status_id=-1 if i < 2 else 1) for i in range(3)]
+    # One file per micro-batch; the first slot gets rows from several, one of them repeated.
+    for row in [*rows, rows[0]]:
+        make_star(spark, [row]).fact(2019).coalesce(1).write.mode("append").parquet(f"{folder}/fact_transaction_2019.parquet")
+    [session] = stream_payment_sessions(spark, folder, out, years=[2019], files_per_batch=1).collect()
+    assert (session.attempts, session.successes, session.failures, session.spent, session.recovered) == (3, 1, 2, 10, True)
+    assert os.listdir(f"{out}/checkpoint/state") == ["0"]
