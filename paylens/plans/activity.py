@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,27 +60,33 @@ def write_labelled_transactions(table: DataFrame, path: str) -> None:
 
 
 CUBE_LABELS = {"by_category": "category", "by_platform": "payment_platform", "by_method": "payment_method"}
+CUBE_PARTS = 4  # times the usual number of tasks, as each holds its rows once per subset
 
 
 def activity_cube(star: Star, years: Sequence[int] = (2019, 2020)) -> DataFrame:
     """Monthly successes, customers and amount for every subset of three labels.
 
     The ``by_`` columns tell which labels a row is broken down by; within
-    these, NULL is a group of its own. Facts are first reduced to one row per
-    customer, month and labels, and the subsets are formed from those, so
-    that customers are counted exactly without a distinct count of fact rows.
+    these, NULL is a group of its own. Facts are dealt once by customer and
+    month. Repeated rows, and the rows of one customer for each subset, then lie
+    together, so that customers are counted exactly and only totals move again.
     """
-    rows = star.facts(years).where(is_success()).dropDuplicates(FACT_COLUMNS)
+    month = ["year", "month"]
+    parts = CUBE_PARTS * int(star.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (star.facts(years).where(is_success()).withColumns({"year": year_of(), "month": month_of()})
+            .repartition(parts, "customer_id", *month).dropDuplicates([*FACT_COLUMNS, *month]))
     rows = with_labels(rows, star.scenario, "scenario_id", ["category"])
     rows = with_labels(rows, star.platform, "platform_id", ["payment_platform"])
     rows = with_labels(rows, star.channel, "payment_channel_id", ["payment_method"])
-    labels, month = list(CUBE_LABELS.values()), ["year", "month"]
-    used = (rows.groupBy(year_of().alias("year"), month_of().alias("month"), *labels, "customer_id")
+    labels = list(CUBE_LABELS.values())
+    used = (rows.groupBy(*month, *labels, "customer_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("charged_amount").cast("decimal(20,0)")).alias("amount")))
-    subsets = [[*month, "customer_id", *subset] for size in range(4) for subset in combinations(labels, size)]
-    per_customer = (used.groupingSets([[F.col(c) for c in s] for s in subsets], *month, "customer_id", *labels)
-                    .agg(*((F.grouping(label) == 0).alias(flag) for flag, label in CUBE_LABELS.items()),
-                         F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    subsets = F.array(*(F.struct(*(F.lit(chosen).alias(flag) for flag, chosen in zip(CUBE_LABELS, subset)))
+                        for subset in product([False, True], repeat=len(labels))))
+    per_customer = (used.withColumn("subset", F.explode(subsets))
+                    .select(*month, "customer_id", "subset.*", "n", "amount",
+                            *(F.when(F.col(f"subset.{flag}"), F.col(label)).alias(label) for flag, label in CUBE_LABELS.items()))
+                    .groupBy(*month, "customer_id", *CUBE_LABELS, *labels).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
     return (per_customer.groupBy(*month, *CUBE_LABELS, *labels)
             .agg(F.sum("n").alias("number_trans"), F.count(F.lit(1)).alias("number_cus"),
                  F.sum("amount").cast(AMOUNT_TYPE).alias("total_amount")))

@@ -37,3 +37,8 @@ def test_rfm_ranks_avoid_a_single_partition_window_over_customers(spark, data_ro
 def test_shares_of_a_total_read_the_facts_once(spark, data_root, job):
     plan = _plan(JOBS[job](spark, f"{data_root}/sf0.001")).split("== Initial Plan ==")[0]
     assert plan.count("fact_transaction_2019.parquet") == 1
+
+
+def test_cube_moves_the_rows_of_a_customer_once(spark, data_root):
+    plan = _plan(JOBS["activity_cube"](spark, f"{data_root}/sf0.001")).splitlines()
+    assert sum("Exchange hashpartitioning" in line and "customer_id" in line for line in plan) == 1
