@@ -26,7 +26,9 @@ def promotion_attribution(star: Star) -> DataFrame:
                         F.when(is_promotional(), F.rtrim("promotion_id")).alias("spelling")))
     codes = (labelled.where("spelling IS NOT NULL").groupBy(label_key("spelling").alias("code_key"))
              .agg(F.min("spelling").alias("code")))
-    coded = labelled.withColumn("code_key", label_key("spelling")).join(codes, "code_key", "left")
+    # Only promotional rows look for their code; the many others would all meet under the key NULL.
+    coded = (labelled.where("spelling IS NOT NULL").withColumn("code_key", label_key("spelling")).join(codes, "code_key")
+             .unionByName(labelled.where("spelling IS NULL"), allowMissingColumns=True))
     used = F.col("code").isNotNull()
     amount = F.col("charged_amount").cast("decimal(20,0)")
     moments = coded.groupBy("customer_id", "sub_category", "transaction_time").agg(

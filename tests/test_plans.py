@@ -42,3 +42,9 @@ def test_shares_of_a_total_read_the_facts_once(spark, data_root, job):
 def test_cube_moves_the_rows_of_a_customer_once(spark, data_root):
     plan = _plan(JOBS["activity_cube"](spark, f"{data_root}/sf0.001")).splitlines()
     assert sum("Exchange hashpartitioning" in line and "customer_id" in line for line in plan) == 1
+
+
+def test_full_price_payments_do_not_look_for_a_code(spark, data_root):
+    plan = _plan(JOBS["promotion_attribution"](spark, f"{data_root}/sf0.001")).splitlines()
+    joins = [line for line in plan if "Join" in line and "code_key" in line]
+    assert joins and all("Inner" in line for line in joins)
