@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import (
+    AMOUNT_TYPE,
     exact_sum,
     is_success,
     label_key,
@@ -20,24 +21,37 @@ from paylens.functions.sql_text import key, pct
 from paylens.operators.lookup import with_labels
 from paylens.sources.star import FACT_COLUMNS, Star
 
+CUSTOMER_SHARES = 8
+
 
 def customer_profile(star: Star, years: Sequence[int] = (2019, 2020)) -> DataFrame:
     """One row per customer: first and last attempt, attempts, successes,
     distinct transaction ids, successful spend, months with a success and
     distinct successful categories. Rows repeated in all nine columns count
-    once."""
-    rows = star.facts(years).dropDuplicates(FACT_COLUMNS)
+    once.
+
+    Facts are dealt once, each customer's over ``CUSTOMER_SHARES`` tasks by
+    transaction id. Repeated rows and ids then lie together, and only one row
+    per customer and share moves again."""
+    share = F.pmod(F.xxhash64("transaction_id"), F.lit(CUSTOMER_SHARES))
+    rows = (star.facts(years).withColumn("share", share).repartition("customer_id", "share")
+            .dropDuplicates([*FACT_COLUMNS, "share"]))
     labelled = with_labels(rows, star.scenario, "scenario_id", ["category"])
     ok = is_success()
-    return (labelled.groupBy("customer_id")
-            .agg(F.min("transaction_time").alias("first_time"),
-                 F.max("transaction_time").alias("last_time"),
-                 F.count(F.lit(1)).alias("attempts"),
-                 F.count(F.when(ok, F.lit(1))).alias("successes"),
-                 F.count_distinct("transaction_id").alias("distinct_transactions"),
-                 exact_sum(F.when(ok, F.col("charged_amount"))).alias("spent"),
-                 F.count_distinct(F.when(ok, year_of() * 100 + month_of())).alias("active_months"),
-                 F.count_distinct(F.when(ok, label_key("category"))).alias("categories")))
+    shares = (labelled.groupBy("customer_id", "share")
+              .agg(F.min("transaction_time").alias("first_time"),
+                   F.max("transaction_time").alias("last_time"),
+                   F.count(F.lit(1)).alias("attempts"),
+                   F.count(F.when(ok, F.lit(1))).alias("successes"),
+                   F.count_distinct("transaction_id").alias("distinct_transactions"),
+                   exact_sum(F.when(ok, F.col("charged_amount"))).alias("spent"),
+                   F.collect_set(F.when(ok, year_of() * 100 + month_of())).alias("active_months"),
+                   F.collect_set(F.when(ok, label_key("category"))).alias("categories")))
+    return (shares.groupBy("customer_id")
+            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+                 *(F.sum(c).alias(c) for c in ("attempts", "successes", "distinct_transactions")),
+                 F.sum("spent").cast(AMOUNT_TYPE).alias("spent"),
+                 *(F.size(F.array_distinct(F.flatten(F.collect_set(c)))).cast("long").alias(c) for c in ("active_months", "categories"))))
 
 
 CUSTOMER_PROFILE_SQL = f"""

@@ -48,3 +48,10 @@ def test_full_price_payments_do_not_look_for_a_code(spark, data_root):
     plan = _plan(JOBS["promotion_attribution"](spark, f"{data_root}/sf0.001")).splitlines()
     joins = [line for line in plan if "Join" in line and "code_key" in line]
     assert joins and all("Inner" in line for line in joins)
+
+
+def test_profile_moves_single_transactions_once(spark, data_root):
+    plan = _plan(JOBS["customer_profile"](spark, f"{data_root}/sf0.001")).splitlines()
+    assert not any("Expand" in line for line in plan)
+    moves = [line for line in plan if "Exchange hashpartitioning" in line and "customer_id" in line]
+    assert sum("share" in line for line in moves) == 1 and len(moves) == 2
