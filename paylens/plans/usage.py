@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import is_success, month_of, year_of
@@ -12,6 +12,7 @@ from paylens.session import run_folder
 from paylens.sources.star import Star
 
 LEAST_SHARE = 0.05
+LONG_SHARE = 0.001
 SKETCH_BITS = 13  # 8,192 entries: counts up to that are exact, larger ones within about 1 %
 
 
@@ -23,36 +24,59 @@ def service_use(star: Star, label: str, repeats: bool = True) -> DataFrame:
             .where(F.col(label).isNotNull()).select("customer_id", label, "transaction_time"))
 
 
+def with_short_histories(use: DataFrame, long_share: float = LONG_SHARE) -> DataFrame:
+    """``use`` without the rows of long histories that can't decide which service follows which.
+
+    A history is long if it has more than ``long_share`` of all rows, so there
+    are few of them. Between two times at which such a customer takes up a new
+    service, only the earliest and latest use of each service count. Its rows
+    are reduced to these where they lie; the others stay as they are.
+    """
+    sizes = use.groupBy("customer_id").agg(F.count(F.lit(1)).alias("number_rows"))
+    long = F.broadcast(sizes.where(F.col("number_rows") > sizes.agg(F.sum("number_rows") * long_share).scalar())
+                       .select("customer_id"))
+    starts = (use.join(long, "customer_id").groupBy("customer_id", "service").agg(F.min("transaction_time").alias("start"))
+              .groupBy("customer_id").agg(F.collect_list("start").alias("starts")))
+    decisive = (use.join(F.broadcast(starts), "customer_id")
+                .groupBy("customer_id", "service", F.expr("size(filter(starts, t -> t < transaction_time))").alias("started"))
+                .agg(F.array(F.min("transaction_time"), F.max("transaction_time")).alias("times"))
+                .select("customer_id", "service", F.explode("times").alias("transaction_time")))
+    return use.join(long, "customer_id", "left_anti").unionByName(decisive)
+
+
 def payment_sequences(star: Star, least_share: float = LEAST_SHARE) -> DataFrame:
     """Services that customers take up one after another, in twos and threes.
 
     A customer follows a sequence who used its services in that order at
     rising times, whatever lies between. Only sequences that at least
-    ``least_share`` of all customers follow are listed. A longer sequence can't
-    have more customers than its start, so threes are only tried behind
-    frequent twos. For each customer only the earliest time at which a
-    sequence is complete matters, so no history is sorted.
+    ``least_share`` of all customers follow are listed. Each customer becomes
+    one row with the times of its services. The sequences it follows are
+    listed and counted in place, so that only counts are moved. What matters of
+    a sequence of two is the earliest time at which it is complete.
     """
     use = service_use(star, "sub_category").withColumnRenamed("sub_category", "service")
-    bounds = use.groupBy("customer_id", "service").agg(F.min("transaction_time").alias("first_time"),
-                                                       F.max("transaction_time").alias("last_time"))
-    least = bounds.agg(F.count_distinct("customer_id") * least_share).scalar()
-    users = bounds.groupBy("service").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= least)
-    frequent = bounds.join(users.select("service", "users"), "service")
-    firsts = frequent.selectExpr("customer_id", "service AS first_service", "users", "first_time")
-    pairs = (use.join(users.select("service"), "service").join(firsts, "customer_id").where("transaction_time > first_time")
-             .groupBy("customer_id", "first_service", F.col("service").alias("second_service"), "users")
-             .agg(F.min("transaction_time").alias("reached")))
-    names = ["first_service", "second_service"]
-    twos = pairs.groupBy(*names, "users").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-    lasts = frequent.selectExpr("customer_id", "service AS third_service", "last_time")
-    threes = (pairs.join(twos.select(*names, F.col("customers").alias("before")), names)
-              .join(lasts, "customer_id").where("last_time > reached")
-              .groupBy(*names, "third_service", "before").agg(F.count(F.lit(1)).alias("customers"))
-              .where(F.col("customers") >= least))
-    confidence = (F.col("customers") / F.col("before")).alias("confidence")
-    return (twos.withColumn("before", F.col("users")).select(*names, F.lit(None).cast("string").alias("third_service"), "customers", confidence)
-            .unionByName(threes.select(*names, "third_service", "customers", confidence)))
+    least = use.agg(F.count_distinct("customer_id") * least_share).scalar()
+    histories = (with_short_histories(use).repartition("customer_id")
+                 .groupBy("customer_id", "service").agg(F.collect_set("transaction_time").alias("times"))
+                 .groupBy("customer_id").agg(F.collect_list(F.struct(
+                     "service", "times", F.array_max("times").alias("last_time"))).alias("services")))
+    # A NULL ends a sequence early, so that the starts of sequences are counted with them.
+    seconds = (histories.selectExpr("services", "explode(services) AS first")
+               .selectExpr("services", "first.service AS first_service", "array_min(first.times) AS start")
+               .selectExpr("services", "first_service", """concat(
+                   array(named_struct('service', CAST(NULL AS string), 'reached', CAST(NULL AS timestamp_ntz))),
+                   transform(filter(services, s -> s.last_time > start),
+                             s -> named_struct('service', s.service, 'reached', array_min(filter(s.times, t -> t > start))))) AS seconds"""))
+    followed = (seconds.selectExpr("first_service", """explode(transform(seconds, s -> named_struct('service', s.service, 'thirds',
+                    concat(array(CAST(NULL AS string)), transform(filter(services, u -> u.last_time > s.reached), u -> u.service))))) AS second""")
+                .selectExpr("first_service", "second.service AS second_service", "explode(second.thirds) AS third_service"))
+    names = ["first_service", "second_service", "third_service"]
+    counts = followed.groupBy(*names).agg(F.count(F.lit(1)).alias("customers"))
+    users = F.max(F.expr("if(second_service IS NULL, customers, NULL)")).over(Window.partitionBy("first_service"))
+    pairs = F.max(F.expr("if(third_service IS NULL, customers, NULL)")).over(Window.partitionBy("first_service", "second_service"))
+    return (counts.select("*", users.alias("users"), pairs.alias("pairs"))
+            .where(F.col("second_service").isNotNull() & (F.col("customers") >= least))
+            .select(*names, "customers", F.expr("customers / if(third_service IS NULL, users, pairs)").alias("confidence")))
 
 
 PAYMENT_SEQUENCES_SQL = f"""

@@ -59,6 +59,21 @@ def test_latest_value_before_equals_a_scan(spark, seconds):
         assert row.earlier == (max(before)[1] if before else None)
 
 
+def test_sequences_of_a_long_history_are_found_in_few_of_its_rows(spark):
+    start = ts("2019-03-01 08:00:00")
+    busy = [fact(n, 1, str(start + timedelta(minutes=n)), scenario_id=3 if n == 700 else 1) for n in range(2000)]
+    star = make_star(spark, [*busy, fact(5000, 2, "2019-03-01 08:00:00"), fact(5001, 2, "2019-03-01 08:00:00", scenario_id=3)], [])
+    use = usage.service_use(star, "sub_category").withColumnRenamed("sub_category", "service")
+    kept = sorted((r.customer_id, r.service, r.transaction_time) for r in usage.with_short_histories(use, 0.5).distinct().collect())
+    card, power = "Telco Card", "Electricity"
+    assert kept == [(1, power, start + timedelta(minutes=700)), *((1, card, start + timedelta(minutes=n)) for n in (0, 1, 699, 701, 1999)),
+                    (2, power, start), (2, card, start)]
+    # Customer 2 used both services at the same time, so neither came first.
+    assert sorted(rows(usage.payment_sequences(star)), key=str) == sorted([
+        (card, card, None, 1, 0.5), (card, power, None, 1, 0.5), (power, card, None, 1, 0.5), (card, card, card, 1, 1.0),
+        (card, card, power, 1, 1.0), (card, power, card, 1, 1.0), (power, card, card, 1, 1.0)], key=str)
+
+
 def test_sketches_answer_within_their_bounds(spark, data_root):
     star_use = usage.service_use(jobs.load_star(spark, f"{data_root}/sf0.01"), "category")
     members = defaultdict(set)
