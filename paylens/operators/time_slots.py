Read promotional and full-price payments once each in promotion_attribution

Symptom: promotion_attribution read the transactions five times and moved them again for each use.
Evidence: Its plan had five scans of each yearly table. Joins on the customer and on the code added not-NULL conditions that went down to the files, so no two scans were alike and Spark could not share them. On 4.7 million transactions it read 23.3 million rows.
Fix: All that is made of promotional rows now has the same conditions, so Spark reads and moves them once. latest_before puts the value from earlier slots into a slot as its first row instead of joining it to every row, and full-price payments are no longer grouped by moment first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1823 -> 879 s, shuffle 8.99 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.39 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 612 -> 503 MB; at 6 GB of input CPU 7498 -> 3605 s, shuffle 55.46 -> 31.54 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 8.34 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 1548 -> 1008 s, shuffle 8.30 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 541 -> 503 MB.

@@ -24,18 +24,18 @@ def slot_of(time: Column, seconds: int) -> Column:
 def latest_before(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, slot_seconds: int = HOUR) -> DataFrame:
     """``rows`` with ``name``: the latest non-NULL ``value`` at a strictly earlier ``time`` of the same keys.
 
-    ``rows`` has one row per keys and time, and no key is NULL. Rows are sorted
-    within slots of ``slot_seconds``; from earlier slots comes only their latest
-    value.
+    Of the rows of the same keys and time, one at most has a value. No key or
+    time is NULL. Rows are sorted within slots of ``slot_seconds``; the latest
+    value from earlier slots comes in as the first row of a slot.
     """
     slotted = rows.withColumn("_slot", slot_of(F.col(time), slot_seconds))
-    by = ", ".join([*keys, "_slot"])
     known = slotted.where(F.col(value).isNotNull()).groupBy(*keys, "_slot").agg(F.max_by(value, time).alias("_latest"))
-    # Slots without a value have nothing to add, but need what came before them.
-    slots = (slotted.select(*keys, "_slot").distinct().join(known, [*keys, "_slot"], "left")
-             .selectExpr(*keys, "_slot", f"""last(_latest, true) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slot
-                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _carried"""))
-    within = F.expr(f"""last({value}, true) OVER (PARTITION BY {by} ORDER BY {time}
+    earlier = F.expr(f"""last(_latest, true) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slot
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
+    carried = (slotted.select(*keys, "_slot").distinct().unionByName(known, allowMissingColumns=True)
+               .withColumn(value, earlier).where(F.col("_latest").isNull() & F.col(value).isNotNull()).drop("_latest"))
+    # NULLs sort first: what is carried in has no time, and rows without a value come before one of the same time.
+    before = F.expr(f"""last({value}, true) OVER (PARTITION BY {', '.join(keys)}, _slot ORDER BY {time}, {value}
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
-    return (slotted.withColumn("_within", within).join(slots, [*keys, "_slot"])
-            .withColumn(name, F.coalesce("_within", "_carried")).drop("_slot", "_within", "_carried"))
+    return (slotted.unionByName(carried, allowMissingColumns=True).withColumn(name, before)
+            .where(F.col(time).isNotNull()).drop("_slot"))

@@ -24,19 +24,20 @@ def promotion_attribution(star: Star) -> DataFrame:
                 .where("sub_category IS NOT NULL")
                 .select("customer_id", "sub_category", "transaction_time", "charged_amount",
                         F.when(is_promotional(), F.rtrim("promotion_id")).alias("spelling")))
-    codes = (labelled.where("spelling IS NOT NULL").groupBy(label_key("spelling").alias("code_key"))
-             .agg(F.min("spelling").alias("code")))
+    # The same condition for all that is made of the promotional rows, so that Spark reads and moves them once.
+    promotional = labelled.withColumn("code_key", label_key("spelling")).where("spelling IS NOT NULL AND code_key IS NOT NULL")
+    codes = promotional.groupBy("code_key").agg(F.min("spelling").alias("code"))
     # Only promotional rows look for their code; the many others would all meet under the key NULL.
-    coded = (labelled.where("spelling IS NOT NULL").withColumn("code_key", label_key("spelling")).join(codes, "code_key")
-             .unionByName(labelled.where("spelling IS NULL"), allowMissingColumns=True))
-    used = F.col("code").isNotNull()
-    amount = F.col("charged_amount").cast("decimal(20,0)")
-    moments = coded.groupBy("customer_id", "sub_category", "transaction_time").agg(
-        F.min("code").alias("code"), F.count(F.when(~used, F.lit(1))).alias("n"), F.sum(F.when(~used, amount)).alias("amount"))
-    credited = (latest_before(moments, ["customer_id", "sub_category"], "transaction_time", "code", "promotion_id")
-                .where("n > 0").select("sub_category", "promotion_id", F.lit(0).cast("long").alias("uses"),
-                                       "n", "customer_id", "amount"))
-    uses = coded.where(used).groupBy("sub_category", F.col("code").alias("promotion_id")).agg(F.count(F.lit(1)).alias("uses"))
+    coded = promotional.join(codes, "code_key")
+    uses = coded.groupBy("sub_category", F.col("code").alias("promotion_id")).agg(F.count(F.lit(1)).alias("uses"))
+    used = coded.groupBy("customer_id", "sub_category", "transaction_time").agg(F.min("code").alias("code"))
+    full_price = (labelled.where("spelling IS NULL AND customer_id IS NOT NULL AND transaction_time IS NOT NULL")
+                  .select("customer_id", "sub_category", "transaction_time", "charged_amount"))
+    credited = (latest_before(full_price.unionByName(used, allowMissingColumns=True),
+                              ["customer_id", "sub_category"], "transaction_time", "code", "promotion_id")
+                .where("code IS NULL")
+                .select("sub_category", "promotion_id", "customer_id", F.lit(0).cast("long").alias("uses"),
+                        F.lit(1).cast("long").alias("n"), F.col("charged_amount").cast("decimal(20,0)").alias("amount")))
     # One row per customer first, so that distinct customers are a plain count.
     by_customer = (credited.unionByName(uses, allowMissingColumns=True).groupBy("sub_category", "promotion_id", "customer_id")
                    .agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"), F.sum("amount").alias("amount")))

@@ -50,6 +50,13 @@ def test_full_price_payments_do_not_look_for_a_code(spark, data_root):
     assert joins and all("Inner" in line for line in joins)
 
 
+def test_attribution_reads_each_kind_of_payment_once(spark, data_root):
+    df = JOBS["promotion_attribution"](spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in line and "fact_transaction_2019.parquet" in line for line in plan) == 2
+
+
 def test_profile_moves_single_transactions_once(spark, data_root):
     plan = _plan(JOBS["customer_profile"](spark, f"{data_root}/sf0.001")).splitlines()
     assert not any("Expand" in line for line in plan)

@@ -48,6 +48,15 @@ def test_payments_are_credited_to_the_latest_earlier_code(spark):
         ("Electricity", None, 0, 1, 1, 10), ("Electricity", "c", 1, 0, 0, None)], key=str)
 
 
+def test_attribution_of_rows_without_customer_time_or_code(spark):
+    used, paid = fact(1, 1, "2020-01-01 10:00:00", promotion_id="a"), fact(2, 1, "2020-01-05 10:00:00", promotion_id=None)
+    no_customer = [(row[0] + 10, None, *row[2:]) for row in (used, paid)]
+    no_time = [(row[0] + 20, *row[1:-1], None) for row in (used, paid)]
+    star = make_star(spark, [], [used, paid, paid, *no_customer, *no_time, fact(3, 2, "2020-01-05 10:00:00", promotion_id="")])
+    assert sorted(rows(attribution.promotion_attribution(star))) == [("Telco Card", "", 1, 0, 0, None), ("Telco Card", "a", 3, 1, 1, 10)]
+    assert rows(attribution.promotion_attribution(make_star(spark, [], []))) == []
+
+
 @pytest.mark.parametrize("seconds", [1, 60, 86_400])
 def test_latest_value_before_equals_a_scan(spark, seconds):
     start = ts("2020-02-28 23:00:00")
@@ -59,6 +68,14 @@ def test_latest_value_before_equals_a_scan(spark, seconds):
         assert row.earlier == (max(before)[1] if before else None)
 
 
+def test_rows_of_one_time_see_only_earlier_values(spark):
+    start = ts("2020-02-28 23:50:00")
+    table = [(1, start, None), (1, start, 7), (1, start, None), *[(1, start + timedelta(minutes=20), v) for v in (None, None, 8)]]
+    found = latest_before(spark.createDataFrame(table, "key long, at timestamp_ntz, value long"), ["key"], "at", "value", "earlier").collect()
+    assert sorted((r["at"], r.value or 0, r.earlier) for r in found) == [
+        (start, 0, None), (start, 0, None), (start, 7, None), *[(start + timedelta(minutes=20), v, 7) for v in (0, 0, 8)]]
+
+
 def test_sequences_of_a_long_history_are_found_in_few_of_its_rows(spark):
     start = ts("2019-03-01 08:00:00")
     busy = [fact(n, 1, str(start + timedelta(minutes=n)), scenario_id=3 if n == 700 else 1) for n in range(2000)]
