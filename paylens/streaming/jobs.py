Keep the counts of stream_monthly_activity in its log, not also in a state

Symptom: stream_monthly_activity spent most of its time on a streaming state, although its log already holds the same counts per customer and month.
Evidence: On 4.7 million transactions the stage that reads and writes the state used 9 of 13 CPU seconds. The log was written from it right after.
Fix: The stream itself keeps no state now. Each micro-batch stores what it adds to the counts, and the log sums these amounts. A repeated batch replaces what it stored before. A state folder of an earlier version still gives its table, but new input to it stops with Spark's message that the state operator is gone; start such a stream anew.
Effect: at 1 GB of input CPU 508 -> 257 s, shuffle 0.11 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.86 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 139 -> 101 MB; at 6 GB of input CPU 1576 -> 861 s, shuffle 1.70 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 5.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 508 -> 272 s, shuffle 0.10 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.83 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 138 -> 101 MB.

@@ -125,32 +125,35 @@ def stream_monthly_activity(spark: SparkSession, folder: str, out: str,
     """Successful transactions and distinct successful customers per
     calendar month, maintained from the stream.
 
-    The state is one count per (year, month, customer), so distinct
-    customers stay exact whichever order rows arrive in. The monthly table at
-    ``out/months`` is brought up to date by every micro-batch, which reads
-    only the months that it changed.
+    A log keeps one count per (year, month, customer), so distinct customers
+    stay exact whichever order rows arrive in. Every micro-batch stores what it
+    adds to these counts, then brings the monthly table at ``out/months`` up to
+    date, for which it reads only the months that it changed.
     """
     status = lookup(spark, folder, "dim_status")
     success = status.where(label_is("status_description", "Success")).select("status_id")
-    changes = (transaction_stream(spark, folder, years, files_per_batch=files_per_batch)
-               .join(success, "status_id", "left_semi")
-               .groupBy(year_of().alias("year"), month_of().alias("month"), "customer_id")
-               .agg(F.count(F.lit(1)).alias("n")))
+    paid = transaction_stream(spark, folder, years, files_per_batch=files_per_batch).join(success, "status_id", "left_semi")
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(year_of().alias("year"), month_of().alias("month"), "customer_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+
     months = f"{out}/months"
-    log = ChangeLog(spark, f"{out}/customer_months", changes.schema, ["year", "month", "customer_id"], by=["year", "month"])
+    log = ChangeLog(spark, f"{out}/customer_months", by_customer(paid).schema, ["year", "month", "customer_id"],
+                    by=["year", "month"], merge=[F.sum("n").alias("n")])
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        log.add(batch, epoch_id)
+        added = by_customer(batch).persist()
+        log.add(added, epoch_id)
         # One small row per calendar month. Rows without a time form a month of their own.
         month = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
-        touched = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]
-        batch.unpersist()
+        touched = [r["month"] for r in added.select(month.alias("month")).distinct().collect()]
+        added.unpersist()
         monthly = (log.current(epoch_id).where(month.isin(touched)).groupBy("year", "month")
                    .agg(F.sum("n").alias("number_trans"), F.count(F.lit(1)).alias("number_cus")))
         merge_batch(spark, months, monthly, MONTH_SCHEMA, ["year", "month"], epoch_id)
 
-    query = (changes.writeStream.outputMode("update")
+    query = (paid.writeStream
              .option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(update)
              .trigger(availableNow=True)

@@ -170,6 +170,20 @@ def test_rows_without_a_time_or_customer_are_merged_once(spark):
     assert [(r.attempts, r.spent) for r in sessions] == [(2, 20)]
 
 
+def test_monthly_counts_grow_by_each_batch_without_a_state(spark):
+    folder, out = (tempfile.mkdtemp(prefix="paylens-months-") for _ in range(2))
+    # Made-up rows, one file per micro-batch: repeats count each time, a row without a status never.
+    first, other = fact(1, 5, "2019-03-01 10:00:00"), fact(2, 6, "2019-03-02 10:00:00")
+    unknown, no_customer = fact(3, 7, "2019-03-02 10:00:00", status_id=None), (4, None, *other[2:])
+    for row in [first, other, first, unknown, no_customer, fact(5, 5, "2019-04-01 10:00:00"), no_customer]:
+        star = make_star(spark, [row])
+        star.fact(2019).coalesce(1).write.mode("append").parquet(f"{folder}/fact_transaction_2019.parquet")
+    star.status.write.parquet(f"{folder}/dim_status.parquet")
+    months = streaming.stream_monthly_activity(spark, folder, out, years=[2019], files_per_batch=1)
+    assert sorted(_rows(months)) == [(2019, 3, 5, 3), (2019, 4, 1, 1)]
+    assert not os.path.exists(f"{out}/checkpoint/state")
+
+
 def test_sessions_keep_only_the_rows_seen_as_state(spark):
     folder, out = tempfile.mkdtemp(prefix="paylens-sessions-"), tempfile.mkdtemp(prefix="paylens-sessions-")
     rows = [fact(i, 5, f"2019-03-01 10:{10 * i:02}:00", status_id=-1 if i < 2 else 1) for i in range(3)]
